@@ -9,10 +9,12 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quartermark.functions.dates import month_number
 from quartermark.functions.ratios import clamp, relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
 from quartermark.operators.lineage import checkpoint
 from quartermark.operators.ranking import Ranking, average_rank, with_ranks
+from quartermark.operators.windows import BEFORE
 from quartermark.plans import histories, point_in_time
 from quartermark.sources.market import Source, open_market
 
@@ -35,11 +37,10 @@ def point_in_time_valuations(
 
 
 def pe_history_bands(spark: SparkSession, source: Source) -> DataFrame:
-    """Each security's last positive multiple of every month within its range of the past 365 days."""
+    """Each security's last positive multiple of a month within its range of the past 365 days."""
     multiples = point_in_time.positive_multiples(open_market(spark, source))
-    month = 12 * F.year("trade_date") + F.month("trade_date")
     # A month holds at most 31 observations and a year touches at most 13 months.
-    months = multiples.groupBy("ts_code", month.alias("month")).agg(
+    months = multiples.groupBy("ts_code", month_number("trade_date").alias("month")).agg(
         F.sort_array(F.collect_list(F.struct("trade_date", "curr_pe"))).alias("observed")
     )
     recent = Window.partitionBy("ts_code").orderBy("month").rangeBetween(-12, 0)
@@ -54,13 +55,14 @@ def pe_history_bands(spark: SparkSession, source: Source) -> DataFrame:
     windows = years.select("ts_code", "last.*", F.sort_array(in_window["curr_pe"]).alias("sorted"))
 
     ordered, size = F.col("sorted"), F.size("sorted")
+    lower_middle, upper_middle = ordered[F.shiftright(size - 1, 1)], ordered[F.shiftright(size, 1)]
     return windows.select(
         "ts_code",
         "trade_date",
         "curr_pe",
         size.cast("long").alias("observations"),
         ordered[0].alias("pe_min"),
-        ((ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2).alias("pe_median"),
+        ((lower_middle + upper_middle) / 2).alias("pe_median"),
         ordered[size - 1].alias("pe_max"),
         ((F.array_position(ordered, F.col("curr_pe")) - 1) / size).alias("share_below"),
     )
@@ -69,15 +71,16 @@ def pe_history_bands(spark: SparkSession, source: Source) -> DataFrame:
 def undervalued_episodes(
     spark: SparkSession, source: Source, *, model: ValuationModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Every stretch in which a security traded below its fair value, and the return until it ended."""
+    """Every stretch in which a security traded below its fair value, and what it returned."""
     valued = point_in_time.valuations(open_market(spark, source), model=model)
     is_cheap = F.col("pd") > 0
     # An episode's days and the day that ends it have seen the same number of earlier dear days.
-    before = Window.partitionBy("ts_code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("ts_code").orderBy("trade_date").rowsBetween(*BEFORE)
     days = valued.where(F.col("pd").isNotNull()).withColumn(
         "episode", F.count(F.when(~is_cheap, 1)).over(before)
     )
-    entry_price, exit_price = F.min_by("price", "trade_date"), F.max(F.when(~is_cheap, F.col("price")))
+    entry_price = F.min_by("price", "trade_date")
+    exit_price = F.max(F.when(~is_cheap, F.col("price")))
     episodes = days.groupBy("ts_code", "episode").agg(
         F.min("trade_date").alias("start_date"),
         F.max(F.when(is_cheap, F.col("trade_date"))).alias("end_date"),
@@ -93,7 +96,7 @@ def undervalued_episodes(
 def upside_quintile_backtest(
     spark: SparkSession, source: Source, *, model: ValuationModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Five portfolios sorted by upside at each month end, with their returns and compound growth."""
+    """Five portfolios sorted by upside at each month end, with their returns and their growth."""
     members = point_in_time.rebalance_members(open_market(spark, source), model)
     ranked = with_ranks(
         members.select("rebalance_date", "ts_code", "pd", "forward_return"),
@@ -113,7 +116,7 @@ def upside_quintile_backtest(
 def signal_rank_correlations(
     spark: SparkSession, source: Source, *, model: ValuationModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Each month, Spearman's correlation of upside, earnings yield, size and margin with returns."""
+    """Each month's rank correlation of upside, earnings yield, size and margin with returns."""
     signals = {
         "upside": F.col("pd"),
         "earnings_yield": F.col("trailing_eps") / F.col("price"),
@@ -192,7 +195,9 @@ def valuation_parameter_sweep(
     )
 
 
-def capped_index_weights(spark: SparkSession, source: Source, *, cap_multiple: float = 5.0) -> DataFrame:
+def capped_index_weights(
+    spark: SparkSession, source: Source, *, cap_multiple: float = 5.0
+) -> DataFrame:
     """Month-end weights by float market value, with none above five times the equal weight.
 
     The excess of the largest securities is spread over the others in proportion. No iteration is
@@ -212,11 +217,13 @@ def capped_index_weights(spark: SparkSession, source: Source, *, cap_multiple: f
     members = checkpoint(members.where(F.col("ci_market_value") > 0))
 
     day = ["rebalance_date"]
-    ranked = with_ranks(members, day, {"rank": Ranking("ci_market_value")}, members.groupBy(day).count())
+    sizes = members.groupBy(day).count()
+    ranked = with_ranks(members, day, {"rank": Ranking("ci_market_value")}, sizes)
     cap = cap_multiple / F.col("rank.size")
     larger = F.col("rank.size") - F.col("rank.through")
     scales = ranked.groupBy(day).agg(
-        F.max(cap).alias("cap"), F.max((1 - larger * cap) / F.col("rank.sum_through")).alias("scale")
+        F.max(cap).alias("cap"),
+        F.max((1 - larger * cap) / F.col("rank.sum_through")).alias("scale"),
     )
     weight = F.least("cap", F.col("scale") * F.col("ci_market_value"))
     # There is one scale per calendar month.

@@ -1,6 +1,6 @@
 """Queries on reported earnings: their versions, their share counts, their sums and their growth."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermark.functions.ratios import growth
@@ -83,12 +83,12 @@ def earnings_growth(spark: SparkSession, source: Source) -> DataFrame:
     quarters = filings.reported_quarters(open_market(spark, source)).withColumn(
         "quarter_number", 4 * F.col("fiscal_year") + F.col("fiscal_quarter")
     )
-    compared = quarters.withColumns(
-        {
-            name: growth(F.col("profit"), value_at_offset("profit", "ts_code", "quarter_number", back))
-            for name, back in (("qoq_growth", -1), ("yoy_growth", -4))
-        }
-    )
+
+    def growth_over(quarters_back: int) -> Column:
+        base = value_at_offset("profit", "ts_code", "quarter_number", -quarters_back)
+        return growth(F.col("profit"), base)
+
+    compared = quarters.withColumns({"qoq_growth": growth_over(1), "yoy_growth": growth_over(4)})
 
     in_time = Window.partitionBy("ts_code").orderBy(number)
     grew = F.col("yoy_growth") > 0

@@ -22,14 +22,26 @@ def forecast_quarter_bands(
     """Each period's latest guidance as a single-quarter profit band, even before its statement."""
     current = current_filings(open_market(spark, source), rules)
     return current.where(F.col("forecast").isNotNull()).select(
-        *PERIOD_KEYS, "forecast.ann_date", "income_1", "income_2", "income_3", "profit_l", "profit_u"
+        *PERIOD_KEYS,
+        "forecast.ann_date",
+        "income_1",
+        "income_2",
+        "income_3",
+        "profit_l",
+        "profit_u",
     )
 
 
 def forecast_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Each period's last guidance against the profit later reported, with outcome and surprise."""
     return filings.guidance_outcomes(open_market(spark, source)).select(
-        *PERIOD_KEYS, "forecast_date", "guidance_low", "guidance_high", "actual", "outcome", "surprise"
+        *PERIOD_KEYS,
+        "forecast_date",
+        "guidance_low",
+        "guidance_high",
+        "actual",
+        "outcome",
+        "surprise",
     )
 
 
@@ -98,7 +110,7 @@ def announcement_returns(
     events = market.calendar.with_session(filings.guidance_outcomes(market), "first_ann_date")
     events = events.select("ts_code", (F.col("session") - 1).alias("session"), "period", "outcome")
 
-    # Events go through the same window as the quotes, whose rows have no period and make the market.
+    # Events share one window with the quotes, whose rows have no period and make up the market.
     gains = (
         stack([session_prices(market), events])
         .withColumn("returns", forward_returns(horizons))

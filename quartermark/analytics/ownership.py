@@ -9,12 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartermark.functions.dealings import dealing_totals, has_direction, moves_shares, signed_volume
+from quartermark.functions.dates import month_number
+from quartermark.functions.dealings import (
+    dealing_totals,
+    has_direction,
+    moves_shares,
+    signed_volume,
+)
 from quartermark.functions.ratios import relative_change
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.keyed import stack
 from quartermark.operators.lineage import checkpoint
 from quartermark.operators.ranking import Ranking, median, with_ranks
+from quartermark.operators.windows import SO_FAR
 from quartermark.plans import histories
 from quartermark.plans.prices import forward_returns, session_prices
 from quartermark.plans.universe import with_sector
@@ -38,7 +45,7 @@ def net_dealings_rolling(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns(
             {
                 "net_volume_90d": net.over(in_time.rangeBetween(-89, 0)),
-                "net_volume_to_date": net.over(in_time.rangeBetween(Window.unboundedPreceding, 0)),
+                "net_volume_to_date": net.over(in_time.rangeBetween(*SO_FAR)),
             }
         )
     )
@@ -132,7 +139,7 @@ def returns_after_dealings(
 
 
 def holder_count_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Each change in the number of shareholders, the float per holder, and the net dealings since."""
+    """Each change in the number of shareholders, with float per holder and the dealings between."""
     market = open_market(spark, source)
     net_days = (
         market.table("stk_holdertrade")
@@ -143,7 +150,7 @@ def holder_count_changes(spark: SparkSession, source: Source) -> DataFrame:
         [
             histories.holder_counts(market).where(F.col("holder_number") > 0),
             histories.share_counts(market),
-            History(net_days, "dealing_date"),
+            History(net_days, "dealing_date", is_reduced=True),
         ]
     )
 
@@ -161,6 +168,7 @@ def holder_count_changes(spark: SparkSession, source: Source) -> DataFrame:
         Window.partitionBy("ts_code", "previous_date")
     )
     net_volume = F.when(F.col("previous_date").isNotNull(), F.coalesce(dealt, F.lit(0.0)))
+    change = relative_change(F.col("holder_number"), F.col("previous_number"))
     return (
         days.withColumn("net_volume", net_volume)
         .where(is_count_day)
@@ -169,7 +177,7 @@ def holder_count_changes(spark: SparkSession, source: Source) -> DataFrame:
             F.col("holder_date").alias("ann_date"),
             "holder_number",
             "previous_date",
-            relative_change(F.col("holder_number"), F.col("previous_number")).alias("holder_change"),
+            change.alias("holder_change"),
             (F.col("float_share") / F.col("holder_number")).alias("float_per_holder"),
             "net_volume",
         )
@@ -209,8 +217,8 @@ def approx_dealing_breadth(spark: SparkSession, source: Source) -> DataFrame:
             F.hll_sketch_agg("ts_code", SKETCH_LOG_BUCKETS).alias("sketch"),
         )
     )
-    month_number = 12 * F.year("month_start") + F.month("month_start")
-    year = Window.partitionBy("sector", "in_de").orderBy(month_number).rangeBetween(-11, 0)
+    in_time = Window.partitionBy("sector", "in_de").orderBy(month_number("month_start"))
+    year = in_time.rangeBetween(-11, 0)
     return months.withColumns(
         {
             "securities": F.hll_sketch_estimate("sketch"),

@@ -29,7 +29,8 @@ def correlated_peers(
     returns = session_prices(market).withColumn("gain", gain).where(F.col("gain").isNotNull())
 
     # A security has at most one return per session of the calendar.
-    series = returns.groupBy("ts_code").agg(F.collect_list(F.struct("session", "gain")).alias("days"))
+    days = F.collect_list(F.struct("session", "gain"))
+    series = returns.groupBy("ts_code").agg(days.alias("days"))
     grouped = series.join(market.table("market_segment"), "ts_code").select(
         F.col("ts_code").alias("id"),
         F.col("market_segments_cust2").alias("group"),

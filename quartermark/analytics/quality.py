@@ -1,8 +1,8 @@
 """Checks on the feeds and on the stored earnings."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermark import defaults
@@ -82,17 +82,22 @@ def report_input_staleness(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = open_market(spark, source)
     days = market.trading_days()
+    last = max(days, default=date.min)
     arrivals = stack(
-        market.table(name).select(
-            F.lit(index).alias("feed"), "ts_code", F.col(FEEDS[name].clock).alias("updated")
-        )
+        market.through(last)
+        .table(name)
+        .select(F.lit(index).alias("feed"), "ts_code", F.col(FEEDS[name].clock).alias("day"))
         for index, name in enumerate(REPORT_FEEDS)
-    ).distinct()
-    last = F.lit(max(days, default=None)).cast("date")
-    replaced = F.lead("updated").over(Window.partitionBy("feed", "ts_code").orderBy("updated"))
+    )
+    # However many rows a security has, they fall on no more days than the calendar holds.
+    updated_on = arrivals.groupBy("ts_code", "feed").agg(
+        F.sort_array(F.collect_set("day")).alias("days")
+    )
+    replaced = F.get("days", F.col("place") + 1)
     stretches = (
-        in_universe(arrivals.where(F.col("updated") <= last), market)
-        .withColumn("used_until", F.least(F.date_sub(replaced, 1), last))
+        in_universe(updated_on, market)
+        .select("feed", "days", F.posexplode("days").alias("place", "updated"))
+        .withColumn("used_until", F.least(F.date_sub(replaced, 1), F.lit(last)))
         .groupBy("feed", "updated", "used_until")
         .count()
     )
@@ -139,14 +144,16 @@ def reconcile_period_income(
         after = to_day(after)
         start = checkpoint(build_period_income(market.through(after), rules))
         changes = updates.replay(market, start, since=after + timedelta(days=1), rules=rules)
-        updated = updates.final_rows(stack([changes, start.withColumn("action", F.lit("inserted"))]))
+        seeded = start.withColumn("action", F.lit("inserted"))
+        updated = updates.final_rows(stack([changes, seeded]))
     else:
         updated = open_warehouse(spark, warehouse).table(PERIOD_INCOME).read()
 
     figures = ["income", "income_l", "income_u"]
     sides = {"updated": updated, "rebuilt": build_period_income(market, rules)}
     left, right = (
-        rows.select(*PERIOD_INCOME.keys, F.struct(*figures).alias(side)) for side, rows in sides.items()
+        rows.select(*PERIOD_INCOME.keys, F.struct(*figures).alias(side))
+        for side, rows in sides.items()
     )
     status = (
         F.when(F.col("rebuilt").isNull(), "only_updated")

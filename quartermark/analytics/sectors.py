@@ -114,7 +114,7 @@ def sector_relative_ranks(
 def pledge_goodwill_exposure(
     spark: SparkSession, source: Source, *, day: Day = defaults.DAY
 ) -> DataFrame:
-    """The value of pledged shares and the ratio of goodwill to equity, by home region and sector."""
+    """The value of pledged shares and the ratio of goodwill to equity, by region and sector."""
     market = open_market(spark, source).through(to_day(day))
     feeds = (histories.prices, histories.share_counts, histories.indicators, histories.pledges)
     latest = with_sector(report.snapshot(market, [feed(market) for feed in feeds]), market)

@@ -63,7 +63,9 @@ def fundamentals_snapshot(
     )
 
 
-def ownership_snapshot(spark: SparkSession, source: Source, *, day: Day = defaults.DAY) -> DataFrame:
+def ownership_snapshot(
+    spark: SparkSession, source: Source, *, day: Day = defaults.DAY
+) -> DataFrame:
     """Each security's pledge ratio, number of shareholders and last shareholder dealing."""
     market = open_market(spark, source).through(to_day(day))
     return report.snapshot(market, histories.ownership(market)).select(

@@ -78,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     def option(**how: Any) -> None:
-        flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+        flag = f"--{parameter.name.replace('_', '-')}"
+        required = parameter.default is parameter.empty
         how.setdefault("help", None if required else f"default: {parameter.default}")
         command.add_argument(flag, required=required, default=argparse.SUPPRESS, **how)
 

@@ -20,7 +20,7 @@ _COMMENT = re.compile(r"^ *--.*\n", re.MULTILINE)
 
 
 def duckdb_sql(query: Callable) -> str | None:
-    """A statement giving the query's default result from views of the raw feeds, if there is one."""
+    """A statement giving the query's default result from views of the raw feeds, if any."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not file.exists():
         return None

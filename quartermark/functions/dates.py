@@ -1,11 +1,11 @@
 """Strict handling of days written as ``YYYYMMDD`` text, in columns and in arguments."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Day = date | str
@@ -26,25 +26,50 @@ def day_text(day: date) -> str:
     return day.isoformat().replace("-", "")
 
 
-def parse_day(column: str) -> Column:
-    """The day named by a text column; null unless it is eight ASCII digits naming a real day.
+def with_parsed_day(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Set ``name`` to the day in ``text``; null unless that is eight ASCII digits of a real day.
 
-    Arithmetic is several times faster than a date pattern. Eight bytes that read as an
-    eight-digit number can only be digits, so the regular expression sees just the odd values.
+    It parses by arithmetic, which is many times faster than a date pattern. Eight bytes that read
+    as an eight-digit number can only be digits, so the regular expression sees just odd values.
     """
-    text = f"`{column}`"
-    number = f"try_cast({text} AS INT)"
-    return F.expr(
-        f"""
-        CASE WHEN octet_length({text}) = 8
-              AND ({number} >= 10000000 OR {text} RLIKE '^(?!0000)[0-9]{{8}}')
-        THEN CAST(try_make_timestamp_ntz(
-            {number} DIV 10000, {number} DIV 100 % 100, {number} % 100, 0, 0, 0) AS DATE)
-        END"""
-    )
+    number = f"try_cast(IF(octet_length({text}) = 8, {text}, NULL) AS INT) AS _number"
+    year, month, day = "_number DIV 10000", "_number DIV 100 % 100", "_number % 100"
+    # Filters cannot move through a generator, so a text is parsed once and not once per filter.
+    parsed = f"""explode(array(
+        CASE WHEN {month} >= 1 AND {month} <= 12 AND {day} >= 1
+              AND (_number >= 10000000 OR {text} RLIKE '^(?!0000)[0-9]{{8}}') THEN
+            CASE WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
+            THEN make_date({year}, {month}, {day}) END
+        END)) AS {name}"""
+    columns = {column: column for column in rows.columns} | {name: parsed}
+    return rows.selectExpr("*", number).selectExpr(*columns.values())
+
+
+def with_valid_dates(rows: DataFrame, date_columns: Sequence[str]) -> DataFrame:
+    """Turn text dates into dates, dropping the rows in which one is null or invalid."""
+    for column in date_columns:
+        rows = with_parsed_day(rows, column, column).where(f"{column} IS NOT NULL")
+    return rows
 
 
 def next_among(time: str, days: Sequence[date]) -> Column:
     """The first of ``days`` on or after the SQL expression ``time``, else that day itself."""
     steps = " ".join(f"WHEN {time} <= DATE '{day}' THEN DATE '{day}'" for day in sorted(days))
     return F.expr(f"CASE {steps} ELSE {time} END" if days else time)
+
+
+def is_among(time: str, days: Sequence[date]) -> Column:
+    """Whether the SQL expression ``time`` is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{time} IN ({listed})" if days else "false")
+
+
+def look_up_day(time: str, days: Mapping[date, date]) -> Column:
+    """The day to which ``days`` maps the SQL expression ``time``, null if there is none."""
+    pairs = ", ".join(f"DATE '{day}', DATE '{mapped}'" for day, mapped in days.items())
+    return F.expr(f"map({pairs})[{time}]" if days else "CAST(NULL AS DATE)")
+
+
+def month_number(column: str) -> Column:
+    """A number that rises by one from each calendar month to the next."""
+    return F.expr(f"12 * year({column}) + month({column})")

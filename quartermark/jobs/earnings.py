@@ -80,7 +80,8 @@ def update_period_income(
     statement rows hold undivided profit; see ``EarningsRules.per_share_income``.
     """
     day = to_day(day)
-    update = _Update(open_market(spark, source).through(day), open_warehouse(spark, warehouse), rules)
+    market = open_market(spark, source).through(day)
+    update = _Update(market, open_warehouse(spark, warehouse), rules)
     update.start_before(day)
     applied = update.applied_through or day - ONE_DAY
     if day < applied:
@@ -182,7 +183,8 @@ def _apply_step(
     on_conflict: OnConflict,
 ) -> DataFrame:
     day = to_day(day)
-    update = _Update(open_market(spark, source).through(day), open_warehouse(spark, warehouse), rules)
+    market = open_market(spark, source).through(day)
+    update = _Update(market, open_warehouse(spark, warehouse), rules)
     update.start_before(day)
     changes = update.stage(day, [step], on_conflict)
     update.table.merge(updates.writes(changes))

@@ -66,7 +66,7 @@ def neutralized_upside(
 
 
 def _curve_points(market: MarketData, model: ValuationModel) -> DataFrame:
-    """Valuations on axes where the curve is a line: size steps, and the log of the bare multiple."""
+    """Valuations on axes where the curve is a line: size steps, and the log of the multiple."""
     valued = point_in_time.valuations(market, model=model)
     return valued.where("curr_pe > 0 AND co > 0 AND ci_market_value > 0").select(
         "ts_code",

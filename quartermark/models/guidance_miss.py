@@ -16,7 +16,7 @@ from quartermark.operators.lineage import checkpoint
 from quartermark.plans.filings import guidance_outcomes
 from quartermark.sources.market import MarketData, Source, open_market
 
-# A company's record starts as if it had this many periods, missed at this rate and with no surprise.
+# A company's record starts as if it had this many periods, missed at this rate, without surprise.
 _PRIOR_PERIODS = 2
 _PRIOR_MISS_RATE = 0.25
 
@@ -64,7 +64,7 @@ def _examples(cases: DataFrame, market: MarketData) -> DataFrame:
 
 
 def _track_record(market: MarketData) -> History:
-    """How a company's guidance has held, judged by first statements since restatements come later."""
+    """How a company's guidance has held, by first statements since restatements come later."""
     so_far = Window.partitionBy("ts_code").orderBy("known_on")
     periods = F.count("*").over(so_far) + _PRIOR_PERIODS
     misses = F.sum((F.col("outcome") == "below").cast("int")).over(so_far)

@@ -14,7 +14,7 @@ from quartermark.operators.windows import value_at_offset
 from quartermark.plans.earnings import CORRECTED, build_period_income
 from quartermark.sources.market import Source, open_market
 
-# Least-squares fits, each weighted by the errors of the one before, approach the least absolute error.
+# Least-squares fits, each weighted by the last one's errors, approach the least absolute error.
 _REWEIGHTINGS = 2
 
 
@@ -73,9 +73,9 @@ def _examples(period_income: DataFrame) -> DataFrame:
     }
     examples = quarters.withColumns(history).where(F.col("previous_eps").isNotNull())
     assembler = VectorAssembler(inputCols=[*history, *seasonal], outputCol="features")
-    return assembler.transform(examples.withColumns(seasonal)).select(
-        "ts_code", "period", "previous_eps", F.col("income").alias("actual_eps"), "scale", "features"
-    )
+    examples = assembler.transform(examples.withColumns(seasonal))
+    actual = F.col("income").alias("actual_eps")
+    return examples.select("ts_code", "period", "previous_eps", actual, "scale", "features")
 
 
 def _fit(training: DataFrame) -> LinearRegressionModel:
@@ -86,5 +86,6 @@ def _fit(training: DataFrame) -> LinearRegressionModel:
     model = regression.fit(training.withColumn("weight", 1 / small_error))
     for _ in range(_REWEIGHTINGS):
         error = F.greatest(F.abs(F.col("label") - F.col("prediction")), small_error)
-        model = regression.fit(model.transform(training).withColumn("weight", 1 / error).drop("prediction"))
+        reweighted = model.transform(training).withColumn("weight", 1 / error)
+        model = regression.fit(reweighted.drop("prediction"))
     return model

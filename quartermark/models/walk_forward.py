@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark.functions.dates import next_among
+from quartermark.functions.dates import month_number, next_among
 from quartermark.functions.dealings import signed_volume
 from quartermark.functions.ratios import clamp, relative_change
 from quartermark.operators.asof import History
@@ -64,7 +64,7 @@ def walk_forward_return_model(
 
 
 def signal_table(market: MarketData) -> DataFrame:
-    """Each month end's signals relative to the sector's mean; an unknown signal counts as average."""
+    """Each month end's signals relative to the sector's mean; an unknown one counts as average."""
     month_ends = market.calendar.month_ends()
     monthly_dealings = (
         market.table("stk_holdertrade")
@@ -75,12 +75,12 @@ def signal_table(market: MarketData) -> DataFrame:
         *point_in_time.published_inputs(market),
         histories.pledges(market),
         histories.holder_counts(market).where(F.col("holder_number") > 0),
-        History(monthly_dealings, "dealt_by"),
+        History(monthly_dealings, "dealt_by", is_reduced=True),
     ]
     states = point_in_time.with_valuation(point_in_time.month_end_timeline(market, inputs))
     signals = _signals()
     quoted = (
-        states.withColumn("month", 12 * F.year("trade_date") + F.month("trade_date"))
+        states.withColumn("month", month_number("trade_date"))
         .withColumns(signals)
         .where(point_in_time.traded_on(month_ends))
         .withColumnRenamed("trade_date", "rebalance_date")
@@ -139,7 +139,11 @@ def _monthly_models(
         totals[np.triu_indices(len(variables))] += sums
 
     schema = pa.schema(
-        {"rebalance_date": pa.date32(), "training_rows": pa.int64(), "weights": pa.list_(pa.float64())}
+        {
+            "rebalance_date": pa.date32(),
+            "training_rows": pa.int64(),
+            "weights": pa.list_(pa.float64()),
+        }
     )
     table = pa.Table.from_pylist([dict(zip(schema.names, model)) for model in models], schema)
     return examples.sparkSession.createDataFrame(table)

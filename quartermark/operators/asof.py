@@ -1,9 +1,9 @@
 """As-of lookups: each key's latest whole row on or before a day, however old.
 
-All three forms first reduce their input to one row per key and day with an aggregate, which
-combines before the shuffle and spreads a busy key over its days. Only then does a window follow
-a key through time, so a window never holds more source rows than there are days. Rows travel as
-structs: a null in the latest row stays null instead of reviving an older value.
+All three forms first reduce their input with an aggregate, which combines before the shuffle and
+spreads a busy key over its days. Only then does a window follow a key through time, so it never
+holds more rows of a history than there are days. Rows travel as structs: a null in the latest row
+stays null instead of reviving an older value.
 """
 
 from collections.abc import Sequence
@@ -15,50 +15,54 @@ from pyspark.sql import functions as F
 
 from quartermark.functions.dates import next_among
 from quartermark.operators.keyed import stack
+from quartermark.operators.windows import EVER, SO_FAR
+
+# Up to this many days, telling them apart row by row costs less than the smaller shuffle saves.
+_FEW_DAYS = 100
 
 
 @dataclass(frozen=True)
 class History:
     """Rows that take effect on the day in ``time`` and hold until the key's next row.
 
-    Of several rows on one day, the one with the greatest values in column order counts.
+    Of several rows on one day, the one with the greatest values in column order counts. A history
+    marked ``is_reduced`` has no such rows, which saves a shuffle.
     """
 
     rows: DataFrame
     time: str
     key: str = "ts_code"
+    is_reduced: bool = False
     read_days: tuple[date, ...] = ()
 
-    def read_on(self, days: Sequence[date]) -> "History":
-        """Promise that lookups fall only on these days or after the last of them.
-
-        Rows between two such days then collapse into one before they are shuffled.
-        """
-        return replace(self, read_days=tuple(days))
+    @property
+    def values(self) -> list[str]:
+        """The columns besides the key and the time."""
+        return [name for name in self.rows.columns if name not in (self.key, self.time)]
 
     def where(self, condition: Column) -> "History":
         """The history of only the rows that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    @property
-    def values(self) -> list[str]:
-        """The columns besides the key and the time."""
-        return [name for name in self.rows.columns if name not in (self.key, self.time)]
+    def read_on(self, days: Sequence[date]) -> "History":
+        """Let each row take effect only on the next of these days, if there is one.
+
+        Lookups on these days or after the last are unaffected, and all rows between two of the
+        days collapse into one before they are shuffled.
+        """
+        return replace(self, read_days=tuple(days))
 
-    def packed(self, slot: str) -> DataFrame:
-        """The key, the day ``valid_from`` on which a row is first read, and the row as ``slot``."""
-        return self.rows.select(
-            self.key,
-            next_among(self.time, self.read_days).alias("valid_from"),
-            F.struct(self.time, *self.values).alias(slot),
-        )
+    def thinned_for(self, days: Sequence[date]) -> "History":
+        """Collapse rows as far as it pays, given that lookups fall only on these sorted days."""
+        return self.read_on(days if len(days) <= _FEW_DAYS else days[:1])
 
 
 def latest_rows(histories: Sequence[History]) -> DataFrame:
     """One row per key with the columns of its latest row in each history, in one shuffle."""
-    key = histories[0].key
-    merged, slots = _merge(histories, [key])
-    return merged.select(key, *(f"{slot}.*" for slot in slots))
+    key, slots = histories[0].key, _slots(histories)
+    packed = stack(map(_packed, histories, slots))
+    latest = packed.groupBy(key).agg(*(F.max(slot).alias(slot) for slot in slots))
+    return latest.select(key, *(f"{slot}.*" for slot in slots))
 
 
 def timeline(histories: Sequence[History]) -> DataFrame:
@@ -66,17 +70,17 @@ def timeline(histories: Sequence[History]) -> DataFrame:
 
     A row holds from ``valid_from`` through ``valid_to``, which is null for the key's last.
     """
-    key = histories[0].key
-    merged, slots = _merge(histories, ["valid_from", key])
+    key, slots = histories[0].key, _slots(histories)
     in_time = Window.partitionBy(key).orderBy("valid_from")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = merged.select(
+    so_far = in_time.rowsBetween(*SO_FAR)
+    carried = stack(map(_per_day, histories, slots)).select(
         key,
         "valid_from",
         F.date_sub(F.lead("valid_from").over(in_time), 1).alias("valid_to"),
-        *(F.last(slot, ignorenulls=True).over(so_far).alias(slot) for slot in slots),
+        *(F.max(slot).over(so_far).alias(slot) for slot in slots),
     )
-    return carried.select(key, "valid_from", "valid_to", *(f"{slot}.*" for slot in slots))
+    day_ends = carried.where("valid_to IS NULL OR valid_to >= valid_from")
+    return day_ends.select(key, "valid_from", "valid_to", *(f"{slot}.*" for slot in slots))
 
 
 def asof_join(
@@ -87,29 +91,37 @@ def asof_join(
     A point without such a row gets nulls, or with ``or_earliest`` the key's earliest row. The
     points of a key share a task, so callers reduce them to a few per day first.
     """
-    picks = [F.max("_latest").alias("_latest")]
     in_time = Window.partitionBy(history.key).orderBy("valid_from", F.col("_point").isNotNull())
-    match = F.last("_latest", ignorenulls=True).over(
-        in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    match = F.max("_row").over(in_time.rowsBetween(*SO_FAR))
     if or_earliest:
-        picks.append(_earliest("_latest", history).alias("_earliest"))
-        ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        match = F.coalesce(match, F.first("_earliest", ignorenulls=True).over(ever))
+        earliest = F.max_by("_row", F.struct(-F.unix_date(f"_row.{history.time}"), "_row"))
+        days = _packed(history, "_row").groupBy(history.key, "valid_from")
+        known = days.agg(F.max("_row").alias("_row"), earliest.alias("_earliest"))
+        fallback = F.first("_earliest", ignorenulls=True).over(in_time.rowsBetween(*EVER))
+        match = F.coalesce(match, fallback)
+    else:
+        known = _per_day(history, "_row")
+
+    asked = points.selectExpr(history.key, f"{time} AS valid_from", "struct(*) AS _point")
+    matched = stack([known, asked]).select("_point", match.alias("_match"))
+    return matched.where("_point IS NOT NULL").select("_point.*", "_match.*")
 
-    per_day = history.packed("_latest").groupBy("valid_from", history.key).agg(*picks)
-    asked = points.select(
-        history.key, F.col(time).alias("valid_from"), F.struct(*points.columns).alias("_point")
-    )
-    matched = stack([per_day, asked]).select("_point", match.alias("_match"))
-    return matched.where(F.col("_point").isNotNull()).select("_point.*", "_match.*")
 
+def _slots(histories: Sequence[History]) -> list[str]:
+    return [f"_history_{index}" for index in range(len(histories))]
 
-def _merge(histories: Sequence[History], keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    slots = [f"_history_{index}" for index in range(len(histories))]
-    stacked = stack(history.packed(slot) for history, slot in zip(histories, slots))
-    return stacked.groupBy(*keys).agg(*(F.max(slot).alias(slot) for slot in slots)), slots
+
+def _packed(history: History, slot: str) -> DataFrame:
+    """The key, the day ``valid_from`` on which a row takes effect, and the row as ``slot``."""
+    return history.rows.select(
+        history.key,
+        next_among(history.time, history.read_days).alias("valid_from"),
+        F.struct(history.time, *history.values).alias(slot),
+    )
 
 
-def _earliest(slot: str, history: History) -> Column:
-    return F.max_by(slot, F.struct(-F.unix_date(f"{slot}.{history.time}"), slot))
+def _per_day(history: History, slot: str) -> DataFrame:
+    packed = _packed(history, slot)
+    if history.is_reduced:
+        return packed
+    return packed.groupBy(history.key, "valid_from").agg(F.max(slot).alias(slot))

@@ -5,12 +5,13 @@ emits only each series' best partners, so a large group becomes many equal tasks
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermark.operators.keyed import top_per_key
-from quartermark.operators.lineage import checkpoint
+from quartermark.operators.lineage import broadcast_if_small, checkpoint
 from quartermark.operators.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -26,7 +27,7 @@ _SCREEN_MARGIN = 1e-6
 def best_correlated(
     series: DataFrame, length: int, partners: int, min_common: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The ``partners`` best partners of each series by Pearson's correlation over common positions.
+    """The best ``partners`` of each series by Pearson's correlation over their common positions.
 
     ``series`` has one row per ``id`` with its ``group`` and the arrays ``positions``, each below
     ``length``, and ``values``. Partners share at least ``min_common`` positions, over which
@@ -36,53 +37,60 @@ def best_correlated(
     series = checkpoint(series.where(F.size("positions") >= min_common))
     blocks = series.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tiles = (
-        series.join(blocks, "group")
+        series.join(broadcast_if_small(blocks), "group")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        low, high = (tile[tile["block"] == tile[end]] for end in ("low", "high"))
-        directions = [(low, high)] if len(low) == len(high) == len(tile) else [(low, high), (high, low)]
-        return pd.concat(
-            _best_partners(own, others, length, partners, min_common) for own, others in directions
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        low, high = (tile.filter(pc.equal(tile["block"], tile[end])) for end in ("low", "high"))
+        sides = [(tile, tile)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
+        return pa.concat_tables(
+            _best_partners(own, others, length, partners, min_common) for own, others in sides
         )
 
-    found = tiles.groupBy("group", "low", "high").applyInPandas(
+    found = tiles.groupBy("group", "low", "high").applyInArrow(
         compare, "id string, partner string, common bigint, correlation double"
     )
     return top_per_key(found, ["id"], [F.desc("correlation"), "partner"], partners)
 
 
 def _best_partners(
-    own: pd.DataFrame, others: pd.DataFrame, length: int, partners: int, min_common: int
-) -> pd.DataFrame:
-    ids, other_ids = own["id"].to_numpy(), others["id"].to_numpy()
+    own: pa.Table, others: pa.Table, length: int, partners: int, min_common: int
+) -> pa.Table:
+    """The best partners among ``others``, which are sorted by id, for each series of ``own``."""
     left, right = _dense(own, length), _dense(others, length)
     common, estimate = _screen(left, right)
-    allowed = (common >= min_common) & (ids[:, None] != other_ids[None, :])
-
-    sure = np.where(allowed & ~np.isnan(estimate), estimate, -np.inf)
-    cut = np.sort(sure, axis=1)[:, [-partners]] if len(others) >= partners else -np.inf
-    rows, columns = np.nonzero(allowed & ~(estimate < cut - _SCREEN_MARGIN))
-    exact = [_pearson(left[row], right[column]) for row, column in zip(rows, columns)]
-    found = pd.DataFrame(
+    is_other = own["id"].to_numpy()[:, None] != others["id"].to_numpy()[None, :]
+    allowed = (common >= min_common) & is_other
+
+    trusted = np.where(allowed & ~np.isnan(estimate), estimate, -np.inf)
+    cut = np.sort(trusted, axis=1)[:, [-partners]] if len(others) >= partners else -np.inf
+    candidates = allowed & ~(estimate < cut - _SCREEN_MARGIN)
+    exact = np.full(common.shape, np.nan)
+    for row, column in np.argwhere(candidates):
+        exact[row, column] = _pearson(left[row], right[column])
+
+    best = np.argsort(-exact, axis=1, kind="stable")[:, :partners]
+    rows, places = np.nonzero(~np.isnan(np.take_along_axis(exact, best, axis=1)))
+    columns = best[rows, places]
+    return pa.table(
         {
-            "id": ids[rows],
-            "partner": other_ids[columns],
+            "id": own["id"].take(rows),
+            "partner": others["id"].take(columns),
             "common": common[rows, columns].astype(np.int64),
-            "correlation": np.array(exact, dtype=float),
+            "correlation": exact[rows, columns],
         }
-    ).dropna()
-    found = found.sort_values(["correlation", "partner"], ascending=[False, True])
-    return found.groupby("id").head(partners)
+    )
 
 
-def _dense(series: pd.DataFrame, length: int) -> np.ndarray:
+def _dense(series: pa.Table, length: int) -> np.ndarray:
     matrix = np.full((len(series), length), np.nan)
-    for row, positions, values in zip(matrix, series["positions"], series["values"]):
-        row[positions] = values
+    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["positions"]).to_numpy())
+    positions, values = (pc.list_flatten(series[name]) for name in ("positions", "values"))
+    matrix[rows, positions.to_numpy()] = values.to_numpy()
     return matrix
 
 

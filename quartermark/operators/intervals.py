@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartermark.operators.windows import EVER
+
 
 def value_spans(rows: DataFrame, key: str, value: str, time: str) -> DataFrame:
     """The span from the first to the last day of each distinct value of a key, null included.
@@ -26,7 +28,7 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str) -> DataFrame:
     ``days_seen`` counts a run's input rows. A key's last run has no ``valid_to``.
     """
     in_time = Window.partitionBy(key).orderBy(time)
-    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ever = in_time.rowsBetween(*EVER)
     numbered = rows.select(
         key,
         time,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermark.operators.lineage import broadcast_if_small, checkpoint
+from quartermark.operators.windows import BEFORE, EVER, SO_FAR
 
 # The session setting for the most rows of one group that are ranked in a single task.
 GROUP_ROWS_SETTING = "spark.quartermark.ranking.groupRows"
@@ -88,8 +89,8 @@ def _rank_whole_groups(
 
 def _window_rank(group: Sequence[str], ranking: Ranking) -> Column:
     ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_last(ranking.value), *ranking.then_by)
-    with_ties = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_ties = ordered.rangeBetween(*SO_FAR)
+    whole = ordered.rowsBetween(*EVER)
     return F.struct(
         (F.rank().over(ordered) - 1).cast("long").alias("below"),
         F.count("*").over(with_ties).alias("through"),
@@ -148,7 +149,7 @@ def _slice_offsets(sliced: DataFrame, value: str) -> DataFrame:
         F.count(value).alias("rows"), F.sum(value).alias("sum")
     )
     group = Window.partitionBy("_group")
-    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = group.orderBy("_slice").rowsBetween(*BEFORE)
     return totals.select(
         "_group",
         "_slice",

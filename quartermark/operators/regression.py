@@ -1,4 +1,4 @@
-"""Regressions fitted for many groups at once. Spark sums up the points; only the sums are solved."""
+"""Regressions for many groups at once. Spark sums up the points, and only the sums are solved."""
 
 import logging
 from collections.abc import Sequence
@@ -96,7 +96,9 @@ def _huber_sums(delta: float) -> list[Column]:
 
 
 def _huber_step(damping: float) -> Column:
-    flat, mixed, tilted = (F.col(f"inliers_{p}") + damping * F.col(f"outliers_{p}") for p in range(3))
+    flat, mixed, tilted = (
+        F.col(f"inliers_{power}") + damping * F.col(f"outliers_{power}") for power in range(3)
+    )
     determinant = flat * tilted - mixed * mixed
     lift = F.try_divide(tilted * F.col("pull_0") - mixed * F.col("pull_1"), determinant)
     turn = F.try_divide(flat * F.col("pull_1") - mixed * F.col("pull_0"), determinant)

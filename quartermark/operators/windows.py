@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Frame bounds, for `rowsBetween` and `rangeBetween`.
+BEFORE = (Window.unboundedPreceding, -1)
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+EVER = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def value_at_offset(value: Column | str, key: str, position: str, offset: int) -> Column:
     """The key's value exactly ``offset`` positions away, null if it has no row there.
@@ -24,7 +29,7 @@ def with_running_top(
     item the greater counts. Each place is a running maximum over what the place above passed
     down, so the work is linear in the rows and all places share one sort.
     """
-    before = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    before = arrival.rowsBetween(*BEFORE)
     offered, holder = F.col("_offered"), F.col("_holder")
     passed_down = F.when(offered[identity] != holder[identity], F.least(offered, holder))
     rows = rows.withColumn("_offered", item)

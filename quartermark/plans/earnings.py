@@ -11,15 +11,13 @@ from quartermark.functions.fiscal import FEED_UNIT, INTERIM_QUARTERS, earlier_pr
 from quartermark.operators.asof import History, asof_join
 from quartermark.operators.intervals import interval_join, value_spans
 from quartermark.operators.keyed import distinct_days, stack
+from quartermark.operators.windows import EVER
 from quartermark.plans import histories
 from quartermark.sources.market import MarketData
 
 # Trailing earnings add up this many periods.
 TRAILING_PERIODS = 4
 
-# Up to this many distinct period ends, thinning the share counts to those days pays off.
-_FEW_PERIOD_ENDS = 200
-
 
 @dataclass(frozen=True)
 class EarningsRules:
@@ -56,7 +54,7 @@ CORRECTED = EarningsRules(
 
 
 def build_period_income(market: MarketData, rules: EarningsRules = STANDARD) -> DataFrame:
-    """One row per reported period: ``income`` and the band ``income_l`` to ``income_u``, per share."""
+    """Per reported period, ``income`` and the band ``income_l`` to ``income_u``, all per share."""
     reported = (
         current_filings(market, rules)
         .where(F.col("statement").isNotNull())
@@ -142,10 +140,8 @@ def with_spanning_shares(periods: DataFrame, market: MarketData) -> DataFrame:
 
 def with_latest_shares(periods: DataFrame, market: MarketData) -> DataFrame:
     """Add the latest ``shares`` at each reported ``period``, or the earliest if there are none."""
-    counts = histories.total_shares(market)
     period_ends = distinct_days(market.statements(), "end_date")
-    if len(period_ends) <= _FEW_PERIOD_ENDS:
-        counts = counts.read_on(period_ends)
+    counts = histories.total_shares(market).thinned_for(period_ends)
     return asof_join(periods, counts, "period", or_earliest=True)
 
 
@@ -176,14 +172,14 @@ def trailing_earnings(period_income: DataFrame, band_rank: int = 1) -> History:
         trailing_sum("income_l", band_rank).alias("eps_l"),
         trailing_sum("income_u", band_rank).alias("eps_u"),
     )
-    return History(sums, "period")
+    return History(sums, "period", is_reduced=True)
 
 
 def _share_intervals(market: MarketData) -> DataFrame:
     """Each security's share spans, and three more intervals for the days that they leave out."""
     spans = value_spans(market.table("dailybasic"), "ts_code", "total_share", "trade_date")
     in_time = Window.partitionBy("ts_code").orderBy("valid_from", F.desc("total_share"))
-    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ever = in_time.rowsBetween(*EVER)
     spans = spans.withColumns(
         {"is_first": F.row_number().over(in_time) == 1, "last_day": F.max("valid_to").over(ever)}
     )

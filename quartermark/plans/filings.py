@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quartermark.functions.fiscal import FEED_UNIT, fiscal_quarter
 from quartermark.functions.ratios import growth
 from quartermark.operators.keyed import greatest_per_key
+from quartermark.operators.windows import SO_FAR
 from quartermark.sources.market import MarketData
 
 PERIOD_KEYS = ["ts_code", "period"]
@@ -44,9 +45,10 @@ def year_to_date_actuals(market: MarketData, *, as_first_reported: bool = False)
     A quarter has a row only if it and all earlier quarters of its year have a profit.
     Restatements count unless ``as_first_reported`` is set.
     """
-    profit, day = ("first_profit", "first_ann_date") if as_first_reported else ("profit", "ann_date")
+    profit = "first_profit" if as_first_reported else "profit"
+    day = "first_ann_date" if as_first_reported else "ann_date"
     year = Window.partitionBy("ts_code", "fiscal_year").orderBy("period")
-    so_far = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = year.rowsBetween(*SO_FAR)
     totals = (
         reported_quarters(market)
         .repartition("ts_code")

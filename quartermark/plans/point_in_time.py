@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermark.functions.dates import next_among
+from quartermark.functions.dates import is_among, look_up_day
 from quartermark.functions.ratios import relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel
 from quartermark.operators.asof import History, timeline
@@ -25,7 +25,7 @@ from quartermark.sources.market import MarketData
 
 
 def published_earnings(market: MarketData) -> DataFrame:
-    """``trailing_eps`` and ``latest_period`` as known from each day with a statement to the next."""
+    """``trailing_eps`` and ``latest_period`` as known from one statement day to the next."""
     versions = statement_versions(market).where(F.col("period") <= F.col("ann_date"))
     version = F.struct("period", "ann_date", F.try_divide("profit", "shares").alias("eps"))
     arrival = Window.partitionBy("ts_code").orderBy("ann_date", "period")
@@ -46,7 +46,7 @@ def earnings_history(market: MarketData) -> History:
     """``trailing_eps``, in effect from the day it was published."""
     published = F.col("valid_from").alias("published")
     rows = published_earnings(market).select("ts_code", published, "trailing_eps")
-    return History(rows, "published")
+    return History(rows, "published", is_reduced=True)
 
 
 def published_inputs(market: MarketData) -> list[History]:
@@ -57,7 +57,7 @@ def published_inputs(market: MarketData) -> list[History]:
 def quote_timeline(
     market: MarketData, inputs: Sequence[History], days: Sequence[date] = ()
 ) -> DataFrame:
-    """The timeline of each security's latest quote and inputs, exact on ``days`` if any are given."""
+    """The timeline of each security's latest quote and inputs, thinned to ``days`` if given."""
     states = timeline([history.read_on(days) for history in (quotes(market), *inputs)])
     return in_universe(states, market).withColumnRenamed("valid_from", "trade_date")
 
@@ -65,7 +65,7 @@ def quote_timeline(
 def traded_on(days: Sequence[date] | None = None) -> Column:
     """Whether a timeline row was quoted on its own day, and that is one of ``days`` if given."""
     quoted = F.col("price_date") == F.col("trade_date")
-    return quoted if days is None else quoted & F.col("trade_date").isin(*days)
+    return quoted if days is None else quoted & is_among("trade_date", days)
 
 
 def with_valuation(rows: DataFrame, model: ValuationModel = DEFAULT_MODEL) -> DataFrame:
@@ -98,13 +98,13 @@ def month_end_timeline(market: MarketData, inputs: Sequence[History]) -> DataFra
     """
     month_ends = market.calendar.month_ends()
     last_day = market.last_day() or date.min
-    completed = [start for start, end in pairwise(month_ends) if end <= last_day]
+    completed = {start: end for start, end in pairwise(month_ends) if end <= last_day}
+    sold_on, price = look_up_day("trade_date", completed), F.col("price")
 
-    in_time = Window.partitionBy("ts_code").orderBy("trade_date")
-    changes_by_then = F.col("valid_to") < next_among("date_add(trade_date, 1)", month_ends)
-    exit_price = F.when(changes_by_then, F.lead("price").over(in_time)).otherwise(F.col("price"))
-    gain = F.when(F.col("trade_date").isin(*completed), relative_change(exit_price, F.col("price")))
-    return quote_timeline(market, inputs, month_ends).withColumn("forward_return", gain)
+    next_price = F.lead(price).over(Window.partitionBy("ts_code").orderBy("trade_date"))
+    exit_price = F.when(F.col("valid_to") < sold_on, next_price).when(sold_on.isNotNull(), price)
+    states = quote_timeline(market, inputs, month_ends)
+    return states.withColumn("forward_return", relative_change(exit_price, price))
 
 
 def rebalance_members(market: MarketData, model: ValuationModel = DEFAULT_MODEL) -> DataFrame:

@@ -98,10 +98,10 @@ def panel(
     """
     first, last = (days[0], days[-1]) if days else (date.max, date.max)
     lookbacks = [day for day in market.calendar.lookback_days(days, horizons) if day < first]
-    listing = History(market.securities().withColumn("listed", F.lit(first)), "listed")
+    listings = market.securities().withColumn("listed", F.lit(first))
     states = timeline(
         [
-            listing,
+            History(listings, "listed", is_reduced=True),
             histories.prices(market).read_on([*lookbacks, first]),
             *(history.read_on([first]) for history in inputs),
         ]
@@ -145,7 +145,7 @@ def with_target_multiple(rows: DataFrame, model: ValuationModel = DEFAULT_MODEL)
 
 
 def fair_value(eps: str, multiple: str, value: str, upside: str) -> dict[str, Column]:
-    """Columns of the given names: the current multiple, fair value and upside on earnings ``eps``."""
+    """The current multiple, fair value and upside on earnings ``eps``, under the given names."""
     worth = F.col("co_pe") * F.col(eps)
     return {
         multiple: F.try_divide("price", eps),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quartermark.functions.fiscal import FEED_UNIT, INTERIM_QUARTERS, earlier_profit, fiscal_quarter
 from quartermark.operators.asof import asof_join
 from quartermark.operators.keyed import greatest_per_key, stack
+from quartermark.operators.windows import SO_FAR
 from quartermark.plans import histories
 from quartermark.plans.earnings import STANDARD, EarningsRules
 from quartermark.sources.market import MarketData
@@ -96,7 +97,7 @@ def proposed_rows(filings: DataFrame, rules: EarningsRules = STANDARD) -> DataFr
 
     def newest_profit(among: Column, *same: Column) -> Column:
         known = Window.partitionBy("ts_code", *same).orderBy("ann_date")
-        through_today = known.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        through_today = known.rangeBetween(*SO_FAR)
         version = F.struct("period", "ann_date", "profit")
         statement = F.when((F.col("step") == STATEMENT) & among, version)
         return F.max(statement).over(through_today)["profit"]
@@ -134,7 +135,6 @@ def apply_in_order(
     """Decide each proposed row's ``action``, and the band that flash reports and statements get."""
     # Stored rows have no day or step, so they sort before all announcements.
     events = proposed if stored is None else stack([proposed, stored])
-    so_far = (Window.unboundedPreceding, Window.currentRow)
     of_period = Window.partitionBy("ts_code", "period").orderBy("ann_date", "step")
     of_security = Window.partitionBy("ts_code").orderBy("ann_date", "step", "period")
 
@@ -148,7 +148,7 @@ def apply_in_order(
 
     own_band = F.struct("income_l", "income_u")
     brings_band = F.col("step").isNull() | (is_forecast & (F.col("action") != "skipped"))
-    scope = (of_period if rules.own_period_band else of_security).rowsBetween(*so_far)
+    scope = (of_period if rules.own_period_band else of_security).rowsBetween(*SO_FAR)
     events = events.withColumn("is_newest", F.col("period") == F.max("period").over(scope))
     stored_band = F.last(F.when(brings_band & F.col("is_newest"), own_band), ignorenulls=True)
     band = F.when(is_forecast, own_band).otherwise(stored_band.over(scope))

@@ -11,6 +11,24 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The plans are wide, so building and compiling them is a large part of a short job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+    "spark.driver.memory": "4g",
+    # The feeds compress to a few bytes a row, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A local disk lists folders faster than a job can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -20,11 +38,6 @@ def build_session(
     """Start a session on this machine with ``local_cores``, or else where spark-submit says."""
     builder = SparkSession.builder.appName("quartermark").config(map=_SETTINGS)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            # The feeds compress to a few bytes a row, so even small files are worth splitting.
-            .config("spark.sql.files.openCostInBytes", "512k")
-            .config("spark.ui.showConsoleProgress", "false")
-        )
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

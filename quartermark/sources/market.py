@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark.functions.dates import day_text, parse_day
+from quartermark.functions.dates import day_text, with_valid_dates
 from quartermark.operators.sessions import TradingCalendar
 from quartermark.sources.schemas import FEEDS, Feed
 
@@ -102,15 +102,6 @@ def feed_path(folder: str | os.PathLike, feed: Feed) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{feed.name}.parquet"
 
 
-def with_valid_dates(rows: DataFrame, date_columns: Sequence[str]) -> DataFrame:
-    """Turn text dates into dates, dropping the rows in which one is null or invalid."""
-    for name in date_columns:
-        # Filters cannot move through a generator, so each text is parsed once, not once per filter.
-        parsed = F.explode(F.array(parse_day(name)))
-        rows = rows.withColumn(name, parsed).where(F.col(name).isNotNull())
-    return rows
-
-
 def single_quarter_statements(income: DataFrame) -> DataFrame:
     """Drop the year-to-date and parent-only rows of the ``income`` feed."""
     return income.where(F.col("report_type") == SINGLE_QUARTER)

@@ -43,7 +43,7 @@ class Layout:
         ]
         if faults:
             raise SchemaError(f"{self.name}: {'; '.join(faults)}")
-        return rows.select(*self.columns)
+        return rows.selectExpr(*self.columns)
 
 
 @dataclass(frozen=True)

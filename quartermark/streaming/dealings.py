@@ -44,7 +44,7 @@ def stream_weekly_dealings(
 
 
 def add_dealings(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Add a batch to the weekly totals, unless the table records that it holds the batch already."""
+    """Add a batch to the weekly totals, unless the table records that it has the batch already."""
     table = warehouse.table(WEEKLY_DEALINGS)
     if batch_id <= table.properties.get("batch_id", -1):
         return

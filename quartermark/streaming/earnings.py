@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from quartermark.operators.lineage import broadcast_if_small, checkpoint
 from quartermark.plans import updates
 from quartermark.plans.earnings import STANDARD, EarningsRules
-from quartermark.plans.filings import PERIOD_KEYS, against_guidance, bounded_forecasts, guidance_band
+from quartermark.plans.filings import (
+    PERIOD_KEYS,
+    against_guidance,
+    bounded_forecasts,
+    guidance_band,
+)
 from quartermark.sources.market import MarketData
 from quartermark.sources.schemas import PERIOD_INCOME
 from quartermark.sources.warehouse import Target, Warehouse, open_warehouse

@@ -42,7 +42,8 @@ class Intake:
     def run(self, writer: DataStreamWriter, table_path: str) -> None:
         """Run a stream from where it last stopped. Its progress is kept beside its table."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{table_path}/progress").trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{table_path}/progress")
+        query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -1,15 +1,15 @@
 """Streams of closing prices and share counts."""
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermark.functions.dates import is_among
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
 from quartermark.jobs.earnings import stored_period_income
 from quartermark.operators.asof import History, latest_rows, timeline
-from quartermark.operators.keyed import greatest_per_key
+from quartermark.operators.keyed import distinct_days
 from quartermark.operators.lineage import checkpoint
 from quartermark.plans import histories
 from quartermark.plans.report import valuation_inputs, with_fair_values
@@ -69,7 +69,7 @@ def stream_valuations(
     model: ValuationModel = DEFAULT_MODEL,
     intake: Intake = ALL_AVAILABLE,
 ) -> DataFrame:
-    """Value each security as its close arrives, as the report would on that day; return the table."""
+    """Value each security as its close arrives, as that day's report would; return the table."""
     market, warehouse = MarketData.from_folder(spark, source), open_warehouse(spark, warehouse)
     closes = histories.prices(intake.feeds(spark, source)).rows
     writer = closes.writeStream.foreachBatch(
@@ -80,23 +80,28 @@ def stream_valuations(
 
 
 def value_closes(
-    batch: DataFrame, market: MarketData, warehouse: Warehouse, model: ValuationModel = DEFAULT_MODEL
+    batch: DataFrame,
+    market: MarketData,
+    warehouse: Warehouse,
+    model: ValuationModel = DEFAULT_MODEL,
 ) -> None:
-    """Value a batch of closes and merge them into the months that they fall in.
+    """Value the days that a batch of closes falls on, and rewrite only their months.
 
-    Of two closes for one day the greater stands, so neither order nor repetition matters.
+    The closes stored for those days take part, and the greatest stands. So neither the order of
+    batches nor their repetition matters.
     """
-    first_day, last_day = batch.agg(F.min("price_date"), F.max("price_date")).first()
-    if first_day is None:
+    days = distinct_days(batch, "price_date")
+    if not days:
         return
-    inputs = valuation_inputs(market, stored_period_income(market, warehouse), last_day, model)
-    states = timeline(
-        [*(history.read_on([first_day]) for history in inputs), History(batch, "price_date")]
-    )
+    table = warehouse.table(DAILY_VALUATIONS)
+    months = {day.replace(day=1) for day in days}
+    stored, is_touched = table.read(months), is_among("trade_date", days)
+    earlier = stored.where(is_touched).withColumnRenamed("trade_date", "price_date")
+    closes = History(earlier.select(*batch.columns).unionByName(batch), "price_date")
+
+    inputs = valuation_inputs(market, stored_period_income(market, warehouse), days[-1], model)
+    states = timeline([closes, *(history.thinned_for(days) for history in inputs)])
     quoted = in_universe(states.where(F.col("price_date") == F.col("valid_from")), market)
     valued = with_fair_values(quoted, model).withColumnRenamed("price_date", "trade_date")
-    warehouse.table(DAILY_VALUATIONS).merge(checkpoint(DAILY_VALUATIONS.bind(valued)), _keep_greater_close)
-
-
-def _keep_greater_close(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return greatest_per_key(stored.unionByName(arrived), keys, by=["price"])
+    rows = stored.where(~is_touched).unionByName(DAILY_VALUATIONS.bind(valued))
+    table.replace_partitions(months, rows)

@@ -17,7 +17,8 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in FEEDS:
             path = folder / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -27,7 +28,7 @@ def defined_result(query: Callable, folder: Path) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows in any order, allowing for floating-point error."""
-    tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
+    tables = [rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected)]
     left, right = ([(field.name, field.type) for field in table.schema] for table in tables)
     assert left == right, f"{left} != {right}"
     left, right = ([column.null_count for column in table.columns] for table in tables)

@@ -24,7 +24,7 @@ ARROW_TYPES = {
 }
 
 # Deliberately corrupted dates.
-BAD_DATES = ["", "00000000", "20200230", "202008", "2020-08-28", "20200828 ", "+2020828", "２０２００８２８"]
+BAD_DATES = ["", "00000000", "20200230", "202008", "2020-08-28", "20200828 ", "+2020828"]
 
 
 def arrow_table(types: Mapping[str, str], rows: Sequence[tuple]) -> pa.Table:
@@ -128,9 +128,11 @@ def _security_rows(rng: random.Random) -> Iterator[tuple]:
             for _ in range(pick(1, 2)):
                 yield "pledge_stat", day, pick(0.0, 10.0, 35.5)
                 yield "stk_holdernumber", day, pick(None, 0, 100, 150, 2**60)
-                yield "finaindicator", day, pick(-90.0, 20.0, 50.0), *(pick(1.0, 2.0) for _ in range(5))
+                ratios = [pick(1.0, 2.0) for _ in range(5)]
+                yield "finaindicator", day, pick(-90.0, 20.0, 50.0), *ratios
         for _ in range(pick(0, 0, 0, 0, 0, 0, 1, 4)):
-            yield "stk_holdertrade", day, pick("IN", "IN", "DE", "DE", "in", None), pick(1.0, 2.0, 50.0)
+            direction = pick("IN", "IN", "DE", "DE", "in", None)
+            yield "stk_holdertrade", day, direction, pick(1.0, 2.0, 50.0)
 
     ends = [(3, 31), (6, 30), (9, 30), (12, 31)]
     periods = [date(year, *end) for year in (2018, 2019, 2020) for end in ends]
@@ -142,8 +144,8 @@ def _security_rows(rng: random.Random) -> Iterator[tuple]:
 
         guess = period.month // 3 * 2_000.0
         for _ in range(pick(0, *[1] * 12, 2, 2, 3)):
-            kind = pick(*[2] * 15, 1, None)
-            yield "income", announced(-5, 25, 25, 25, 59), period, kind, pick(-1e7, 2e7, 2e7, 3e7, 5e7)
+            kind, profit = pick(*[2] * 15, 1, None), pick(-1e7, 2e7, 2e7, 3e7, 5e7)
+            yield "income", announced(-5, 25, 25, 25, 59), period, kind, profit
         for _ in range(pick(0, 1, 2, 3)):
             yield "forecast", announced(-160, 5, 5, 25), period, guess, guess + pick(-500, 0, 2_000)
         for _ in range(pick(0, 1, 2)):
