@@ -1,3 +1,4 @@
+-- The report's 46 columns, in the order that its readers expect.
 -- $days = SELECT DATE '2020-08-28'
 -- $earnings = rebuild_period_income
 WITH valued AS MATERIALIZED {{ valued_figures: days = $days; earnings = $earnings }}

@@ -1,6 +1,5 @@
 """Styles of similar securities, as an alternative to hand-kept segments."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -28,10 +27,11 @@ def valuation_clusters(
         .where("ci_market_value > 0 AND curr_pe > 0 AND grossprofit_margin BETWEEN 0 AND 1")
         .select(*columns, array_to_vector(point).alias("point"))
     )
-    if members.isEmpty():
+    styles = members.select(*columns[1:]).distinct().limit(styles).count()
+    if styles < 2:
         return members.select(*columns, F.lit(0).alias("cluster_id"))
-    stages = [
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=styles, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster_id"),
-    ]
-    return Pipeline(stages=stages).fit(members).transform(members).select(*columns, "cluster_id")
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
+    scaled = scaler.fit(members).transform(members)
+    k_means = KMeans(k=styles, seed=seed, maxIter=100, tol=0.01, solver="row")
+    clustered = k_means.fit(scaled).transform(scaled)
+    return clustered.select(*columns, F.col("prediction").alias("cluster_id"))

@@ -150,9 +150,12 @@ def _monthly_models(
 
 
 def _solve_ridge(upper_totals: np.ndarray, ridge: float) -> list[float]:
+    """Solve on standardized signals, leaving the intercept unpenalized."""
     totals = upper_totals + np.triu(upper_totals, 1).T
     products, with_target = totals[:-1, :-1], totals[:-1, -1]
-    # A penalty in proportion to each signal's own size equals one on standardized signals.
-    penalty = ridge * np.diag(products) + (np.diag(products) < 1e-20)
-    penalty[0] = 0.0
-    return np.linalg.solve(products + np.diag(penalty), with_target).tolist()
+    scales = np.sqrt(np.diag(products))
+    # A signal that has not varied yet holds only arithmetic noise, which must not be scaled up.
+    scales[scales < 1e-10] = 1.0
+    penalty = np.diag([0.0] + [ridge] * (len(scales) - 1))
+    standardized = products / np.outer(scales, scales) + penalty
+    return (np.linalg.solve(standardized, with_target / scales) / scales).tolist()

@@ -13,8 +13,8 @@ from quartermark.functions.dates import day_text, with_valid_dates
 from quartermark.operators.sessions import TradingCalendar
 from quartermark.sources.schemas import FEEDS, Feed
 
-# The `report_type` of statements that cover a single quarter.
-SINGLE_QUARTER = 2
+# The `report_type` of statements that cover the year so far, and a single quarter.
+YEAR_TO_DATE, SINGLE_QUARTER = 1, 2
 
 DATED_FEEDS = tuple(name for name, feed in FEEDS.items() if feed.clock)
 FILING_FEEDS = ("forecast", "express", "income")

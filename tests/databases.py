@@ -1,0 +1,22 @@
+"""A throwaway SQL database inside the Spark process. It is no server and opens no port."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+from quartermark.sources.database import Database
+
+
+@contextmanager
+def memory_database(spark: SparkSession) -> Iterator[Database]:
+    java = spark.sparkContext._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")

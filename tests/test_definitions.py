@@ -1,5 +1,7 @@
 """Every query that has an SQL definition gives that definition's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quartermark.analytics import backtests, guidance, ownership, sectors
@@ -21,13 +23,32 @@ RANKING = [
 ]
 
 
-@pytest.mark.parametrize("delivery", ["sample", "hostile", "empty"])
+@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
+def delivery(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, delivery):
+    """The selected queries' results. Planning dominates at this size, so they run side by side."""
+    selected = dict.fromkeys(
+        test.callspec.params["query"]
+        for test in request.session.items
+        if "results" in test.fixturenames
+    )
+
+    def run(query):
+        return query(spark, delivery).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", DEFINED)
-def test_query_matches_its_definition(spark, request, query, delivery):
-    folder = request.getfixturevalue(delivery)
-    expected = defined_result(query, folder)
-    assert expected.num_rows > 0 or delivery == "empty"
-    assert_same_rows(query(spark, folder), expected)
+def test_query_matches_its_definition(delivery, empty, results, query):
+    expected = defined_result(query, delivery)
+    assert expected.num_rows > 0 or delivery == empty
+    assert_same_rows(results[query].result(), expected)
 
 
 @pytest.mark.parametrize("query", RANKING)
