@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quartermark.functions.dates import month_number
 from quartermark.functions.ratios import clamp, relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
-from quartermark.operators.lineage import checkpoint
 from quartermark.operators.ranking import Ranking, average_rank, with_ranks
 from quartermark.operators.windows import BEFORE
 from quartermark.plans import histories, point_in_time
@@ -214,11 +213,10 @@ def capped_index_weights(
         "ts_code",
         float_market_value(F.col("price"), F.col("float_share")).alias("ci_market_value"),
     )
-    members = checkpoint(members.where(F.col("ci_market_value") > 0))
+    members = members.where(F.col("ci_market_value") > 0)
 
     day = ["rebalance_date"]
-    sizes = members.groupBy(day).count()
-    ranked = with_ranks(members, day, {"rank": Ranking("ci_market_value")}, sizes)
+    ranked = with_ranks(members, day, {"rank": Ranking("ci_market_value")})
     cap = cap_multiple / F.col("rank.size")
     larger = F.col("rank.size") - F.col("rank.through")
     scales = ranked.groupBy(day).agg(
@@ -227,4 +225,4 @@ def capped_index_weights(
     )
     weight = F.least("cap", F.col("scale") * F.col("ci_market_value"))
     # There is one scale per calendar month.
-    return members.join(F.broadcast(scales), day).select(*members.columns, weight.alias("weight"))
+    return ranked.join(F.broadcast(scales), day).select(*members.columns, weight.alias("weight"))

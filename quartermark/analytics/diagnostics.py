@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, to_day
+from quartermark.functions.dates import Day, day_literal, to_day
 from quartermark.functions.ratios import growth
 from quartermark.operators.keyed import greatest_per_key
 from quartermark.plans.earnings import build_period_income
@@ -47,13 +47,13 @@ def report_look_ahead(
     """
     market = open_market(spark, source)
     days = report_days(market, start, end)
-    first, last = (days[0], days[-1]) if days else (date.max, date.min)
+    first, last = min(days, default=date.max), max(days, default=date.min)
 
     superseded = F.lead("period").over(Window.partitionBy("ts_code").orderBy("period"))
     newest = in_universe(build_period_income(market), market).select(
         *PERIOD_KEYS,
-        F.greatest("period", F.lit(first)).alias("used_from"),
-        F.least(F.date_sub(superseded, 1), F.lit(last)).alias("used_until"),
+        F.greatest("period", day_literal(first)).alias("used_from"),
+        F.least(F.date_sub(superseded, 1), day_literal(last)).alias("used_until"),
     )
     # Securities are counted per stretch first, so no row is made per security and day.
     stretches = (

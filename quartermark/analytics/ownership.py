@@ -20,7 +20,13 @@ from quartermark.functions.ratios import relative_change
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.keyed import stack
 from quartermark.operators.lineage import checkpoint
-from quartermark.operators.ranking import Ranking, median, with_ranks
+from quartermark.operators.ranking import (
+    Ranking,
+    median,
+    oversized,
+    rank_in_slices,
+    rank_whole_groups,
+)
 from quartermark.operators.windows import SO_FAR
 from quartermark.plans import histories
 from quartermark.plans.prices import forward_returns, session_prices
@@ -33,6 +39,8 @@ QUANTILE_ACCURACY = 2_000
 # Distinct-count sketches have 2 to this power buckets, for a standard error below 1%.
 SKETCH_LOG_BUCKETS = 14
 
+_MONTH = ["ts_code", "month_start"]
+
 
 def net_dealings_rolling(spark: SparkSession, source: Source) -> DataFrame:
     """Each security's net dealings per day, over the last 90 days and since the start."""
@@ -54,7 +62,6 @@ def net_dealings_rolling(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_dealing_values(spark: SparkSession, source: Source) -> DataFrame:
     """The money bought and sold per security and month, with each lot at its last known close."""
     market = open_market(spark, source)
-    month = ["ts_code", "month_start"]
     lots = market.table("stk_holdertrade").where(moves_shares())
     month_start = F.trunc("ann_date", "month")
 
@@ -74,20 +81,26 @@ def monthly_dealing_values(spark: SparkSession, source: Source) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("ann_date", price))).alias("prices"),
         )
     )
+    medians = _median_values(lots.withColumn("month_start", month_start), months)
+    return months.drop("prices").join(medians, _MONTH)
 
-    # Only the median needs single lots. Pricing and ranking them by month takes one shuffle.
-    values = (
-        lots.withColumn("month_start", month_start)
-        .join(months.select(*month, "prices"), month)
-        .select(*month, (F.col("change_vol") * F.col("prices")[F.col("ann_date")]).alias("value"))
-    )
-    sizes = months.select(*month, F.col("dealings").alias("count"))
-    medians = (
-        with_ranks(values, month, {"rank": Ranking("value")}, sizes)
-        .groupBy(*month)
-        .agg(median("value", "rank").alias("median_value"))
-    )
-    return months.drop("prices").join(medians, month)
+
+def _median_values(lots: DataFrame, months: DataFrame) -> DataFrame:
+    """The median lot value of each security and month, the only figure that needs single lots.
+
+    Ordinary months are priced and ranked in one shuffle. The lots of a very busy month never meet:
+    its prices go to them, and they are ranked in slices.
+    """
+    value = (F.col("change_vol") * F.col("prices")[F.col("ann_date")]).alias("value")
+    by_value = {"rank": Ranking("value")}
+    busy = oversized(months, "dealings")
+    ordinary = lots if busy is None else lots.join(busy, _MONTH, "left_anti")
+    values = ordinary.join(months, _MONTH, "left").select(*_MONTH, value)
+    ranked = rank_whole_groups(values, _MONTH, by_value)
+    if busy is not None:
+        values = lots.join(busy, _MONTH).select(*_MONTH, value)
+        ranked = ranked.unionByName(rank_in_slices(values, _MONTH, by_value))
+    return ranked.groupBy(_MONTH).agg(median("value", "rank").alias("median_value"))
 
 
 def returns_after_dealings(
@@ -214,7 +227,7 @@ def approx_dealing_breadth(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("sector", "in_de", "month_start")
         .agg(
             F.sum("count").alias("dealings"),
-            F.hll_sketch_agg("ts_code", SKETCH_LOG_BUCKETS).alias("sketch"),
+            F.hll_sketch_agg(F.xxhash64("ts_code"), SKETCH_LOG_BUCKETS).alias("sketch"),
         )
     )
     in_time = Window.partitionBy("sector", "in_de").orderBy(month_number("month_start"))

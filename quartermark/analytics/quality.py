@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, to_day
+from quartermark.functions.dates import Day, day_literal, to_day
 from quartermark.operators.keyed import stack
 from quartermark.operators.lineage import checkpoint
 from quartermark.plans import updates
@@ -82,7 +82,7 @@ def report_input_staleness(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = open_market(spark, source)
     days = market.trading_days()
-    last = max(days, default=date.min)
+    first, last = min(days, default=date.max), max(days, default=date.min)
     arrivals = stack(
         market.through(last)
         .table(name)
@@ -97,14 +97,16 @@ def report_input_staleness(spark: SparkSession, source: Source) -> DataFrame:
     stretches = (
         in_universe(updated_on, market)
         .select("feed", "days", F.posexplode("days").alias("place", "updated"))
-        .withColumn("used_until", F.least(F.date_sub(replaced, 1), F.lit(last)))
+        .withColumn("used_until", F.least(F.date_sub(replaced, 1), day_literal(last)))
+        .where(F.col("used_until") >= day_literal(first))
         .groupBy("feed", "updated", "used_until")
         .count()
     )
 
+    in_use = F.sequence(F.greatest("updated", day_literal(first)), "used_until")
     age = F.datediff("report_date", "updated")
     ages = (
-        stretches.withColumn("report_date", F.explode(F.sequence("updated", "used_until")))
+        stretches.withColumn("report_date", F.explode(in_use))
         .groupBy("report_date", "feed")
         .agg(
             F.sum("count").alias("covered"),

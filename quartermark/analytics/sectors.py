@@ -36,7 +36,7 @@ def undervalued_screen(
     market = open_market(spark, source)
     valued = report.valuation_panel(market, [to_day(day)], horizons=[20], model=model)
     candidates = valued.where((F.col("sum_pre_quarter") > 0) & (F.col("pd") > 0))
-    labelled = with_sector(candidates.join(market.table("basic"), "ts_code"), market)
+    labelled = with_sector(candidates.join(market.table("basic"), "ts_code", "left"), market)
     return top_per_key(labelled, ["sector"], [F.desc("pd"), "ts_code"], places).select(
         "sector", "place", "ts_code", "name", "price", "val_m", "pd", "pd_l", "pd_20"
     )

@@ -26,6 +26,11 @@ def day_text(day: date) -> str:
     return day.isoformat().replace("-", "")
 
 
+def day_literal(day: date) -> Column:
+    """A day as a constant. Unlike ``lit``, it also takes the early years that typos produce."""
+    return F.expr(f"DATE '{day}'")
+
+
 def with_parsed_day(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Set ``name`` to the day in ``text``; null unless that is eight ASCII digits of a real day.
 

@@ -88,7 +88,7 @@ def update_period_income(
         logger.info("period_income is already past %s; leaving it as of %s", day, applied)
     else:
         changes = update.stage(min(day, applied + ONE_DAY), updates.ALL_STEPS, on_conflict)
-        update.table.merge(updates.final_rows(changes), applied_through=str(day))
+        update.publish(updates.final_rows(changes), applied_through=str(day))
     return update.table.read()
 
 
@@ -104,25 +104,27 @@ def catch_up_updates(
     source: Source,
     warehouse: Target = None,
     *,
-    after: Day = defaults.CATCH_UP_AFTER,
+    after: Day | None = None,
     through: Day | None = None,
     rules: EarningsRules = STANDARD,
 ) -> DataFrame:
     """Apply every announcement day missed since the last update, in order; return the table.
 
-    ``after`` stands in for the last applied day only if the warehouse records none. All days are
-    applied in one pass and published together with the last of them.
+    All days are applied in one pass and published together with the last of them. ``after``
+    stands in for the last applied day if the table records none or has yet to be built.
     """
-    after = to_day(after)
     market = open_market(spark, source).through(None if through is None else to_day(through))
     warehouse = open_warehouse(spark, warehouse)
     if not warehouse.table(PERIOD_INCOME).exists:
-        rebuild_period_income(spark, source, warehouse, through=after, rules=rules)
+        start = after or defaults.CATCH_UP_AFTER
+        rebuild_period_income(spark, source, warehouse, through=start, rules=rules)
 
     update = _Update(market, warehouse, rules)
-    changes = update.stage((update.applied_through or after) + ONE_DAY, updates.ALL_STEPS, "skip")
+    if not (applied := update.applied_through or after):
+        raise ValueError("period_income records no last applied day, so `after` must name it")
+    changes = update.stage(to_day(applied) + ONE_DAY, updates.ALL_STEPS, "skip")
     if last_day := changes.agg(F.max("ann_date")).first()[0]:
-        update.table.merge(updates.final_rows(changes), applied_through=str(last_day))
+        update.publish(updates.final_rows(changes), applied_through=str(last_day))
     return update.table.read()
 
 
@@ -170,9 +172,19 @@ def apply_statements(
 def stored_period_income(market: MarketData, warehouse: Warehouse) -> DataFrame:
     """The warehouse's earnings table, which is rebuilt first if there is none."""
     table = warehouse.table(PERIOD_INCOME)
+    if table.properties.get("mixed_units"):
+        logger.warning("%s holds undivided profits; rebuild it before valuing from it", table.path)
     return table.read() if table.exists else rebuild_period_income(market.spark, market, warehouse)
 
 
+def merge_earnings(
+    table: StoredTable, rows: DataFrame, rules: EarningsRules, **progress: str
+) -> None:
+    """Upsert the rows of an update, and mark the table if they bring undivided profits into it."""
+    units = {} if rules.per_share_income else {"mixed_units": True}
+    table.merge(rows, **units, **progress)
+
+
 def _apply_step(
     spark: SparkSession,
     source: Source,
@@ -187,7 +199,7 @@ def _apply_step(
     update = _Update(market, open_warehouse(spark, warehouse), rules)
     update.start_before(day)
     changes = update.stage(day, [step], on_conflict)
-    update.table.merge(updates.writes(changes))
+    update.publish(updates.writes(changes))
     return changes.select(*PERIOD_INCOME.columns, "action")
 
 
@@ -196,8 +208,8 @@ class _Update:
 
     def __init__(self, market: MarketData, warehouse: Warehouse, rules: EarningsRules):
         self.market, self.rules = market, rules
-        self.table: StoredTable = warehouse.table(PERIOD_INCOME)
-        self.journal: StoredTable = warehouse.table(PERIOD_INCOME_CHANGES)
+        self.table = warehouse.table(PERIOD_INCOME)
+        self.journal = warehouse.table(PERIOD_INCOME_CHANGES)
 
     @property
     def applied_through(self) -> date | None:
@@ -236,3 +248,7 @@ class _Update:
                 "Skipped %d forecasts for stored periods; see %s", conflicts, self.journal.path
             )
         return changes
+
+    def publish(self, rows: DataFrame, **progress: str) -> None:
+        """Upsert rows together with the progress that they stand for."""
+        merge_earnings(self.table, rows, self.rules, **progress)

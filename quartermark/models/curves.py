@@ -58,7 +58,7 @@ def neutralized_upside(
     """
     market = open_market(spark, source)
     valued = point_in_time.valuations(market, market.calendar.month_ends(), model)
-    labelled = with_sector(valued.join(market.table("basic"), "ts_code"), market)
+    labelled = with_sector(valued.join(market.table("basic"), "ts_code", "left"), market)
     members = labelled.where(F.col("pd").isNotNull()).select(
         F.col("trade_date").alias("rebalance_date"), "ts_code", "sector", "area", "pd"
     )

@@ -62,7 +62,7 @@ def latest_rows(histories: Sequence[History]) -> DataFrame:
     key, slots = histories[0].key, _slots(histories)
     packed = stack(map(_packed, histories, slots))
     latest = packed.groupBy(key).agg(*(F.max(slot).alias(slot) for slot in slots))
-    return latest.select(key, *(f"{slot}.*" for slot in slots))
+    return latest.selectExpr(key, *(f"{slot}.*" for slot in slots))
 
 
 def timeline(histories: Sequence[History]) -> DataFrame:
@@ -80,7 +80,7 @@ def timeline(histories: Sequence[History]) -> DataFrame:
         *(F.max(slot).over(so_far).alias(slot) for slot in slots),
     )
     day_ends = carried.where("valid_to IS NULL OR valid_to >= valid_from")
-    return day_ends.select(key, "valid_from", "valid_to", *(f"{slot}.*" for slot in slots))
+    return day_ends.selectExpr(key, "valid_from", "valid_to", *(f"{slot}.*" for slot in slots))
 
 
 def asof_join(
@@ -116,7 +116,7 @@ def _packed(history: History, slot: str) -> DataFrame:
     return history.rows.select(
         history.key,
         next_among(history.time, history.read_days).alias("valid_from"),
-        F.struct(history.time, *history.values).alias(slot),
+        F.expr(f"struct({', '.join([history.time, *history.values])}) AS {slot}"),
     )
 
 

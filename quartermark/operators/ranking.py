@@ -28,35 +28,48 @@ class Ranking:
     then_by: tuple[str, ...] = ()
 
 
-def with_ranks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    rankings: Mapping[str, Ranking],
-    sizes: DataFrame | None = None,
-) -> DataFrame:
+def with_ranks(rows: DataFrame, keys: Sequence[str], rankings: Mapping[str, Ranking]) -> DataFrame:
     """Add one struct column per ranking that places each row within its group of ``keys``.
 
     ``below`` counts the rows strictly before it and ``through`` adds its ties, itself included.
     ``sum_through`` sums the values of the latter rows, and ``size`` counts all ranked rows. Null
     values are not ranked and get a null struct.
-
-    A caller that already knows each group's ``count`` passes it as ``sizes`` to save a pass.
     """
-    if sizes is None:
-        rows = checkpoint(rows)
-        sizes = rows.groupBy(*keys).count()
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    oversized = sizes.where(F.col("count") > limit).select(F.struct(*keys).alias("_oversized"))
-    if oversized.isEmpty():
-        return _rank_whole_groups(rows, keys, rankings)
-
-    oversized = broadcast_if_small(oversized)
-    same_group = F.struct(*keys) == F.col("_oversized")
-    large = rows.join(oversized, same_group, "left_semi")
+    rows, group = checkpoint(rows), F.struct(*keys)
+    large = oversized(rows.groupBy(group.alias("_large")).count(), "count")
+    if large is None:
+        return rank_whole_groups(rows, keys, rankings)
+    is_large = group == F.col("_large")
+    in_small = rank_whole_groups(rows.join(large, is_large, "left_anti"), keys, rankings)
+    in_large = rank_in_slices(rows.join(large, is_large, "left_semi"), keys, rankings)
+    return in_small.unionByName(in_large)
+
+
+def oversized(groups: DataFrame, size: str) -> DataFrame | None:
+    """The groups whose ``size`` is too large for one task, ready to be joined; None if none is."""
+    limit = int(groups.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    large = groups.where(F.col(size) > limit)
+    return None if large.isEmpty() else broadcast_if_small(large)
+
+
+def rank_whole_groups(
+    rows: DataFrame, keys: Sequence[str], rankings: Mapping[str, Ranking]
+) -> DataFrame:
+    """``with_ranks`` for groups known to be small. All rankings share one shuffle."""
+    ranks = {}
     for name, ranking in rankings.items():
-        large = _rank_in_slices(large, keys, name, ranking)
-    small = rows.join(oversized, same_group, "left_anti")
-    return _rank_whole_groups(small, keys, rankings).unionByName(large)
+        rank = _window_rank([*keys, *ranking.within], ranking)
+        ranks[name] = F.when(F.col(ranking.value).isNotNull(), rank)
+    return rows.repartition(*keys).withColumns(ranks)
+
+
+def rank_in_slices(
+    rows: DataFrame, keys: Sequence[str], rankings: Mapping[str, Ranking]
+) -> DataFrame:
+    """``with_ranks`` for groups that may be of any size."""
+    for name, ranking in rankings.items():
+        rows = _with_sliced_rank(rows, keys, name, ranking)
+    return rows
 
 
 def median(value: str, rank: str) -> Column:
@@ -77,16 +90,6 @@ def average_rank(rank: str) -> Column:
     return (F.col(f"{rank}.below") + 1 + F.col(f"{rank}.through")) / 2
 
 
-def _rank_whole_groups(
-    rows: DataFrame, keys: Sequence[str], rankings: Mapping[str, Ranking]
-) -> DataFrame:
-    ranks = {}
-    for name, ranking in rankings.items():
-        rank = _window_rank([*keys, *ranking.within], ranking)
-        ranks[name] = F.when(F.col(ranking.value).isNotNull(), rank)
-    return rows.repartition(*keys).withColumns(ranks)
-
-
 def _window_rank(group: Sequence[str], ranking: Ranking) -> Column:
     ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_last(ranking.value), *ranking.then_by)
     with_ties = ordered.rangeBetween(*SO_FAR)
@@ -99,7 +102,9 @@ def _window_rank(group: Sequence[str], ranking: Ranking) -> Column:
     )
 
 
-def _rank_in_slices(rows: DataFrame, keys: Sequence[str], name: str, ranking: Ranking) -> DataFrame:
+def _with_sliced_rank(
+    rows: DataFrame, keys: Sequence[str], name: str, ranking: Ranking
+) -> DataFrame:
     is_ranked = F.col(ranking.value).isNotNull()
     # The input partition is the last range key, so even one much-repeated value is split.
     labelled = rows.withColumns(

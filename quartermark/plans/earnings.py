@@ -66,12 +66,12 @@ def build_period_income(market: MarketData, rules: EarningsRules = STANDARD) ->
         counted = with_spanning_shares(reported, market).where(
             F.col("status").isin("inside", "before_first")
         )
-    return counted.select(
+    return counted.selectExpr(
         "ts_code",
         "period",
-        F.try_divide("profit", "shares").alias("income"),
-        F.try_divide("profit_l", "shares").alias("income_l"),
-        F.try_divide("profit_u", "shares").alias("income_u"),
+        "try_divide(profit, shares) AS income",
+        "try_divide(profit_l, shares) AS income_l",
+        "try_divide(profit_u, shares) AS income_u",
     )
 
 
@@ -130,11 +130,11 @@ def with_spanning_shares(periods: DataFrame, market: MarketData) -> DataFrame:
     best = matched.groupBy(*periods.columns).agg(
         F.max(preference).alias("best"), F.sum("matches").alias("matches")
     )
-    return best.select(
+    return best.selectExpr(
         *periods.columns,
-        F.coalesce("best.status", F.lit("no_shares")).alias("status"),
-        F.coalesce("matches", F.lit(0)).alias("matches"),
-        (F.col("best.total_share") * FEED_UNIT).alias("shares"),
+        "coalesce(best.status, 'no_shares') AS status",
+        "coalesce(matches, 0) AS matches",
+        f"best.total_share * {FEED_UNIT} AS shares",
     )
 
 
@@ -184,21 +184,13 @@ def _share_intervals(market: MarketData) -> DataFrame:
         {"is_first": F.row_number().over(in_time) == 1, "last_day": F.max("valid_to").over(ever)}
     )
 
-    def interval(status, valid_from, valid_to, total_share=None, matches=0) -> Column:
-        return F.struct(
-            F.lit(status).alias("status"),
-            F.lit(valid_from).alias("valid_from"),
-            F.lit(valid_to).alias("valid_to"),
-            F.lit(total_share).alias("total_share"),
-            F.lit(matches).alias("matches"),
-        )
+    def interval(status: str, start: str, end: str, count: str = "NULL", matches: str = "0") -> str:
+        fields = f"{start} AS valid_from, {end} AS valid_to, {count} AS total_share"
+        return f"struct('{status}' AS status, {fields}, {matches} AS matches)"
 
-    start, last_day, count = F.col("valid_from"), F.col("last_day"), F.col("total_share")
-    span = interval("inside", start, F.col("valid_to"), count, F.col("values"))
-    around = [
-        interval("before_first", None, F.date_sub(start, 1), count),
-        interval("between", start, last_day),
-        interval("after_last", F.date_add(last_day, 1), None),
-    ]
-    intervals = F.when(F.col("is_first"), F.array(span, *around)).otherwise(F.array(span))
-    return spans.select("ts_code", F.inline(intervals))
+    span = interval("inside", "valid_from", "valid_to", "total_share", matches="values")
+    before = interval("before_first", "NULL", "valid_from - 1", "total_share")
+    between = interval("between", "valid_from", "last_day")
+    after = interval("after_last", "last_day + 1", "NULL")
+    intervals = f"IF(is_first, array({span}, {before}, {between}, {after}), array({span}))"
+    return spans.selectExpr("ts_code", f"inline({intervals})")

@@ -16,11 +16,11 @@ def prices(market: MarketData) -> History:
 
 def share_counts(market: MarketData) -> History:
     """``total_share`` and the tradable ``float_share``, in single shares."""
-    rows = market.table("dailybasic").select(
+    rows = market.table("dailybasic").selectExpr(
         "ts_code",
-        F.col("trade_date").alias("share_date"),
-        (F.col("total_share") * FEED_UNIT).alias("total_share"),
-        (F.col("float_share") * FEED_UNIT).alias("float_share"),
+        "trade_date AS share_date",
+        f"total_share * {FEED_UNIT} AS total_share",
+        f"float_share * {FEED_UNIT} AS float_share",
     )
     return History(rows, "share_date")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, to_day
+from quartermark.functions.dates import Day, day_literal, to_day
 from quartermark.functions.ratios import relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
 from quartermark.operators.asof import History, latest_rows, timeline
@@ -43,7 +43,8 @@ def build_report(
         *histories.ownership(known),
     ]
     valued = with_fair_values(panel(known, days, inputs, defaults.HORIZONS), model)
-    return REPORT_STAT.bind(valued.join(labelled_securities(market), "ts_code"))
+    # Every row has labels. A left join keeps Spark from broadcasting the panel on a low estimate.
+    return REPORT_STAT.bind(valued.join(labelled_securities(market), "ts_code", "left"))
 
 
 def valuation_panel(
@@ -72,8 +73,9 @@ def valuation_inputs(
 ) -> list[History]:
     """What a valuation needs besides the price, up to a day."""
     known = market.through(through)
+    ended = period_income.where(F.col("period") <= day_literal(through))
     return [
-        trailing_earnings(period_income.where(F.col("period") <= through), model.band_rank),
+        trailing_earnings(ended, model.band_rank),
         histories.share_counts(known),
         histories.margins(known),
     ]

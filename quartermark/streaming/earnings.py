@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermark.jobs.earnings import merge_earnings
 from quartermark.operators.lineage import broadcast_if_small, checkpoint
 from quartermark.plans import updates
 from quartermark.plans.earnings import STANDARD, EarningsRules
@@ -63,7 +64,7 @@ def apply_filings(
     log = market.spark.read.schema(counted.schema).parquet(log_path)
     history = updates.distinct_announcements(log.join(filers, "ts_code", "left_semi"))
     changes = updates.apply_in_order(updates.proposed_rows(history, rules), rules=rules)
-    table.merge(checkpoint(updates.final_rows(changes)))
+    merge_earnings(table, checkpoint(updates.final_rows(changes)), rules)
 
 
 def stream_guidance_breaches(

@@ -47,7 +47,7 @@ def test_an_update_can_be_repeated_and_an_old_day_changes_nothing(spark, hostile
     for day in ["20200828", "20200828", "20200331"]:
         table = earnings.update_period_income(spark, hostile, warehouse, day=day)
         assert_same_rows(table, expected)
-    assert warehouse.table(PERIOD_INCOME).properties == {"applied_through": "2020-08-28"}
+    assert warehouse.table(PERIOD_INCOME).properties["applied_through"] == "2020-08-28"
 
 
 def test_the_three_steps_one_by_one_equal_the_update(spark, hostile, warehouse):
@@ -85,7 +85,7 @@ def test_a_revised_forecast_is_refused_skipped_or_applied(spark, warehouse, capl
 
 def test_catching_up_in_stages_equals_catching_up_at_once(spark, hostile, warehouse):
     earnings.catch_up_updates(spark, hostile, warehouse, through="20200720")
-    assert warehouse.table(PERIOD_INCOME).properties == {"applied_through": "2020-07-20"}
+    assert warehouse.table(PERIOD_INCOME).properties["applied_through"] == "2020-07-20"
     earnings.update_period_income(spark, hostile, warehouse, day="20200828")
     table = earnings.catch_up_updates(spark, hostile, warehouse)
     assert_same_rows(table, defined_result(earnings.catch_up_updates, hostile))
@@ -103,6 +103,20 @@ def test_a_rebuild_ends_the_drift_of_the_updated_table(spark, hostile, warehouse
     assert reconcile_period_income(spark, hostile, warehouse).isEmpty()
 
 
+def test_catching_up_does_not_guess_the_last_applied_day(spark, empty, warehouse):
+    earnings.rebuild_period_income(spark, empty, warehouse)
+    with pytest.raises(ValueError, match="no last applied day"):
+        earnings.catch_up_updates(spark, empty, warehouse)
+
+
+def test_a_table_with_mixed_units_warns_its_readers_until_it_is_rebuilt(spark, warehouse, caplog):
+    market = market_of(spark)
+    for job in (earnings.update_period_income, earnings.rebuild_period_income):
+        job(spark, market, warehouse)
+        earnings.stored_period_income(market, warehouse)
+        assert caplog.text.count("holds undivided profits") == 1
+
+
 def test_a_report_replaces_its_own_date_and_no_other(spark, hostile, warehouse):
     day = date(2020, 8, 29)
     week = reports.backfill_reports(spark, hostile, warehouse, **WEEK)

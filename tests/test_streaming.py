@@ -1,5 +1,7 @@
 """Arrival order, batch boundaries, repeats and restarts do not change a stream's result."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -74,3 +76,28 @@ def test_a_late_dealing_rewrites_only_its_own_quarter(spark, warehouse, tmp_path
         (date(2020, 8, 24), 1, -2.0),
     ]
     assert warehouse.table(WEEKLY_DEALINGS).folders["2020-07-01"] == recent
+
+
+def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
+    lot = {"stk_holdertrade": [("A", "20200828", "IN", 5.0)]}
+    folder = write_feeds(tmp_path / "feeds", lot)
+    later = write_feeds(tmp_path / "later", lot) / "stk_holdertrade.parquet" / "0.parquet"
+
+    def wait_for(batch_id):
+        deadline = time.monotonic() + 120
+        while warehouse.table(WEEKLY_DEALINGS).properties.get("batch_id") != batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        intake = Intake(every="100 milliseconds")
+        running = pool.submit(stream_weekly_dealings, spark, folder, warehouse, intake=intake)
+        try:
+            wait_for(0)
+            later.rename(folder / "stk_holdertrade.parquet" / "1.parquet")
+            wait_for(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "dealings", "bought") == [(2, 10.0)]
