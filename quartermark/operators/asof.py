@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermark.functions.dates import next_among
+from quartermark.operators.intervals import value_changes
 from quartermark.operators.keyed import stack
 from quartermark.operators.windows import EVER, SO_FAR
 
@@ -25,14 +26,19 @@ _FEW_DAYS = 100
 class History:
     """Rows that take effect on the day in ``time`` and hold until the key's next row.
 
-    Of several rows on one day, the one with the greatest values in column order counts. A history
-    marked ``is_reduced`` has no such rows, which saves a shuffle.
+    Of several rows on one day, the one with the greatest values in column order counts.
+
+    Attributes:
+        is_reduced: No key has two rows on one day, which saves a shuffle.
+        is_steady: Most rows repeat the values of the day before. Such repeats are dropped early,
+            so a lookup gives the same values but may date them to an earlier row.
     """
 
     rows: DataFrame
     time: str
     key: str = "ts_code"
     is_reduced: bool = False
+    is_steady: bool = False
     read_days: tuple[date, ...] = ()
 
     @property
@@ -53,8 +59,12 @@ class History:
         return replace(self, read_days=tuple(days))
 
     def thinned_for(self, days: Sequence[date]) -> "History":
-        """Collapse rows as far as it pays, given that lookups fall only on these sorted days."""
-        return self.read_on(days if len(days) <= _FEW_DAYS else days[:1])
+        """Collapse rows as far as it pays, for lookups on these sorted days or after the last."""
+        if len(days) > _FEW_DAYS:
+            return self if self.is_steady else self.read_on(days[:1])
+        while len(days) > 1 and (days[-1] - days[-2]).days == 1:
+            days = days[:-1]
+        return self.read_on(days)
 
 
 def latest_rows(histories: Sequence[History]) -> DataFrame:
@@ -94,16 +104,12 @@ def asof_join(
     in_time = Window.partitionBy(history.key).orderBy("valid_from", F.col("_point").isNotNull())
     match = F.max("_row").over(in_time.rowsBetween(*SO_FAR))
     if or_earliest:
-        earliest = F.max_by("_row", F.struct(-F.unix_date(f"_row.{history.time}"), "_row"))
-        days = _packed(history, "_row").groupBy(history.key, "valid_from")
-        known = days.agg(F.max("_row").alias("_row"), earliest.alias("_earliest"))
-        fallback = F.first("_earliest", ignorenulls=True).over(in_time.rowsBetween(*EVER))
-        match = F.coalesce(match, fallback)
-    else:
-        known = _per_day(history, "_row")
+        # Thinning keeps only the latest rows, and would lose the earliest.
+        history = history.read_on([])
+        match = F.coalesce(match, F.min("_row").over(in_time.rowsBetween(*EVER)))
 
     asked = points.selectExpr(history.key, f"{time} AS valid_from", "struct(*) AS _point")
-    matched = stack([known, asked]).select("_point", match.alias("_match"))
+    matched = stack([_per_day(history, "_row"), asked]).select("_point", match.alias("_match"))
     return matched.where("_point IS NOT NULL").select("_point.*", "_match.*")
 
 
@@ -121,7 +127,10 @@ def _packed(history: History, slot: str) -> DataFrame:
 
 
 def _per_day(history: History, slot: str) -> DataFrame:
-    packed = _packed(history, slot)
+    """The packed rows, reduced to no more than one for each key and day of the history."""
     if history.is_reduced:
-        return packed
-    return packed.groupBy(history.key, "valid_from").agg(F.max(slot).alias(slot))
+        return _packed(history, slot)
+    if history.is_steady and not history.read_days:
+        changes = value_changes(history.rows, history.key, history.values, history.time)
+        return _packed(replace(history, rows=changes), slot)
+    return _packed(history, slot).groupBy(history.key, "valid_from").agg(F.max(slot).alias(slot))

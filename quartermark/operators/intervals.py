@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermark.operators.windows import EVER
+from quartermark.operators.windows import BEFORE, EVER
+
+# `value_changes` works on blocks of this many days, with one bit of an integer for each.
+_BLOCK_DAYS = 16
 
 
 def value_spans(rows: DataFrame, key: str, value: str, time: str) -> DataFrame:
@@ -48,6 +51,37 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str) -> DataFrame:
     )
 
 
+def value_changes(rows: DataFrame, key: str, values: Sequence[str], time: str) -> DataFrame:
+    """Keep each day's greatest row, and of those only the ones that change the key's values.
+
+    A hash aggregate notes as bits on which days of a block each set of values occurs, so only those
+    notes are shuffled. The number of possible bit patterns bounds a block's rows however busy the
+    key is. Blocks are independent, so each also keeps its first row.
+    """
+    offset = f"pmod(unix_date({time}), {_BLOCK_DAYS})"
+    notes = (
+        rows.groupBy(key, F.expr(f"{time} - {offset} AS block"), *values)
+        .agg(F.expr(f"bit_or(1 << {offset}) AS days"))
+        .groupBy(key, "block", "days")
+        .agg(F.max(F.struct(*values)).alias("row"))
+    )
+    greatest_first = Window.partitionBy(key, "block").orderBy(F.desc("row"))
+    contested = notes.withColumns(
+        {
+            "taken": F.bit_or("days").over(greatest_first.rowsBetween(*BEFORE)),
+            "seen": F.bit_or("days").over(greatest_first.rowsBetween(*EVER)),
+        }
+    )
+    # Adding the unseen days carries each bit forward to the next seen day, where it marks a repeat.
+    return (
+        contested.selectExpr("*", "days & ~coalesce(taken, 0) AS won")
+        .selectExpr("*", "won & ~((won << 1) + ~seen) AS starts")
+        .selectExpr("*", f"explode(sequence(0, {_BLOCK_DAYS - 1})) AS place")
+        .where("getbit(starts, place) = 1")
+        .selectExpr(key, f"block + place AS {time}", "row.*")
+    )
+
+
 def day_end_versions(rows: DataFrame, keys: Sequence[str], time: str, then_by: str) -> DataFrame:
     """Keep a key's last row of each day in ``then_by`` order, valid until its next such row."""
     following = F.lead(time).over(Window.partitionBy(*keys).orderBy(time, then_by))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quartermark.functions.fiscal import FEED_UNIT, INTERIM_QUARTERS, earlier_profit, fiscal_quarter
 from quartermark.operators.asof import History, asof_join
 from quartermark.operators.intervals import interval_join, value_spans
-from quartermark.operators.keyed import distinct_days, stack
+from quartermark.operators.keyed import stack
 from quartermark.operators.windows import EVER
 from quartermark.plans import histories
 from quartermark.sources.market import MarketData
@@ -139,10 +139,9 @@ def with_spanning_shares(periods: DataFrame, market: MarketData) -> DataFrame:
 
 
 def with_latest_shares(periods: DataFrame, market: MarketData) -> DataFrame:
-    """Add the latest ``shares`` at each reported ``period``, or the earliest if there are none."""
-    period_ends = distinct_days(market.statements(), "end_date")
-    counts = histories.total_shares(market).thinned_for(period_ends)
-    return asof_join(periods, counts, "period", or_earliest=True)
+    """Add the latest ``shares`` at each ``period``, or the earliest if there are none by then."""
+    counted = asof_join(periods, histories.total_shares(market), "period", or_earliest=True)
+    return counted.withColumnRenamed("total_share", "shares")
 
 
 def trailing_sum(band: str = "income", band_rank: int = 1) -> Column:

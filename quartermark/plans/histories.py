@@ -22,13 +22,12 @@ def share_counts(market: MarketData) -> History:
         f"total_share * {FEED_UNIT} AS total_share",
         f"float_share * {FEED_UNIT} AS float_share",
     )
-    return History(rows, "share_date")
+    return History(rows, "share_date", is_steady=True)
 
 
 def total_shares(market: MarketData) -> History:
-    """Only the total count, as ``shares``."""
-    rows = share_counts(market).rows.drop("float_share")
-    return History(rows.withColumnRenamed("total_share", "shares"), "share_date")
+    """Only ``total_share``."""
+    return History(share_counts(market).rows.drop("float_share"), "share_date", is_steady=True)
 
 
 def indicators(market: MarketData) -> History:

@@ -105,7 +105,7 @@ def panel(
         [
             History(listings, "listed", is_reduced=True),
             histories.prices(market).read_on([*lookbacks, first]),
-            *(history.read_on([first]) for history in inputs),
+            *(history.thinned_for(days) for history in inputs),
         ]
     )
 

@@ -8,7 +8,7 @@ a forecast writes the newest period, since any other write copies it unchanged.
 over a security's announcements give the outcome of every step at once.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Literal
 
@@ -53,7 +53,9 @@ def replay(
         applies &= F.col("ann_date") >= since
     # Statements that are not applied still supply the profits of earlier quarters.
     needed = announcements(market).where(applies | (F.col("step") == STATEMENT))
-    filings = with_shares_when_announced(distinct_announcements(needed), market, since)
+    filings = with_shares_when_announced(
+        distinct_announcements(needed), market, [since] if since else []
+    )
     return apply_in_order(proposed_rows(filings, rules).where(applies), stored, rules, on_conflict)
 
 
@@ -84,10 +86,13 @@ def distinct_announcements(filings: DataFrame) -> DataFrame:
 
 
 def with_shares_when_announced(
-    filings: DataFrame, market: MarketData, since: date | None = None
+    filings: DataFrame, market: MarketData, days: Sequence[date] = ()
 ) -> DataFrame:
-    """Add the latest ``shares`` on each filing's day; it is exact for filings from ``since`` on."""
-    counts = histories.total_shares(market).read_on([since] if since else [])
+    """Add the latest ``total_share`` on each filing's day.
+
+    Given ``days``, it is needed only for the filings on those days or after the last of them.
+    """
+    counts = histories.total_shares(market).thinned_for(days)
     return asof_join(filings, counts, "ann_date").drop("share_date")
 
 
@@ -112,11 +117,11 @@ def proposed_rows(filings: DataFrame, rules: EarningsRules = STANDARD) -> DataFr
     )
 
     def quarter_per_share(year_to_date: str) -> Column:
-        return F.try_divide(F.col(year_to_date) - F.col("earlier"), "shares")
+        return F.try_divide(F.col(year_to_date) - F.col("earlier"), "total_share")
 
     profit = F.when(F.col("step") == FORECAST, F.col("placeholder")).otherwise(F.col("profit"))
     if rules.per_share_income:
-        profit = F.try_divide(profit, "shares")
+        profit = F.try_divide(profit, "total_share")
     income = F.when(F.col("step") == FLASH, quarter_per_share("profit")).otherwise(profit)
     return known.select(
         *ANNOUNCEMENT_KEYS,

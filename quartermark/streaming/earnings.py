@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermark.jobs.earnings import merge_earnings
+from quartermark.operators.keyed import distinct_days
 from quartermark.operators.lineage import broadcast_if_small, checkpoint
 from quartermark.plans import updates
 from quartermark.plans.earnings import STANDARD, EarningsRules
@@ -20,6 +21,9 @@ from quartermark.sources.schemas import PERIOD_INCOME
 from quartermark.sources.warehouse import Target, Warehouse, open_warehouse
 from quartermark.streaming.intake import ALL_AVAILABLE, Intake
 
+# A period's forecasts are spread over this many join keys. Stored stream state depends on it.
+_SALTS = 8
+
 
 def stream_period_income(
     spark: SparkSession,
@@ -52,12 +56,12 @@ def apply_filings(
     it safe to deliver a batch twice.
     """
     arrived = checkpoint(updates.distinct_announcements(batch))
-    first_day, last_day = arrived.agg(F.min("ann_date"), F.max("ann_date")).first()
-    if first_day is None:
+    days = distinct_days(arrived, "ann_date")
+    if not days:
         return
     table = warehouse.table(PERIOD_INCOME)
     log_path = f"{table.path}/filings"
-    counted = updates.with_shares_when_announced(arrived, market.through(last_day), first_day)
+    counted = updates.with_shares_when_announced(arrived, market.through(days[-1]), days)
     counted.write.mode("append").parquet(log_path)
 
     filers = broadcast_if_small(arrived.select("ts_code").distinct())
@@ -90,9 +94,12 @@ def stream_guidance_breaches(
         .withColumnsRenamed({"end_date": "period", "ann_date": "flash_date"})
         .where(F.col("n_income").isNotNull())
     )
+    one_salt = F.pmod(F.hash(*guidance.columns), F.lit(_SALTS))
+    every_salt = F.explode(F.lit(list(range(_SALTS))))
     alerts = (
         guidance.dropDuplicates()
-        .join(flashes.dropDuplicates(), PERIOD_KEYS)
+        .withColumn("salt", one_salt)
+        .join(flashes.dropDuplicates().withColumn("salt", every_salt), [*PERIOD_KEYS, "salt"])
         .where(F.datediff("flash_date", "forecast_date").between(0, max_age_days))
         .select(
             *PERIOD_KEYS,

@@ -68,6 +68,20 @@ def test_asof_join(spark, events, thinned, or_earliest):
     assert rows_of(result) == [(code, on, *match(code, on)) for code, on in points]
 
 
+def test_a_steady_history_gives_the_same_values_from_far_fewer_rows(spark):
+    start = date(1969, 7, 1)
+    days = [start + timedelta(number) for number in range(640)]
+    counts = [("a", on, 1.0 if on < days[400] else 2.0, "x") for on in days if on.weekday() < 5]
+    counts += [("a", days[0], 1.0, "y"), ("a", days[70], 9.0, None), ("a", days[71], None, "z")]
+    counts += [("a", days[74], None, None), ("b", days[300], None, None)]
+    history = History(frame(spark, EVENTS, counts), "day", is_steady=True)
+    points = [(code, on) for code in "ab" for on in days]
+    result = asof_join(frame(spark, "ts_code string, asked date", points), history, "asked")
+    expected = [(*point, *latest(counts, *point)[1:]) for point in points]
+    assert rows_of(result.drop("day")) == expected
+    assert timeline([history]).count() < len(counts) / 5
+
+
 def test_timeline_holds_every_historys_latest_row_without_gaps(spark, events):
     left, right = events[:40], events[40:]
     other = frame(spark, "ts_code string, other_day date, third double, fourth string", right)
