@@ -1,15 +1,14 @@
 """Checks on the feeds and on the stored earnings."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, day_literal, to_day
+from quartermark.functions.dates import Day, day_literal
+from quartermark.jobs.earnings import catch_up_updates
 from quartermark.operators.keyed import stack
-from quartermark.operators.lineage import checkpoint
-from quartermark.plans import updates
 from quartermark.plans.earnings import STANDARD, EarningsRules, build_period_income
 from quartermark.plans.universe import in_universe
 from quartermark.sources.market import MarketData, Source, open_market
@@ -143,11 +142,7 @@ def reconcile_period_income(
     """
     market = open_market(spark, source)
     if warehouse is None:
-        after = to_day(after)
-        start = checkpoint(build_period_income(market.through(after), rules))
-        changes = updates.replay(market, start, since=after + timedelta(days=1), rules=rules)
-        seeded = start.withColumn("action", F.lit("inserted"))
-        updated = updates.final_rows(stack([changes, seeded]))
+        updated = catch_up_updates(spark, market, after=after, rules=rules)
     else:
         updated = open_warehouse(spark, warehouse).table(PERIOD_INCOME).read()
 

@@ -109,8 +109,10 @@ def asof_join(
         match = F.coalesce(match, F.min("_row").over(in_time.rowsBetween(*EVER)))
 
     asked = points.selectExpr(history.key, f"{time} AS valid_from", "struct(*) AS _point")
-    matched = stack([_per_day(history, "_row"), asked]).select("_point", match.alias("_match"))
-    return matched.where("_point IS NOT NULL").select("_point.*", "_match.*")
+    matched = stack([_per_day(history, "_row"), asked]).withColumn("_match", match)
+    # Keeping the window's own key column lets Spark reuse its partitioning for what follows.
+    kept = (name if name == history.key else f"_point.{name}" for name in points.columns)
+    return matched.where("_point IS NOT NULL").selectExpr(*kept, "_match.*")
 
 
 def _slots(histories: Sequence[History]) -> list[str]:

@@ -22,7 +22,8 @@ def statement_versions(market: MarketData) -> DataFrame:
 
 def reported_periods(market: MarketData) -> DataFrame:
     """One row per security and period, with its first and its latest reported profit."""
-    periods = statement_versions(market).groupBy(*PERIOD_KEYS)
+    # Partitioning by security alone also serves the windows over its periods that follow.
+    periods = statement_versions(market).repartition("ts_code").groupBy(*PERIOD_KEYS)
     return periods.agg(
         F.year("period").alias("fiscal_year"),
         fiscal_quarter("period").alias("fiscal_quarter"),
@@ -49,16 +50,12 @@ def year_to_date_actuals(market: MarketData, *, as_first_reported: bool = False)
     day = "first_ann_date" if as_first_reported else "ann_date"
     year = Window.partitionBy("ts_code", "fiscal_year").orderBy("period")
     so_far = year.rowsBetween(*SO_FAR)
-    totals = (
-        reported_quarters(market)
-        .repartition("ts_code")
-        .withColumns(
-            {
-                "actual": F.sum(profit).over(so_far),
-                "known_on": F.max(day).over(so_far),
-                "is_complete": F.count(profit).over(so_far) == F.col("fiscal_quarter"),
-            }
-        )
+    totals = reported_quarters(market).withColumns(
+        {
+            "actual": F.sum(profit).over(so_far),
+            "known_on": F.max(day).over(so_far),
+            "is_complete": F.count(profit).over(so_far) == F.col("fiscal_quarter"),
+        }
     )
     return totals.where("is_complete").select(*PERIOD_KEYS, "first_ann_date", "actual", "known_on")
 

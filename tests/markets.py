@@ -63,6 +63,46 @@ def weekday_calendar() -> list[tuple]:
     return [(day_text(day), int(day.weekday() < 5)) for day in days]
 
 
+# A market small enough to work out by hand. Security A has 100 million shares throughout.
+FEEDS_OF_A = {
+    "basic": [("A", "Alpha", "North"), ("Z", "No data", None)],
+    "trade_cal": weekday_calendar(),
+    "dailybasic": [("A", "20190102", 1e4, 1e4), ("A", "20200731", 1e4, 1e4)],
+    "income": [
+        ("A", "20190425", "20190331", 2, 1e7),
+        ("A", "20190725", "20190630", 2, 2e7),
+        ("A", "20190725", "20190630", 1, 3e7),
+        ("A", "20191025", "20190930", 2, 3e7),
+        ("A", "20200125", "20191231", 2, 4e7),
+        ("A", "20200425", "20200331", 2, 1e7),
+        ("A", "20200725", "20200630", 2, 2e7),
+        ("A", "20200725", "20200630", 2, 2e7),
+    ],
+    "forecast": [
+        ("A", "20190404", "20190331", 5000.0, 6000.0),
+        ("A", "20190405", "20190331", 900.0, 1100.0),
+        ("A", "20190705", "20190630", 2800.0, 3200.0),
+        ("A", "20191005", "20190930", 5500.0, 6500.0),
+        ("A", "20200105", "20191231", 9500.0, 10500.0),
+        ("A", "20200405", "20200331", 500.0, 1500.0),
+    ],
+    "daily": [
+        ("A", "20200410", 15.0),
+        ("A", "20200702", 12.0),
+        ("A", "20200717", 10.0),
+        ("A", "20200720", 9.0),
+        ("A", "20200731", 13.5),
+        ("A", "20200803", 99.0),
+        ("unlisted", "20200731", 1.0),
+    ],
+    "finaindicator": [
+        ("A", "20200425", 10.0, 1.0, 3.0, 1.0, 1.0, 7.0),
+        ("A", "20200725", 50.0, 1.0, 4.0, 1.0, 1.0, None),
+    ],
+    "stk_holdertrade": [("A", "20200701", "IN", 100.0), ("A", "20200720", "DE", 300.0)],
+}
+
+
 def hostile_feeds(seed: int) -> dict[str, list[tuple]]:
     """A market full of ties, nulls, zeros, bad dates, gaps and filings out of order.
 

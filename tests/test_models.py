@@ -22,8 +22,7 @@ from quartermark.operators.regression import huber_lines, with_additive_fit
 from quartermark.sources.market import feed_path
 from quartermark.sources.schemas import FEEDS
 from tests.compare import assert_same_rows, run_sql
-from tests.markets import frame, market_of
-from tests.test_worked_examples import FEEDS_OF_A
+from tests.markets import FEEDS_OF_A, frame, market_of
 
 LABELLED_VALUATIONS = f"""(
     SELECT v.*, market_segments_wind AS sector, area

@@ -85,6 +85,11 @@ def test_raw_rows_are_combined_before_their_first_shuffle(spark, sample, plan, q
         assert "partial_" in operators.rsplit("Exchange hashpartitioning", 1)[1]
 
 
+@pytest.mark.parametrize("query", [earnings.point_in_time_eps, earnings.period_income_versions])
+def test_windows_after_an_asof_join_reuse_its_shuffle(spark, sample, plan, query):
+    assert len(re.findall(r"hashpartitioning\(ts_code#\d+, \d+\)", plan(query(spark, sample)))) == 1
+
+
 def test_the_cutoff_day_reaches_the_scans_of_text_dates(spark, sample, plan):
     text = plan(snapshots.market_snapshot(spark, sample))
     assert text.count("LessThanOrEqual(trade_date,20200828)") == 2
