@@ -5,8 +5,10 @@ compared AS (
            (q.profit - y.profit) / nullif(abs(y.profit), 0) AS yoy_growth,
            4 * q.fiscal_year + q.fiscal_quarter AS number
     FROM quarters q
-    LEFT JOIN quarters p ON p.ts_code = q.ts_code AND p.period = last_day(q.period - INTERVAL 3 MONTH)
-    LEFT JOIN quarters y ON y.ts_code = q.ts_code AND y.period = last_day(q.period - INTERVAL 1 YEAR)
+    LEFT JOIN quarters p
+        ON p.ts_code = q.ts_code AND p.period = last_day(q.period - INTERVAL 3 MONTH)
+    LEFT JOIN quarters y
+        ON y.ts_code = q.ts_code AND y.period = last_day(q.period - INTERVAL 1 YEAR)
 ),
 runs AS (
     SELECT *, yoy_growth > 0 AS grew,

@@ -1,5 +1,6 @@
 WITH errors AS (
-    SELECT period, (n_income - actual) / abs(actual) AS miss, first_ann_date - e.ann_date AS lead_days
+    SELECT period, (n_income - actual) / abs(actual) AS miss,
+           first_ann_date - e.ann_date AS lead_days
     FROM {{ year_to_date_actuals }} a
     JOIN valid_express e
         ON e.ts_code = a.ts_code AND e.end_date = period AND e.ann_date <= first_ann_date

@@ -3,7 +3,8 @@ WITH versions AS (
     FROM valid_forecast
     WHERE middle IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY ts_code, end_date, ann_date ORDER BY net_profit_min DESC, net_profit_max DESC) = 1
+        PARTITION BY ts_code, end_date, ann_date
+        ORDER BY net_profit_min DESC, net_profit_max DESC) = 1
 )
 SELECT v.ts_code, v.period, v.ann_date, p.ann_date AS previous_date,
        row_number() OVER (PARTITION BY v.ts_code, v.period ORDER BY v.ann_date)::INT AS revision,

@@ -8,7 +8,8 @@ WITH compared AS (
 judged AS (
     SELECT *,
            [coalesce(
-                abs(updated[i] - rebuilt[i]) <= 1e-9 * greatest(1, abs(updated[i]), abs(rebuilt[i])),
+                abs(updated[i] - rebuilt[i])
+                    <= 1e-9 * greatest(1, abs(updated[i]), abs(rebuilt[i])),
                 updated[i] IS NULL AND rebuilt[i] IS NULL)
             FOR i IN [1, 2, 3]] AS agrees
     FROM compared

@@ -6,7 +6,8 @@ WITH members AS (
 )
 SELECT market_segments_wind AS sector, trade_date, count(*) AS members,
        sum(gain * weight) / sum(weight) AS index_return,
-       1000 * product(1 + index_return) OVER (PARTITION BY sector ORDER BY trade_date) AS index_level
+       1000 * product(1 + index_return)
+           OVER (PARTITION BY sector ORDER BY trade_date) AS index_level
 FROM members
 LEFT JOIN market_segment USING (ts_code)
 GROUP BY sector, trade_date

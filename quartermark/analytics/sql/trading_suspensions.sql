@@ -9,7 +9,8 @@ missed AS (
 ),
 runs AS (
     SELECT ts_code, min(cal_date) AS start_date, max(cal_date) AS end_date,
-           count(*) AS sessions_missed, min(number) - 1 AS last_before, max(number) + 1 AS first_after
+           count(*) AS sessions_missed, min(number) - 1 AS last_before,
+           max(number) + 1 AS first_after
     FROM missed
     GROUP BY ts_code, run
 )

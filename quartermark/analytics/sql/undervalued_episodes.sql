@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *, lead(trade_date) OVER w AS next_date, lead(price) OVER w AS next_price,
-           row_number() OVER w - row_number() OVER (PARTITION BY ts_code, pd > 0 ORDER BY trade_date)
+           row_number() OVER w - row_number()
+               OVER (PARTITION BY ts_code, pd > 0 ORDER BY trade_date)
                AS run
     FROM {{ point_in_time_valuations }}
     WHERE pd IS NOT NULL

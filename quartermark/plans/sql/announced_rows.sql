@@ -40,7 +40,8 @@ figures AS (
                WHEN '1231' THEN q1 + q2 + q3
            END AS earlier
     FROM known k
-    ASOF LEFT JOIN {{ daily_share_counts }} c ON c.ts_code = k.ts_code AND c.trade_date <= k.ann_date
+    ASOF LEFT JOIN {{ daily_share_counts }} c
+        ON c.ts_code = k.ts_code AND c.trade_date <= k.ann_date
 )
 SELECT ts_code, period, ann_date, step,
        CASE step

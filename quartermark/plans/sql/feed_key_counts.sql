@@ -1,5 +1,6 @@
 -- The repeats, conflicts and unknown securities of one feed.
-WITH variants AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM valid_$feed) GROUP BY ts_code, $key),
+WITH variants AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM valid_$feed)
+    GROUP BY ts_code, $key),
 orphans AS (SELECT ts_code FROM valid_$feed ANTI JOIN basic USING (ts_code))
 SELECT '$feed' AS table_name,
        count(*) AS row_count,

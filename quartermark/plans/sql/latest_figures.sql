@@ -12,10 +12,12 @@ holders AS (
 lots AS (
     SELECT *
     FROM valid_stk_holdertrade
-    QUALIFY row_number() OVER (PARTITION BY ts_code, ann_date ORDER BY in_de DESC, change_vol DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY ts_code, ann_date ORDER BY in_de DESC, change_vol DESC) = 1
 )
 SELECT g.*, p.trade_date AS price_date, p.price, c.total_share, c.float_share,
-       i.ann_date, i.grossprofit_margin / 100 AS grossprofit_margin, i.capital_rese_ps, i.bps AS dps,
+       i.ann_date, i.grossprofit_margin / 100 AS grossprofit_margin, i.capital_rese_ps,
+       i.bps AS dps,
        i.undist_profit_ps, i.ocfps, i.goodwill, e.pledge_ratio, h.holder_number,
        l.ann_date AS trade_ann_date,
        CASE WHEN l.in_de = 'IN' THEN l.change_vol

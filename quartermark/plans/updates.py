@@ -52,10 +52,14 @@ def replay(
     if since:
         applies &= F.col("ann_date") >= since
     # Statements that are not applied still supply the profits of earlier quarters.
-    needed = announcements(market).where(applies | (F.col("step") == STATEMENT))
-    filings = with_shares_when_announced(
-        distinct_announcements(needed), market, [since] if since else []
+    filings = distinct_announcements(
+        announcements(market).where(applies | (F.col("step") == STATEMENT))
     )
+    if set(steps) == {STATEMENT} and not rules.per_share_income:
+        # Nothing is divided by shares, so their feed, by far the largest here, stays unread.
+        filings = filings.withColumn("total_share", F.lit(None).cast("double"))
+    else:
+        filings = with_shares_when_announced(filings, market, [since] if since else [])
     return apply_in_order(proposed_rows(filings, rules).where(applies), stored, rules, on_conflict)
 
 
