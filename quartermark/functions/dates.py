@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,18 @@ def with_valid_dates(rows: DataFrame, date_columns: Sequence[str]) -> DataFrame:
 
 
 def next_among(time: str, days: Sequence[date]) -> Column:
-    """The first of ``days`` on or after the SQL expression ``time``, else that day itself."""
-    steps = " ".join(f"WHEN {time} <= DATE '{day}' THEN DATE '{day}'" for day in sorted(days))
-    return F.expr(f"CASE {steps} ELSE {time} END" if days else time)
+    """The first of the sorted ``days`` on or after the column ``time``, else that day itself.
+
+    It looks up how long each day has to wait, so a row costs the same however many days there are.
+    """
+    if len(days) < 2:
+        return F.expr(f"greatest({time}, DATE '{days[0]}')" if days else time)
+    waits = [0]
+    for earlier, later in pairwise(days):
+        waits += reversed(range((later - earlier).days))
+    table = f"CAST(split('{' '.join(map(str, waits))}', ' ') AS ARRAY<INT>)"
+    day = f"greatest({time}, DATE '{days[0]}')"
+    return F.expr(f"{day} + {table}[least(datediff({day}, DATE '{days[0]}'), {len(waits) - 1})]")
 
 
 def is_among(time: str, days: Sequence[date]) -> Column:

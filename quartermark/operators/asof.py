@@ -8,7 +8,7 @@ stays null instead of reviving an older value.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +18,12 @@ from quartermark.operators.intervals import value_changes
 from quartermark.operators.keyed import stack
 from quartermark.operators.windows import EVER, SO_FAR
 
-# Up to this many days, telling them apart row by row costs less than the smaller shuffle saves.
+# For lookups on more days than this, dropping a steady history's repeats leaves the fewest rows.
 _FEW_DAYS = 100
 
+# Thinning needs a table entry for every day in its range, so it is not used across centuries.
+_LONGEST_RANGE = timedelta(days=20_000)
+
 
 @dataclass(frozen=True)
 class History:
@@ -51,7 +54,7 @@ class History:
         return replace(self, rows=self.rows.where(condition))
 
     def read_on(self, days: Sequence[date]) -> "History":
-        """Let each row take effect only on the next of these days, if there is one.
+        """Let each row take effect only on the next of these sorted days, if there is one.
 
         Lookups on these days or after the last are unaffected, and all rows between two of the
         days collapse into one before they are shuffled.
@@ -60,11 +63,9 @@ class History:
 
     def thinned_for(self, days: Sequence[date]) -> "History":
         """Collapse rows as far as it pays, for lookups on these sorted days or after the last."""
-        if len(days) > _FEW_DAYS:
-            return self if self.is_steady else self.read_on(days[:1])
-        while len(days) > 1 and (days[-1] - days[-2]).days == 1:
-            days = days[:-1]
-        return self.read_on(days)
+        if not days or (self.is_steady and len(days) > _FEW_DAYS):
+            return self
+        return self.read_on(days if days[-1] - days[0] <= _LONGEST_RANGE else days[:1])
 
 
 def latest_rows(histories: Sequence[History]) -> DataFrame:

@@ -38,7 +38,7 @@ def build_report(
     known = market.through(max(days, default=None))
     inputs = [
         trailing_earnings(period_income, model.band_rank),
-        histories.share_counts(known),
+        histories.share_counts(known).read_on(days[:1]),
         histories.indicators(known),
         *histories.ownership(known),
     ]

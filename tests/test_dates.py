@@ -2,10 +2,10 @@ from datetime import date, datetime
 
 import pytest
 
-from quartermark.functions.dates import to_day, with_parsed_day
+from quartermark.functions.dates import next_among, to_day, with_parsed_day
 from quartermark.functions.fiscal import fiscal_quarter
 from tests.compare import rows_of
-from tests.markets import BAD_DATES, frame, market_of, weekday_calendar
+from tests.markets import BAD_DATES, days_between, frame, market_of, weekday_calendar
 
 # Deliberately corrupted dates, which a lenient number or date parser would accept.
 NEAR_DATES = ["２０２００８２８", " 2020828", "2020828\n", "20200828\n", "2020.828", "-2020828", "00000101"]
@@ -45,6 +45,15 @@ def test_invalid_day_arguments_are_rejected(value):
         to_day(value)
 
 
+@pytest.mark.parametrize("numbers", [[], [5], [3, 4, 9, 20]])
+def test_a_day_moves_to_the_next_of_some_days(spark, numbers):
+    stops = [date(2020, 1, number) for number in numbers]
+    days = days_between(date(2020, 1, 1), date(2020, 1, 25))
+    rows = frame(spark, "day date", [(day,) for day in days])
+    expected = [(day, min((stop for stop in stops if stop >= day), default=day)) for day in days]
+    assert rows_of(rows.withColumn("next", next_among("day", stops))) == expected
+
+
 def test_only_exact_quarter_ends_have_a_quarter(spark):
     days = [date(2020, 3, 30), date(2020, 3, 31), date(2020, 5, 31), date(2020, 12, 31)]
     rows = frame(spark, "day date", [(day,) for day in days])
