@@ -61,6 +61,13 @@ class StoredTable:
         """Replace all rows and all properties."""
         self._publish(self._write(rows), properties)
 
+    def append(self, rows: DataFrame, **properties: Any) -> None:
+        """Add rows to a table without partitions, rewriting none, and update the properties."""
+        if self.layout.partition:
+            raise ValueError(f"{self.layout.name} is partitioned; merge the rows instead")
+        (folder,) = self._write(rows).values()
+        self._publish({**self.folders, folder: folder}, {**self.properties, **properties})
+
     def replace_partitions(
         self, partitions: Iterable[date], rows: DataFrame, **properties: Any
     ) -> None:
