@@ -40,3 +40,11 @@ def release(rows: DataFrame, **results: Column) -> DataFrame:
     names = rows.schema["row"].dataType.names
     own = {name.lower() if name.lower() in results else name: F.col("row")[name] for name in names}
     return rows.select(*(value.alias(name) for name, value in (own | results).items()))
+
+
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, those whose keys hash lowest, whatever the partitioning."""
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 1) / 2.0**63
+    # Thinning first keeps every partition from sending its own `size` best rows.
+    thinned = rows.where(draw <= (2 * size + 64) / max(rows.count(), 1))
+    return thinned.orderBy(draw, *keys).limit(size)
