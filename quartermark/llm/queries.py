@@ -4,13 +4,19 @@ These give digests and counts that are cheap to store and to compare between run
 themselves return the texts, spans, token ids and files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermark.llm.near_duplicates import near_duplicate_groups
+from quartermark.llm.neighbours import nearest_neighbours
+from quartermark.llm.packing import pack_documents
+from quartermark.llm.pieces import decode_pieces, encode_pieces
 from quartermark.llm.quality_rules import COUNTS, judge_documents
+from quartermark.llm.ranker import document_features, fit_on_labels, rank_documents
 from quartermark.llm.repeats import kept_bytes, mark_repeats
 from quartermark.llm.rows import read_table, text_of
+from quartermark.llm.secret_scan import BASE_RULES, find_secrets
+from quartermark.llm.sharding import DIMENSIONS, assign_shards
 from quartermark.llm.shingles import Similarity
 
 
@@ -39,3 +45,83 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "outliers").withColumn(
         "outliers", F.array_join("outliers", ",")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being labelled good, learned without a held-out fifth of the ids.
+
+    ``predicted`` is 1 from a chance of 0.3 on. ``selected`` marks all but the weakest tenth.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    features = document_features(read_table(spark, folder, "documents"))
+    ranker = fit_on_labels(features, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return rank_documents(features, ranker).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "strength", "selected"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all other embeddings, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    return piece_checksums(pack_documents(read_table(spark, folder, "documents"))).drop("ids")
+
+
+def piece_checksums(pieces: DataFrame) -> DataFrame:
+    """The places and ids of packed pieces, with the CRC-32 of those ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in eight shards along a curve through language, source and length.
+
+    The ``law`` of these shards is equal row counts. They are cut anew when their number changes, so
+    there is no ``grown_shard``.
+    """
+    described = read_table(spark, folder, "documents").select(
+        "doc_id",
+        *DIMENSIONS,
+        (F.octet_length(text_of()).cast("long") + 1).alias("size"),
+        F.crc32(text_of()).alias("text_crc32"),
+    )
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(described, shards=8).select(
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index"
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's count and digest of the base rules' findings, and the spans of all rules."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda one: one.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        named = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(named, ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, their digest and that of their decoding."""
+    return decode_pieces(encode_pieces(read_table(spark, folder, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
