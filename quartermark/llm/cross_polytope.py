@@ -4,9 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Three rounds of random signs and a Hadamard transform behave like a random rotation.
+# Random signs and a Hadamard transform, three times over, behave like a random rotation.
 _SIGN_FLIPS = 3
 
+# In fewer dimensions than this, those transforms are so few that their axes coincide.
+_LEAST_DIMENSION = 32
+
 # The most sums of axis scores held at once while probes are chosen.
 _SLAB_SUMS = 1 << 20
 
@@ -27,7 +30,7 @@ class CrossPolytope:
     @property
     def axes(self) -> int:
         """The number of signed axes, after padding the dimension to a power of two."""
-        return 2 << (self.dimension - 1).bit_length()
+        return 2 << (max(self.dimension, _LEAST_DIMENSION) - 1).bit_length()
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table. No two tables share a bucket number."""
