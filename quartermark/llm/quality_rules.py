@@ -138,8 +138,8 @@ def judge_documents(
 ) -> DataFrame:
     """Judge each row of ``documents`` (``doc_id``, ``text``, ``lang``, ``source``).
 
-    Returns ``key``, ``doc_id``, the ``COUNTS``, ``base_failed``, ``outliers`` (the measures beyond
-    their thresholds) and ``kept``. ``earlier`` holds sketches of past deliveries to merge in.
+    Returns ``key``, ``doc_id``, the ``COUNTS``, ``base_failed``, ``outliers`` (the measures by
+    which any other text fails) and ``kept``. ``earlier`` holds past deliveries' sketches to merge in.
 
     Whole texts are measured; a null text is empty and fails the base rules. A null language or
     source is a group like any other. A value on a threshold passes. Ids may be null or shared, each
@@ -149,12 +149,13 @@ def judge_documents(
     sketches = sketch_measures(measured, rules)
     sketches = store(sketches if earlier is None else merge_sketches(sketches, earlier), "sketches")
     judged = measured.join(broadcast_if_small(group_quartiles(sketches, rules)), "group", "left")
-    beyond = (F.when(_is_outlier(name, rules), F.lit(name)) for name in rules.measures)
+    failed = _base_failed(F.col("counts"))
+    beyond = (F.when(~failed & _is_outlier(name, rules), F.lit(name)) for name in rules.measures)
     return judged.select(
         "key",
         "doc_id",
         *(f"counts.{name}" for name in COUNTS),
-        _base_failed(F.col("counts")).alias("base_failed"),
+        failed.alias("base_failed"),
         F.array_compact(F.array(*beyond)).alias("outliers"),
     ).withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
