@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from quartermark.sources.market import MarketData, feed_path
 from quartermark.sources.schemas import Feed
 
+# Spark skips a file that is this much older than the newest it has seen; by default a week.
+_NO_AGE_LIMIT = "3650000d"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -30,7 +33,7 @@ class Intake:
         """The feeds of a delivery folder as streams."""
 
         def read(feed: Feed) -> DataFrame:
-            reader = spark.readStream.schema(feed.ddl)
+            reader = spark.readStream.schema(feed.ddl).option("maxFileAge", _NO_AGE_LIMIT)
             if self.max_files:
                 reader = reader.option("maxFilesPerTrigger", self.max_files)
             # As a glob, the path may name a single file as well as a folder.
