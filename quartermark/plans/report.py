@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, day_literal, to_day
+from quartermark.functions.dates import Day, day_literal, is_among, to_day
 from quartermark.functions.ratios import relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
 from quartermark.operators.asof import History, latest_rows, timeline
@@ -99,7 +99,8 @@ def panel(
     from the last change, so the grid of securities and days never crosses the network.
     """
     first, last = (days[0], days[-1]) if days else (date.max, date.max)
-    lookbacks = [day for day in market.calendar.lookback_days(days, horizons) if day < first]
+    needed = sorted({*days, *market.calendar.lookback_days(days, horizons)})
+    lookbacks = [day for day in needed if day < first]
     listings = market.securities().withColumn("listed", F.lit(first))
     states = timeline(
         [
@@ -116,12 +117,10 @@ def panel(
     rows = states.where(is_lookback | in_range).withColumn(
         "report_date", F.explode(F.sequence(valid_from, until))
     )
-    rows = rows.join(
-        F.broadcast(market.calendar.table([*lookbacks, *days], "report_date")), "report_date"
-    )
+    rows = rows.join(F.broadcast(market.calendar.table(needed, "report_date")), "report_date")
     closed_that_day = F.col("is_open") & (F.col("price_date") == report_date)
     returns = past_returns(F.when(closed_that_day, F.col("price")), horizons)
-    return rows.withColumns(returns).where(report_date >= first)
+    return rows.withColumns(returns).where(is_among("report_date", days))
 
 
 def with_size_multiple(rows: DataFrame, model: ValuationModel = DEFAULT_MODEL) -> DataFrame:
