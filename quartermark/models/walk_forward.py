@@ -29,17 +29,18 @@ _LARGEST_RETURN = 0.4
 
 
 def walk_forward_return_model(
-    spark: SparkSession, source: Source, *, min_training_months: int = 3, ridge: float = 0.1
+    spark: SparkSession, source: Source, *, ridge: float = 0.1
 ) -> DataFrame:
     """Rank the securities quoted at each month end by their predicted return until the next.
 
     Each month has its own ridge regression on valuation, momentum and ownership signals, trained
     on all earlier month ends. ``place`` 1 has the highest prediction. ``forward_return`` is what
-    then happened, and is null for the month still running.
+    then happened, and is null for the month still running. Until there are ``training_rows``, every
+    prediction is 0.
     """
     examples = signal_table(open_market(spark, source))
     signals = examples.drop(*_LABELS).columns
-    models = _monthly_models(examples, signals, min_training_months, ridge)
+    models = _monthly_models(examples, signals, ridge)
 
     weights = F.col("weights")
     terms = (weights[index] * F.col(name) for index, name in enumerate(signals, start=1))
@@ -114,9 +115,7 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _monthly_models(
-    examples: DataFrame, signals: Sequence[str], min_months: int, ridge: float
-) -> DataFrame:
+def _monthly_models(examples: DataFrame, signals: Sequence[str], ridge: float) -> DataFrame:
     """One row per month with the intercept and ``weights`` fitted to all months before it.
 
     A single pass sums each month's cross products. Running totals of those few numbers are the
@@ -133,9 +132,9 @@ def _monthly_models(
 
     totals = np.zeros((len(variables), len(variables)))
     models: list[tuple[date, int, list[float]]] = []
-    for seen, (month, sums) in enumerate(sorted(months)):
-        if seen >= min_months and totals[0, 0]:
-            models.append((month, int(totals[0, 0]), _solve_ridge(totals, ridge)))
+    for month, sums in sorted(months):
+        weights = _solve_ridge(totals, ridge) if totals[0, 0] else [0.0] * (1 + len(signals))
+        models.append((month, int(totals[0, 0]), weights))
         totals[np.triu_indices(len(variables))] += sums
 
     schema = pa.schema(

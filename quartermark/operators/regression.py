@@ -1,6 +1,5 @@
 """Regressions for many groups at once. Spark sums up the points, and only the sums are solved."""
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,8 +14,6 @@ from quartermark.operators.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-logger = logging.getLogger(__name__)
-
 # How much curvature each trial step credits to outliers. 1 is a reweighted least-squares step,
 # which always lowers the loss. Next to 0 it is Newton's, which is exact once outliers are known.
 _DAMPINGS = (1.0, 1e-1, 1e-2, 1e-9)
@@ -25,6 +22,10 @@ _DAMPINGS = (1.0, 1e-1, 1e-2, 1e-9)
 _GRADIENT_TOLERANCE = 1e-10
 
 
+class UnsettledFitError(RuntimeError):
+    """A fit did not reach its minimum in the passes that it was allowed."""
+
+
 def least_squares_slope(x: str, y: str) -> Column:
     """Aggregate: the slope of the least-squares line, null unless ``x`` takes two values."""
     return F.when(F.min(x) < F.max(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
@@ -37,6 +38,7 @@ def huber_lines(
 
     Returns the keys, ``points``, ``intercept``, ``slope`` and the summed ``loss``. Each pass over
     the points scores a few trial steps for every group that has not settled, and keeps the best.
+    If a line has not settled after ``max_passes``, UnsettledFitError is raised.
     """
     points = checkpoint(points.select(F.struct(*keys).alias("group"), "x", "y"))
     start = F.struct(F.avg("y").alias("level"), least_squares_slope("x", "y").alias("slope"))
@@ -69,8 +71,7 @@ def huber_lines(
         if not (groups := unsettled.count()):
             break
     else:
-        logger.warning("%d lines had not settled after %d passes", groups, max_passes)
-        settled.append(unsettled)
+        raise UnsettledFitError(f"{groups} lines had not settled after {max_passes} passes")
 
     intercept = F.col("level") - F.col("slope") * F.col("centre")
     return stack(settled).select("group.*", "points", intercept.alias("intercept"), "slope", "loss")
