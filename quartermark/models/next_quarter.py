@@ -11,8 +11,9 @@ from quartermark.functions.fiscal import INTERIM_QUARTERS, fiscal_quarter
 from quartermark.functions.ratios import clamp
 from quartermark.operators.lineage import checkpoint
 from quartermark.operators.windows import value_at_offset
-from quartermark.plans.earnings import CORRECTED, build_period_income
-from quartermark.sources.market import Source, open_market
+from quartermark.plans.earnings import with_latest_shares
+from quartermark.plans.filings import reported_periods
+from quartermark.sources.market import MarketData, Source, open_market
 
 # Least-squares fits, each weighted by the last one's errors, approach the least absolute error.
 _REWEIGHTINGS = 2
@@ -26,7 +27,7 @@ def next_quarter_eps_model(
     ``previous_eps`` is the guess to beat: the daily update's placeholder repeats the last quarter.
     """
     score_from = to_day(score_from)
-    examples = checkpoint(_examples(build_period_income(open_market(spark, source), CORRECTED)))
+    examples = checkpoint(_examples(_reported_eps(open_market(spark, source))))
     training = examples.where(F.col("period") < score_from)
     scored = examples.where(F.col("period") >= score_from)
     if training.where("actual_eps != previous_eps AND scale > 0").isEmpty():
@@ -39,6 +40,13 @@ def next_quarter_eps_model(
     )
 
 
+def _reported_eps(market: MarketData) -> DataFrame:
+    """Each period's latest profit per share at its end, as ``income``."""
+    profits = reported_periods(market).select("ts_code", "period", "profit")
+    income = F.try_divide("profit", "shares").alias("income")
+    return with_latest_shares(profits, market).select("ts_code", "period", income)
+
+
 def _examples(period_income: DataFrame) -> DataFrame:
     """Quarters that follow a known quarter, with ``features`` from earlier quarters only."""
     quarter = F.col("quarter")

@@ -19,10 +19,13 @@ ship_by_value(__name__)
 # The mean number of series in a block.
 BLOCK_SIZE = 512
 
-# Matrix products only screen. Partners within this much of the cut are worked out one by one, as
+# Matrix products only screen. Partners within this much of the cut are worked out exactly, as
 # are those whose variance is such a small part of their sum of squares that it may be noise.
 _SCREEN_MARGIN = 1e-6
 
+# The exact pass takes this many pairs at a time.
+_EXACT_PAIRS = 256
+
 
 def best_correlated(
     series: DataFrame, length: int, partners: int, min_common: int, block_size: int = BLOCK_SIZE
@@ -34,7 +37,8 @@ def best_correlated(
     neither is constant. Returns ``id``, ``partner``, ``common``, ``correlation`` and ``place``;
     ties go to the lesser partner.
     """
-    series = checkpoint(series.where(F.size("positions") >= min_common))
+    varies = F.array_min("values") < F.array_max("values")
+    series = checkpoint(series.where((F.size("positions") >= min_common) & varies))
     blocks = series.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tiles = (
         series.join(broadcast_if_small(blocks), "group")
@@ -70,8 +74,10 @@ def _best_partners(
     cut = np.sort(trusted, axis=1)[:, [-partners]] if len(others) >= partners else -np.inf
     candidates = allowed & ~(estimate < cut - _SCREEN_MARGIN)
     exact = np.full(common.shape, np.nan)
-    for row, column in np.argwhere(candidates):
-        exact[row, column] = _pearson(left[row], right[column])
+    pairs = np.argwhere(candidates)
+    for start in range(0, len(pairs), _EXACT_PAIRS):
+        rows, columns = pairs[start : start + _EXACT_PAIRS].T
+        exact[rows, columns] = _pearson(left[rows], right[columns])
 
     best = np.argsort(-exact, axis=1, kind="stable")[:, :partners]
     rows, places = np.nonzero(~np.isnan(np.take_along_axis(exact, best, axis=1)))
@@ -107,11 +113,14 @@ def _screen(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return common, np.where(trusted, estimate, np.nan)
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float:
-    """The same bits for a pair in either order and in any block; NaN if a side is constant."""
+def _pearson(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Row by row: the same bits for a pair in either order and any block; NaN if a side is flat."""
     both = ~(np.isnan(x) | np.isnan(y))
-    x, y = x[both], y[both]
-    if x.min() == x.max() or y.min() == y.max():
-        return np.nan
-    x, y = x - x.mean(), y - y.mean()
-    return (x * y).sum() / np.sqrt((x * x).sum() * (y * y).sum())
+
+    def centred(side: np.ndarray) -> np.ndarray:
+        low, high = np.where(both, side, np.inf).min(1), np.where(both, side, -np.inf).max(1)
+        mean = np.where(low < high, np.where(both, side, 0).sum(1) / both.sum(1), np.nan)
+        return np.where(both, side - mean[:, None], 0)
+
+    x, y = centred(x), centred(y)
+    return (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))
