@@ -2,8 +2,12 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The file systems whose rename is atomic and never replaces a file.
+_SAFE_RENAME = ("hdfs", "viewfs", "webhdfs")
+
 
 class Files:
     """The files below one folder, addressed by relative path."""
@@ -31,16 +35,41 @@ class Files:
             stream.close()
 
     def create(self, file: str, text: str) -> bool:
-        """Make a file appear with all its text at once; False if it exists already."""
-        target, draft = self._path(file), self._path(f"{file}.{uuid.uuid4().hex}.draft")
-        if self._system.exists(target):
-            return False
-        stream = self._system.create(draft, False)
+        """Make a file appear with all its text at once; False if it exists already.
+
+        The file system itself refuses the second of two racing writers. An object store shows a
+        file only once it is complete, so there an exclusive create is enough.
+        """
+        target, scheme = self._path(file), self._system.getUri().getScheme()
+        try:
+            if scheme == "file" or scheme in _SAFE_RENAME:
+                return self._create_from_draft(target, text, by_link=scheme == "file")
+            self._write_new(target, text)
+            return True
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+
+    def _create_from_draft(self, target, text: str, by_link: bool) -> bool:
+        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+        self._write_new(draft, text)
+        try:
+            if not by_link:
+                return self._system.rename(draft, target)
+            # A local rename would replace the target, but a hard link does not.
+            link, source = (self._system.pathToFile(path).toPath() for path in (target, draft))
+            self._jvm.java.nio.file.Files.createLink(link, source)
+            return True
+        finally:
+            self._system.delete(draft, False)
+
+    def _write_new(self, path, text: str) -> None:
+        stream = self._system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self._system.rename(draft, target)
 
     def _path(self, relative: str):
         return self._new_path(f"{self._root}/{relative}")
