@@ -1,18 +1,14 @@
 """Why a report figure is missing, early or at odds with another filing."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, day_literal, to_day
+from quartermark.functions.dates import Day
 from quartermark.functions.ratios import growth
 from quartermark.operators.keyed import greatest_per_key
-from quartermark.plans.earnings import build_period_income
 from quartermark.plans.filings import PERIOD_KEYS, reported_periods, year_to_date_actuals
-from quartermark.plans.report import report_days, valuation_snapshot
-from quartermark.plans.universe import in_universe
+from quartermark.plans.report import report_days, valuation_panel, valuation_snapshot
 from quartermark.sources.market import YEAR_TO_DATE, Source, open_market
 
 
@@ -43,33 +39,20 @@ def report_look_ahead(
     """Per backfilled day, how many securities are valued on a period not yet announced.
 
     Reports count earnings from a period's end. This measures the hindsight that gives them:
-    ``unannounced`` of the ``securities`` with earnings, by ``mean_days_early`` on average.
+    ``unannounced`` of the ``securities`` with a fair value, by ``mean_days_early`` on average.
     """
     market = open_market(spark, source)
-    days = report_days(market, start, end)
-    first, last = min(days, default=date.max), max(days, default=date.min)
-
-    superseded = F.lead("period").over(Window.partitionBy("ts_code").orderBy("period"))
-    newest = in_universe(build_period_income(market), market).select(
-        *PERIOD_KEYS,
-        F.greatest("period", day_literal(first)).alias("used_from"),
-        F.least(F.date_sub(superseded, 1), day_literal(last)).alias("used_until"),
-    )
-    # Securities are counted per stretch first, so no row is made per security and day.
-    stretches = (
-        newest.where(F.col("used_from") <= F.col("used_until"))
-        .join(reported_periods(market), PERIOD_KEYS)
-        .groupBy("used_from", "used_until", "first_ann_date")
-        .count()
-        .withColumn("report_date", F.explode(F.sequence("used_from", "used_until")))
-        .join(F.broadcast(market.calendar.table(days, "report_date")), "report_date")
-    )
+    valued = valuation_panel(market, report_days(market, start, end)).where("val_m IS NOT NULL")
     days_early = F.datediff("first_ann_date", "report_date")
-    early = F.when(days_early > 0, F.col("count")).otherwise(0)
-    return stretches.groupBy("report_date").agg(
-        F.sum("count").alias("securities"),
-        F.sum(early).alias("unannounced"),
-        F.try_divide(F.sum(early * days_early), F.sum(early)).alias("mean_days_early"),
+    return (
+        valued.select("report_date", *PERIOD_KEYS)
+        .join(reported_periods(market), PERIOD_KEYS, "left")
+        .groupBy("report_date")
+        .agg(
+            F.count("*").alias("securities"),
+            F.count_if(days_early > 0).alias("unannounced"),
+            F.avg(F.when(days_early > 0, days_early)).alias("mean_days_early"),
+        )
     )
 
 

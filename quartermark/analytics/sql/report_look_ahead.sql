@@ -8,4 +8,5 @@ SELECT report_date, count(*) AS securities,
        avg(first_ann_date - report_date) FILTER (first_ann_date > report_date) AS mean_days_early
 FROM {{ backfill_reports }} r
 ASOF JOIN periods p ON p.ts_code = r.ts_code AND p.period <= r.report_date
+WHERE val_m IS NOT NULL
 GROUP BY report_date
