@@ -13,7 +13,7 @@ from quartermark.sources.market import YEAR_TO_DATE, Source, open_market
 
 
 def unvalued_securities(
-    spark: SparkSession, source: Source, *, day: Day = defaults.DAY
+    spark: SparkSession, source: Source, *, day: Day | None = None
 ) -> DataFrame:
     """The securities that a day's report cannot value, with one row for each input they lack."""
     is_usable = {
@@ -23,7 +23,8 @@ def unvalued_securities(
         "trailing_earnings": F.col("sum_pre_quarter").isNotNull(),
     }
     lacking = F.array(*(F.when(usable, None).otherwise(name) for name, usable in is_usable.items()))
-    valued = valuation_snapshot(open_market(spark, source), to_day(day))
+    market = open_market(spark, source)
+    valued = valuation_snapshot(market, market.day_or_last(day))
     return valued.where(F.col("pd").isNull()).select(
         "ts_code", "name", F.explode(F.array_compact(lacking)).alias("missing_input")
     )

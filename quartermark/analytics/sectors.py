@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, to_day
+from quartermark.functions.dates import Day
 from quartermark.functions.ratios import relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel
 from quartermark.operators.keyed import top_per_key
@@ -28,13 +28,13 @@ def undervalued_screen(
     spark: SparkSession,
     source: Source,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     places: int = 10,
     model: ValuationModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """The ten profitable securities with the most upside in each sector."""
     market = open_market(spark, source)
-    valued = report.valuation_panel(market, [to_day(day)], horizons=[20], model=model)
+    valued = report.valuation_panel(market, [market.day_or_last(day)], horizons=[20], model=model)
     candidates = valued.where((F.col("sum_pre_quarter") > 0) & (F.col("pd") > 0))
     labelled = with_sector(candidates.join(market.table("basic"), "ts_code", "left"), market)
     return top_per_key(labelled, ["sector"], [F.desc("pd"), "ts_code"], places).select(
@@ -112,10 +112,11 @@ def sector_relative_ranks(
 
 
 def pledge_goodwill_exposure(
-    spark: SparkSession, source: Source, *, day: Day = defaults.DAY
+    spark: SparkSession, source: Source, *, day: Day | None = None
 ) -> DataFrame:
     """The value of pledged shares and the ratio of goodwill to equity, by region and sector."""
-    market = open_market(spark, source).through(to_day(day))
+    market = open_market(spark, source)
+    market = market.through(market.day_or_last(day))
     feeds = (histories.prices, histories.share_counts, histories.indicators, histories.pledges)
     latest = with_sector(report.snapshot(market, [feed(market) for feed in feeds]), market)
 

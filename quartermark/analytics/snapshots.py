@@ -1,7 +1,7 @@
 """The sections of the valuation report on their own, each reading only the feeds it needs.
 
 Every query has one row per security in the master. A dated feed gives its latest whole row on or
-before the day, however old.
+before the day, however old. The day defaults to the last one with a price.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermark import defaults
-from quartermark.functions.dates import Day, to_day
+from quartermark.functions.dates import Day
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel
 from quartermark.operators.keyed import top_per_key
 from quartermark.plans import histories, report
@@ -28,11 +28,12 @@ def market_snapshot(
     spark: SparkSession,
     source: Source,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     model: ValuationModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Each security's price, share counts, float market value and size-adjusted multiple."""
-    market = open_market(spark, source).through(to_day(day))
+    market = open_market(spark, source)
+    market = market.through(market.day_or_last(day))
     latest = report.snapshot(market, [histories.prices(market), histories.share_counts(market)])
     return report.with_size_multiple(latest, model).select(
         "ts_code", "price_date", "price", "total_share", "float_share", "ci_market_value", "pe_fix"
@@ -43,11 +44,12 @@ def fundamentals_snapshot(
     spark: SparkSession,
     source: Source,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     model: ValuationModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Each security's latest published ratios, goodwill and margin coefficient."""
-    market = open_market(spark, source).through(to_day(day))
+    market = open_market(spark, source)
+    market = market.through(market.day_or_last(day))
     latest = report.snapshot(market, [histories.indicators(market)])
     return report.with_margin_coefficient(latest, model).select(
         "ts_code",
@@ -64,10 +66,11 @@ def fundamentals_snapshot(
 
 
 def ownership_snapshot(
-    spark: SparkSession, source: Source, *, day: Day = defaults.DAY
+    spark: SparkSession, source: Source, *, day: Day | None = None
 ) -> DataFrame:
     """Each security's pledge ratio, number of shareholders and last shareholder dealing."""
-    market = open_market(spark, source).through(to_day(day))
+    market = open_market(spark, source)
+    market = market.through(market.day_or_last(day))
     return report.snapshot(market, histories.ownership(market)).select(
         "ts_code", "pledge_ratio", "holder_number", "trade_ann_date", "trade_num"
     )
@@ -77,12 +80,12 @@ def trailing_eps(
     spark: SparkSession,
     source: Source,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     model: ValuationModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Each security's earnings per share over its four newest periods, with low and high forms."""
     market = open_market(spark, source)
-    ended = build_period_income(market).where(F.col("period") <= to_day(day))
+    ended = build_period_income(market).where(F.col("period") <= market.day_or_last(day))
     periods = F.count("*").over(Window.partitionBy("ts_code"))
     sums = trailing_earnings(ended, model.band_rank).rows.withColumn("periods", periods)
     newest = top_per_key(sums, ["ts_code"], [F.desc("period")], 1)
@@ -105,15 +108,16 @@ def horizon_returns(
     spark: SparkSession,
     source: Source,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     horizons: Sequence[int] = defaults.HORIZONS,
 ) -> DataFrame:
     """Each security's price return over the last 10 to 80 sessions, not adjusted for splits.
 
     A return needs a close exactly on its first day, so a suspension on that day gives null.
     """
-    day = to_day(day)
-    rows = report.panel(open_market(spark, source).through(day), [day], [], horizons)
+    market = open_market(spark, source)
+    day = market.day_or_last(day)
+    rows = report.panel(market.through(day), [day], [], horizons)
     return rows.select("ts_code", "price", *(f"pd_{horizon}" for horizon in horizons))
 
 
@@ -121,11 +125,12 @@ def fair_values(
     spark: SparkSession,
     source: Source,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     model: ValuationModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Each security's current multiple, fair value and upside on low, middle and high earnings."""
-    valued = report.valuation_snapshot(open_market(spark, source), to_day(day), model)
+    market = open_market(spark, source)
+    valued = report.valuation_snapshot(market, market.day_or_last(day), model)
     return valued.select(
         "ts_code",
         "price",

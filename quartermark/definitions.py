@@ -3,12 +3,14 @@
 A query's definition is ``sql/<function name>.sql`` beside its module. The files are written for
 clarity, not speed, and share no logic with the Spark plans. One file reads another's rows as
 ``{{ name }}``, or as ``{{ name: day = DATE '2020-08-28' }}`` to fill in that file's ``$day``. A
-line such as ``-- $day = DATE '9999-12-31'`` gives a default.
+line such as ``-- $day = DATE '9999-12-31'`` gives a default. Unless told otherwise, a definition
+works on the day 2020-08-28, and catches up from 2020-03-31.
 """
 
 import inspect
 import re
 from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 from string import Template
 
@@ -20,7 +22,8 @@ _COMMENT = re.compile(r"^ *--.*\n", re.MULTILINE)
 
 
 def duckdb_sql(query: Callable) -> str | None:
-    """A statement giving the query's default result from views of the raw feeds, if any."""
+    """A statement giving the query's result from views of the raw feeds, if any."""
+    query = query.func if isinstance(query, partial) else query
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not file.exists():
         return None

@@ -1,34 +1,35 @@
 """Jobs that maintain ``period_income``, the table of quarterly earnings per share.
 
-The table records the last announcement day applied to it, so an update never skips a day or lets
-an old day overwrite newer results. An update that finds no table first builds one from the
-history before its day. What the latest update did to each key, including the forecasts that it
-skipped, is stored in ``period_income_changes``.
+The table records its ``Progress``, so an update never skips a day or lets an old day overwrite newer
+results. If filings have arrived for days that are already applied, the update starts again from the
+last rebuild. One that finds no progress first builds the table from the history before its day.
+What the latest update did to each key, including the forecasts that it skipped, is stored in
+``period_income_changes``. A day that is left out is the last one with a price.
 """
 
 import logging
 from collections.abc import Collection
-from datetime import date, timedelta
-from typing import get_args
+from dataclasses import replace
+from datetime import date
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark import defaults
 from quartermark.functions.dates import Day, to_day
+from quartermark.jobs.progress import ONE_DAY, Progress
+from quartermark.operators.keyed import upsert
 from quartermark.operators.lineage import checkpoint
 from quartermark.plans import updates
-from quartermark.plans.earnings import CORRECTED, STANDARD, EarningsRules, build_period_income
+from quartermark.plans.earnings import CORRECTED, STANDARD, EarningsRules
 from quartermark.plans.updates import OnConflict
-from quartermark.sources.market import FILING_FEEDS, MarketData, Source, open_market
+from quartermark.sources.market import MarketData, Source, open_market
 from quartermark.sources.schemas import PERIOD_INCOME, Layout, columns
 from quartermark.sources.tables import StoredTable
 from quartermark.sources.warehouse import Target, Warehouse, open_warehouse
 
 logger = logging.getLogger(__name__)
 
-ONE_DAY = timedelta(days=1)
-
 PERIOD_INCOME_CHANGES = Layout(
     "period_income_changes",
     {**PERIOD_INCOME.columns, **columns("action string, ann_date date, step int")},
@@ -39,6 +40,10 @@ class ForecastConflictError(RuntimeError):
     """A forecast is for a period that is already stored."""
 
 
+class MixedUnitsError(RuntimeError):
+    """The earnings table holds undivided profits beside per-share figures."""
+
+
 def rebuild_period_income(
     spark: SparkSession,
     source: Source,
@@ -49,12 +54,13 @@ def rebuild_period_income(
 ) -> DataFrame:
     """Rebuild every security's quarterly earnings and forecast bands, replacing the whole table.
 
-    With ``through``, only what was known by that day counts, and updates go on from there.
+    With ``through``, only what was known by that day counts. Updates go on from there, or else from
+    the newest announcement that the rebuild saw.
     """
-    through = None if through is None else to_day(through)
+    market = open_market(spark, source)
+    progress = Progress.of_rebuild(market, None if through is None else to_day(through), rules)
     table = open_warehouse(spark, warehouse).table(PERIOD_INCOME)
-    rows = build_period_income(open_market(spark, source).through(through), rules)
-    table.overwrite(rows, applied_through=through and str(through))
+    table.overwrite(progress.rebuilt(market), **progress.properties)
     return table.read()
 
 
@@ -70,7 +76,7 @@ def update_period_income(
     source: Source,
     warehouse: Target = None,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     rules: EarningsRules = STANDARD,
     on_conflict: OnConflict = "skip",
 ) -> DataFrame:
@@ -79,21 +85,19 @@ def update_period_income(
     Days missed since the last update are applied first. Under the standard rules, forecast and
     statement rows hold undivided profit; see ``EarningsRules.per_share_income``.
     """
-    day = to_day(day)
-    market = open_market(spark, source).through(day)
-    update = _Update(market, open_warehouse(spark, warehouse), rules)
-    update.start_before(day)
-    applied = update.applied_through or day - ONE_DAY
+    market = open_market(spark, source)
+    day = market.day_or_last(day)
+    update = _Update(market.through(day), open_warehouse(spark, warehouse), rules, day)
+    applied = update.progress.applied_through
     if day < applied:
-        logger.info("period_income is already past %s; leaving it as of %s", day, applied)
+        logger.warning("period_income is already past %s; leaving it as of %s", day, applied)
     else:
-        changes = update.stage(min(day, applied + ONE_DAY), updates.ALL_STEPS, on_conflict)
-        update.publish(updates.final_rows(changes), applied_through=str(day))
+        update.advance(on_conflict)
     return update.table.read()
 
 
 def update_period_income_corrected(
-    spark: SparkSession, source: Source, warehouse: Target = None, *, day: Day = defaults.DAY
+    spark: SparkSession, source: Source, warehouse: Target = None, *, day: Day | None = None
 ) -> DataFrame:
     """Apply a day with per-share units, same-year quarters and each period keeping its own band."""
     return update_period_income(spark, source, warehouse, day=day, rules=CORRECTED)
@@ -110,22 +114,21 @@ def catch_up_updates(
 ) -> DataFrame:
     """Apply every announcement day missed since the last update, in order; return the table.
 
-    All days are applied in one pass and published together with the last of them. ``after``
-    stands in for the last applied day if the table records none or has yet to be built.
+    All days are applied in one pass and published together with the last of them. A table that is
+    missing or records no progress is first rebuilt through the day ``after``.
     """
     market = open_market(spark, source).through(None if through is None else to_day(through))
     warehouse = open_warehouse(spark, warehouse)
-    if not warehouse.table(PERIOD_INCOME).exists:
-        start = after or defaults.CATCH_UP_AFTER
-        rebuild_period_income(spark, source, warehouse, through=start, rules=rules)
-
-    update = _Update(market, warehouse, rules)
-    if not (applied := update.applied_through or after):
-        raise ValueError("period_income records no last applied day, so `after` must name it")
-    changes = update.stage(to_day(applied) + ONE_DAY, updates.ALL_STEPS, "skip")
-    if last_day := changes.agg(F.max("ann_date")).first()[0]:
-        update.publish(updates.final_rows(changes), applied_through=str(last_day))
-    return update.table.read()
+    if not Progress.of(warehouse.table(PERIOD_INCOME)):
+        if after is None:
+            raise ValueError("period_income records no last applied day, so `after` must name it")
+        rebuild_period_income(spark, source, warehouse, through=after, rules=rules)
+
+    applied = Progress.of(warehouse.table(PERIOD_INCOME)).applied_through
+    if through is None or to_day(through) >= applied:
+        (newest,) = updates.announcements(market).agg(F.max("ann_date")).first()
+        _Update(market, warehouse, rules, max(applied, newest or applied)).advance("skip")
+    return warehouse.table(PERIOD_INCOME).read()
 
 
 def apply_forecasts(
@@ -133,7 +136,7 @@ def apply_forecasts(
     source: Source,
     warehouse: Target = None,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     rules: EarningsRules = STANDARD,
     on_conflict: OnConflict = "skip",
 ) -> DataFrame:
@@ -150,7 +153,7 @@ def apply_flash_reports(
     source: Source,
     warehouse: Target = None,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     rules: EarningsRules = STANDARD,
 ) -> DataFrame:
     """Upsert a day's flash reports as quarterly earnings per share; return the rows written."""
@@ -162,78 +165,97 @@ def apply_statements(
     source: Source,
     warehouse: Target = None,
     *,
-    day: Day = defaults.DAY,
+    day: Day | None = None,
     rules: EarningsRules = STANDARD,
 ) -> DataFrame:
     """Upsert a day's statements, carrying the stored band over; return the rows written."""
     return _apply_step(spark, source, warehouse, day, updates.STATEMENT, rules, "skip")
 
 
-def stored_period_income(market: MarketData, warehouse: Warehouse) -> DataFrame:
-    """The warehouse's earnings table, which is rebuilt first if there is none."""
+def stored_period_income(
+    market: MarketData, warehouse: Warehouse, allow_mixed_units: bool = False
+) -> DataFrame:
+    """The warehouse's earnings table for valuing from, which is rebuilt first if there is none."""
     table = warehouse.table(PERIOD_INCOME)
-    if table.properties.get("mixed_units"):
-        logger.warning("%s holds undivided profits; rebuild it before valuing from it", table.path)
+    if table.properties.get("mixed_units") and not allow_mixed_units:
+        raise MixedUnitsError(f"{table.path} holds undivided profits; rebuild it first")
     return table.read() if table.exists else rebuild_period_income(market.spark, market, warehouse)
 
 
 def merge_earnings(
-    table: StoredTable, rows: DataFrame, rules: EarningsRules, **progress: str
+    table: StoredTable, rows: DataFrame, rules: EarningsRules, **properties: Any
 ) -> None:
     """Upsert the rows of an update, and mark the table if they bring undivided profits into it."""
-    units = {} if rules.per_share_income else {"mixed_units": True}
-    table.merge(rows, **units, **progress)
+    table.merge(rows, **_units(rules), **properties)
+
+
+def _units(rules: EarningsRules) -> dict[str, bool]:
+    return {} if rules.per_share_income else {"mixed_units": True}
 
 
 def _apply_step(
     spark: SparkSession,
     source: Source,
     warehouse: Target,
-    day: Day,
+    day: Day | None,
     step: int,
     rules: EarningsRules,
     on_conflict: OnConflict,
 ) -> DataFrame:
-    day = to_day(day)
-    market = open_market(spark, source).through(day)
-    update = _Update(market, open_warehouse(spark, warehouse), rules)
-    update.start_before(day)
-    changes = update.stage(day, [step], on_conflict)
-    update.publish(updates.writes(changes))
-    return changes.select(*PERIOD_INCOME.columns, "action")
+    market = open_market(spark, source)
+    day = market.day_or_last(day)
+    update = _Update(market.through(day), open_warehouse(spark, warehouse), rules, day)
+    return update.apply_step(step, on_conflict).select(*PERIOD_INCOME.columns, "action")
 
 
 class _Update:
-    """One change to the earnings table, worked out against the version that was opened."""
+    """One day's change to the earnings table, worked out against the version that was opened."""
 
-    def __init__(self, market: MarketData, warehouse: Warehouse, rules: EarningsRules):
-        self.market, self.rules = market, rules
+    def __init__(self, market: MarketData, warehouse: Warehouse, rules: EarningsRules, day: date):
+        self.market, self.rules, self.day = market, rules, day
         self.table = warehouse.table(PERIOD_INCOME)
         self.journal = warehouse.table(PERIOD_INCOME_CHANGES)
+        self.is_new = Progress.of(self.table) is None
+        self.progress = Progress.of(self.table) or Progress.before(day, rules)
+        if self.is_new:
+            self.table.overwrite(self.progress.rebuilt(market), **self.progress.properties)
+
+    def advance(self, on_conflict: OnConflict) -> None:
+        """Apply all announcements through the day that the table does not reflect yet."""
+        before, after = self.progress, replace(self.progress, applied_through=self.day)
+        counts = (F.count_if(progress.reflects()) for progress in (before, after))
+        due, total = updates.announcements(self.market).agg(*counts).first()
+        properties = replace(after, filings=total).properties
+        if not self.is_new and due != before.filings:
+            since = before.filed_through + ONE_DAY
+            logger.warning("period_income may lack late filings; starting again from %s", since)
+            rebuilt = checkpoint(before.rebuilt(self.market))
+            changes = self._stage(rebuilt, since, updates.ALL_STEPS, on_conflict)
+            rows = upsert(rebuilt, updates.final_rows(changes), PERIOD_INCOME.keys)
+            self.table.overwrite(rows, **_units(self.rules), **properties)
+        elif self.day > before.applied_through:
+            since = before.applied_through + ONE_DAY
+            changes = self._stage(self.table.read(), since, updates.ALL_STEPS, on_conflict)
+            merge_earnings(self.table, updates.final_rows(changes), self.rules, **properties)
+
+    def apply_step(self, step: int, on_conflict: OnConflict) -> DataFrame:
+        """Apply one kind of the day's filings. The day does not count as applied after that."""
+        self.progress.refuse_earlier(self.day)
+        changes = self._stage(self.table.read(), self.day, [step], on_conflict)
+        # After a step that is ahead of its turn, the next update has to start again.
+        is_in_turn = self.day <= self.progress.applied_through + ONE_DAY
+        progress = self.progress if is_in_turn else replace(self.progress, filings=None)
+        merge_earnings(self.table, updates.writes(changes), self.rules, **progress.properties)
+        return changes
 
-    @property
-    def applied_through(self) -> date | None:
-        recorded = self.table.properties.get("applied_through")
-        return to_day(recorded) if recorded else None
-
-    def start_before(self, day: date) -> None:
-        """Create a missing table from the filings announced before a day."""
-        if not self.table.exists:
-            earlier = self.market.through(day - ONE_DAY, FILING_FEEDS)
-            rows = build_period_income(earlier, self.rules)
-            self.table.overwrite(rows, applied_through=str(day - ONE_DAY))
-
-    def stage(self, since: date, steps: Collection[int], on_conflict: OnConflict) -> DataFrame:
-        """Store and return what the announcements from ``since`` on would do to the table."""
+    def _stage(
+        self, stored: DataFrame, since: date, steps: Collection[int], on_conflict: OnConflict
+    ) -> DataFrame:
+        """Store and return what the announcements from ``since`` on would do to some rows."""
         if on_conflict not in get_args(OnConflict):
             raise ValueError(f"on_conflict must be one of {get_args(OnConflict)}")
         changes = updates.replay(
-            self.market,
-            self.table.read(),
-            since=since,
-            steps=steps,
-            rules=self.rules,
-            on_conflict=on_conflict,
+            self.market, stored, since=since, steps=steps, rules=self.rules, on_conflict=on_conflict
         )
         is_conflict = F.col("action") == "skipped"
         if on_conflict == "error":
@@ -248,7 +270,3 @@ class _Update:
                 "Skipped %d forecasts for stored periods; see %s", conflicts, self.journal.path
             )
         return changes
-
-    def publish(self, rows: DataFrame, **progress: str) -> None:
-        """Upsert rows together with the progress that they stand for."""
-        merge_earnings(self.table, rows, self.rules, **progress)

@@ -6,24 +6,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark import defaults
-from quartermark.functions.dates import Day, to_day
+from quartermark.functions.dates import Day
 from quartermark.operators.lineage import checkpoint
 from quartermark.plans.report import valuation_snapshot
 from quartermark.sources.market import Source, open_market
 
 
 def valuation_clusters(
-    spark: SparkSession, source: Source, *, day: Day = defaults.DAY, styles: int = 6, seed: int = 7
+    spark: SparkSession, source: Source, *, day: Day | None = None, styles: int = 6, seed: int = 7
 ) -> DataFrame:
     """Group the profitable securities into six styles by size, multiple and gross margin.
 
     Size and multiple are compared as logarithms, and all three are standardized for k-means.
     """
+    market = open_market(spark, source)
     columns = ["ts_code", "ci_market_value", "curr_pe", "grossprofit_margin"]
     point = F.array(F.ln("ci_market_value"), F.ln("curr_pe"), "grossprofit_margin")
     members = checkpoint(
-        valuation_snapshot(open_market(spark, source), to_day(day))
+        valuation_snapshot(market, market.day_or_last(day))
         .where("ci_market_value > 0 AND curr_pe > 0 AND grossprofit_margin BETWEEN 0 AND 1")
         .select(*columns, array_to_vector(point).alias("point"))
     )

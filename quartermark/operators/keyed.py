@@ -1,7 +1,6 @@
 """Choosing one row per key, and merging changes into keyed rows."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +12,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The days that occur in a date column, in order. The calendar bounds their number."""
-    return sorted(value for (value,) in rows.select(day).distinct().collect())
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """The sorted values of a column that can have only few, such as days or bucket numbers."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -44,3 +43,8 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     """Replace the rows whose keys occur in ``changes`` and add those with new keys."""
     kept = current.join(changes.select(*keys), list(keys), "left_anti")
     return kept.unionByName(changes.select(*current.columns)).select(*current.columns)
+
+
+def add_distinct(current: DataFrame, arrived: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The union of two sets of rows. It can stand in for ``upsert`` where the whole row is the key."""
+    return current.unionByName(arrived).distinct()

@@ -15,6 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartermark.functions.dates import day_literal
 from quartermark.functions.fiscal import FEED_UNIT, INTERIM_QUARTERS, earlier_profit, fiscal_quarter
 from quartermark.operators.asof import asof_join
 from quartermark.operators.keyed import greatest_per_key, stack
@@ -48,19 +49,43 @@ def replay(
     Returns one row per announcement with its ``ann_date`` and ``step``, the row that it gives,
     and its ``action``: ``inserted``, ``replaced`` or ``skipped``.
     """
-    applies = F.col("step").isin(*steps)
+    proposed = _proposals(market, since, steps, rules)
+    if since and stored is not None:
+        stored = _of_filers(stored, market, since, steps)
+    return apply_in_order(proposed, stored, rules, on_conflict).where(F.col("step").isNotNull())
+
+
+def updated_table(
+    market: MarketData, stored: DataFrame, since: date, rules: EarningsRules = STANDARD
+) -> DataFrame:
+    """The whole earnings table after ``replay``, from a single pass over the ``stored`` rows."""
+    return final_rows(apply_in_order(_proposals(market, since, ALL_STEPS, rules), stored, rules))
+
+
+def _proposals(
+    market: MarketData, since: date | None, steps: Collection[int], rules: EarningsRules
+) -> DataFrame:
+    applies, filings = F.col("step").isin(*steps), announcements(market)
     if since:
-        applies &= F.col("ann_date") >= since
+        applies &= F.col("ann_date") >= day_literal(since)
     # Statements that are not applied still supply the profits of earlier quarters.
-    filings = distinct_announcements(
-        announcements(market).where(applies | (F.col("step") == STATEMENT))
-    )
+    filings = distinct_announcements(filings.where(applies | (F.col("step") == STATEMENT)))
+    if since:
+        filings = _of_filers(filings, market, since, steps)
     if set(steps) == {STATEMENT} and not rules.per_share_income:
         # Nothing is divided by shares, so their feed, by far the largest here, stays unread.
         filings = filings.withColumn("total_share", F.lit(None).cast("double"))
     else:
         filings = with_shares_when_announced(filings, market, [since] if since else [])
-    return apply_in_order(proposed_rows(filings, rules).where(applies), stored, rules, on_conflict)
+    return proposed_rows(filings, rules).where(applies)
+
+
+def _of_filers(
+    rows: DataFrame, market: MarketData, since: date, steps: Collection[int]
+) -> DataFrame:
+    """Keep the rows of the securities that announced something, so no window sees the others."""
+    filers = announcements(market, since).where(F.col("step").isin(*steps)).select("ts_code")
+    return rows.join(filers.distinct(), "ts_code", "left_semi")
 
 
 def announcements(market: MarketData, since: date | None = None) -> DataFrame:
@@ -141,8 +166,10 @@ def apply_in_order(
     rules: EarningsRules = STANDARD,
     on_conflict: OnConflict = "skip",
 ) -> DataFrame:
-    """Decide each proposed row's ``action``, and the band that flash reports and statements get."""
-    # Stored rows have no day or step, so they sort before all announcements.
+    """Decide each proposed row's ``action``, and the band that flash reports and statements get.
+
+    Stored rows pass through. They have no day or step, so they sort before all announcements.
+    """
     events = proposed if stored is None else stack([proposed, stored])
     of_period = Window.partitionBy("ts_code", "period").orderBy("ann_date", "step")
     of_security = Window.partitionBy("ts_code").orderBy("ann_date", "step", "period")
@@ -160,12 +187,8 @@ def apply_in_order(
     scope = (of_period if rules.own_period_band else of_security).rowsBetween(*SO_FAR)
     events = events.withColumn("is_newest", F.col("period") == F.max("period").over(scope))
     stored_band = F.last(F.when(brings_band & F.col("is_newest"), own_band), ignorenulls=True)
-    band = F.when(is_forecast, own_band).otherwise(stored_band.over(scope))
-    return (
-        events.withColumn("band", band)
-        .where(F.col("step").isNotNull())
-        .select(*ANNOUNCEMENT_KEYS, "income", "band.*", "action")
-    )
+    band = F.when(F.col("step") > FORECAST, stored_band.over(scope)).otherwise(own_band)
+    return events.withColumn("band", band).select(*ANNOUNCEMENT_KEYS, "income", "band.*", "action")
 
 
 def writes(changes: DataFrame) -> DataFrame:

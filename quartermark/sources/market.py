@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark.functions.dates import day_text, with_valid_dates
+from quartermark.functions.dates import Day, day_text, to_day, with_valid_dates
 from quartermark.operators.sessions import TradingCalendar
 from quartermark.sources.schemas import FEEDS, Feed
 
@@ -50,6 +50,17 @@ class MarketData:
         }
         return view
 
+    def only(self, codes: DataFrame) -> "MarketData":
+        """The market whose dated feeds hold just the securities in ``codes``."""
+
+        def read(feed: Feed) -> DataFrame:
+            rows = self._read(feed)
+            return rows.join(codes, "ts_code", "left_semi") if feed.clock else rows
+
+        view = copy(self)
+        view._read = read
+        return view
+
     def table(self, name: str, *, since: date | None = None) -> DataFrame:
         """A feed's rows with valid dates, typed, optionally only those from a day on.
 
@@ -80,6 +91,12 @@ class MarketData:
         """The latest day in the price feed, None if it is empty."""
         return self.table("daily").agg(F.max("trade_date")).first()[0]
 
+    def day_or_last(self, day: Day | None) -> date:
+        """A day argument as a date. Left out, it is the latest day in the price feed."""
+        if chosen := self.last_day() if day is None else to_day(day):
+            return chosen
+        raise ValueError("the price feed is empty, so a day has to be given")
+
     def trading_days(self) -> Sequence[date]:
         """The open days from the earliest through the latest day in the price feed."""
         first, last = self.table("daily").agg(F.min("trade_date"), F.max("trade_date")).first()
@@ -102,6 +119,18 @@ def feed_path(folder: str | os.PathLike, feed: Feed) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{feed.name}.parquet"
 
 
+def feed_files(spark: SparkSession, folder: str | os.PathLike, name: str) -> dict[str, str]:
+    """The files of a delivered feed, each with a stamp of its size and time. No row is read."""
+    context, feed = spark.sparkContext, FEEDS[name]
+    new_path, new_uri = context._jvm.org.apache.hadoop.fs.Path, context._jvm.java.net.URI
+    system = new_path(feed_path(folder, feed)).getFileSystem(context._jsc.hadoopConfiguration())
+    listed = spark.read.schema(feed.ddl).parquet(feed_path(folder, feed)).inputFiles()
+    found = (system.getFileStatus(new_path(new_uri(file))) for file in listed)
+    return {
+        file.getPath().toString(): f"{file.getLen()}:{file.getModificationTime()}" for file in found
+    }
+
+
 def single_quarter_statements(income: DataFrame) -> DataFrame:
     """Drop the year-to-date and parent-only rows of the ``income`` feed."""
     return income.where(F.col("report_type") == SINGLE_QUARTER)

@@ -14,8 +14,8 @@ class SchemaError(ValueError):
 class Layout:
     """A table's name, its columns' SQL types in order, and the columns that identify a row.
 
-    ``partition`` is an SQL expression giving a day. Rows of the same day are stored together and
-    can be read or replaced alone.
+    ``partition`` is an SQL expression with few values, such as a day or a bucket number. Rows with
+    the same value are stored together and can be read or replaced alone.
     """
 
     name: str
@@ -132,6 +132,7 @@ PERIOD_INCOME = Layout(
     "period_income",
     columns("ts_code string, period date, income double, income_l double, income_u double"),
     keys=("ts_code", "period"),
+    partition="trunc(period, 'year')",
 )
 
 # The report's 46 column names, in the order that its readers expect.

@@ -17,10 +17,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark.operators.keyed import distinct_days, upsert
+from quartermark.operators.keyed import distinct_values, upsert
 from quartermark.sources.files import Files
 from quartermark.sources.schemas import Layout
 
+Partition = date | int | str
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -49,7 +50,7 @@ class StoredTable:
         """Whether anything was ever published."""
         return self.version > 0
 
-    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later writes do not affect the frame."""
         names = self.folders if partitions is None else map(str, partitions)
         paths = [f"{self.path}/{self.folders[name]}" for name in names if name in self.folders]
@@ -57,6 +58,10 @@ class StoredTable:
             return self.layout.empty(self.spark)
         return self.spark.read.schema(self.layout.ddl).parquet(*paths)
 
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that some rows belong to."""
+        return distinct_values(rows, F.expr(self.layout.partition))
+
     def overwrite(self, rows: DataFrame, **properties: Any) -> None:
         """Replace all rows and all properties."""
         self._publish(self._write(rows), properties)
@@ -69,7 +74,7 @@ class StoredTable:
         self._publish({**self.folders, folder: folder}, {**self.properties, **properties})
 
     def replace_partitions(
-        self, partitions: Iterable[date], rows: DataFrame, **properties: Any
+        self, partitions: Iterable[Partition], rows: DataFrame, **properties: Any
     ) -> None:
         """Replace these partitions whole, even with no rows, and update the given properties."""
         replaced = set(map(str, partitions))
@@ -88,7 +93,7 @@ class StoredTable:
             merged = combine(self.read(), changes, self.layout.keys)
             self.overwrite(merged, **{**self.properties, **properties})
             return
-        touched = distinct_days(changes, F.expr(self.layout.partition))
+        touched = self.partitions_of(changes)
         merged = combine(self.read(touched), changes, self.layout.keys)
         self.replace_partitions(touched, merged, **properties)
 

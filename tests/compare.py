@@ -1,6 +1,8 @@
 """Comparing query results with their SQL definitions and with each other."""
 
+import inspect
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -9,8 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quartermark.definitions import duckdb_sql
+from quartermark.jobs.close import daily_close_run
 from quartermark.sources.schemas import FEEDS
 
+# The days that the SQL definitions are written for.
+DEFINED_DAYS = {"day": "20200828", "after": "20200331"}
+
+
+def as_defined(query: Callable) -> Callable:
+    """A query with the days of its SQL definition. That of the daily close finds its own day."""
+    wanted = () if query is daily_close_run else inspect.signature(query).parameters
+    return partial(query, **{name: day for name, day in DEFINED_DAYS.items() if name in wanted})
+
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run DuckDB SQL with a delivery's raw feeds as views."""

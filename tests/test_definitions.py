@@ -8,7 +8,7 @@ from quartermark.analytics import backtests, guidance, ownership, sectors
 from quartermark.analytics.peers import correlated_peers
 from quartermark.cli import catalog
 from quartermark.definitions import duckdb_sql
-from tests.compare import assert_same_rows, defined_result
+from tests.compare import as_defined, assert_same_rows, defined_result
 
 DEFINED = [query for query in catalog().values() if duckdb_sql(query)]
 
@@ -38,7 +38,7 @@ def results(spark, request, delivery):
     )
 
     def run(query):
-        return query(spark, delivery).toArrow()
+        return as_defined(query)(spark, delivery).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         return {query: pool.submit(run, query) for query in selected}

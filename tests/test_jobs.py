@@ -1,6 +1,5 @@
 """What the batch jobs leave in the warehouse when they are repeated, stopped and resumed."""
 
-import os
 from datetime import date
 
 import pytest
@@ -9,13 +8,14 @@ from pyspark.sql import functions as F
 from quartermark import MarketData
 from quartermark.analytics.quality import reconcile_period_income
 from quartermark.jobs import earnings, reports
-from quartermark.jobs.earnings import PERIOD_INCOME_CHANGES, ForecastConflictError
+from quartermark.jobs.earnings import PERIOD_INCOME_CHANGES, ForecastConflictError, MixedUnitsError
+from quartermark.jobs.progress import Progress, StaleDayError
 from quartermark.plans.earnings import build_period_income
 from quartermark.plans.report import build_report, report_days
 from quartermark.sources.market import FILING_FEEDS
 from quartermark.sources.schemas import PERIOD_INCOME, REPORT_STAT
 from tests.compare import assert_same_rows, defined_result, rows_of
-from tests.markets import market_of
+from tests.markets import FEEDS_OF_A, hostile_feeds, market_of
 
 WEEK = {"start": date(2020, 8, 24), "end": date(2020, 8, 30)}
 
@@ -37,6 +37,10 @@ def stop_at_report(monkeypatch, number):
     monkeypatch.setattr(reports, "build_report", build)
 
 
+def applied_through(warehouse):
+    return str(Progress.of(warehouse.table(PERIOD_INCOME)).applied_through)
+
+
 def whole_week(spark, folder):
     market = MarketData.from_folder(spark, folder)
     return build_report(market, build_period_income(market), report_days(market, **WEEK))
@@ -47,12 +51,12 @@ def test_an_update_can_be_repeated_and_an_old_day_changes_nothing(spark, hostile
     for day in ["20200828", "20200828", "20200331"]:
         table = earnings.update_period_income(spark, hostile, warehouse, day=day)
         assert_same_rows(table, expected)
-    assert warehouse.table(PERIOD_INCOME).properties["applied_through"] == "2020-08-28"
+    assert applied_through(warehouse) == "2020-08-28"
 
 
 def test_the_three_steps_one_by_one_equal_the_update(spark, hostile, warehouse):
     for step in (earnings.apply_forecasts, earnings.apply_flash_reports, earnings.apply_statements):
-        step(spark, hostile, warehouse)
+        step(spark, hostile, warehouse, day="20200828")
     expected = defined_result(earnings.update_period_income, hostile)
     assert_same_rows(warehouse.table(PERIOD_INCOME).read(), expected)
 
@@ -84,8 +88,8 @@ def test_a_revised_forecast_is_refused_skipped_or_applied(spark, warehouse, capl
 
 
 def test_catching_up_in_stages_equals_catching_up_at_once(spark, hostile, warehouse):
-    earnings.catch_up_updates(spark, hostile, warehouse, through="20200720")
-    assert warehouse.table(PERIOD_INCOME).properties["applied_through"] == "2020-07-20"
+    earnings.catch_up_updates(spark, hostile, warehouse, after="20200331", through="20200720")
+    assert applied_through(warehouse) == "2020-07-20"
     earnings.update_period_income(spark, hostile, warehouse, day="20200828")
     table = earnings.catch_up_updates(spark, hostile, warehouse)
     assert_same_rows(table, defined_result(earnings.catch_up_updates, hostile))
@@ -96,7 +100,7 @@ def test_catching_up_in_stages_equals_catching_up_at_once(spark, hostile, wareho
 
 
 def test_a_rebuild_ends_the_drift_of_the_updated_table(spark, hostile, warehouse):
-    earnings.catch_up_updates(spark, hostile, warehouse)
+    earnings.catch_up_updates(spark, hostile, warehouse, after="20200331")
     drift = reconcile_period_income(spark, hostile, warehouse)
     assert_same_rows(drift, defined_result(reconcile_period_income, hostile))
     earnings.rebuild_period_income(spark, hostile, warehouse)
@@ -104,17 +108,56 @@ def test_a_rebuild_ends_the_drift_of_the_updated_table(spark, hostile, warehouse
 
 
 def test_catching_up_does_not_guess_the_last_applied_day(spark, empty, warehouse):
-    earnings.rebuild_period_income(spark, empty, warehouse)
     with pytest.raises(ValueError, match="no last applied day"):
         earnings.catch_up_updates(spark, empty, warehouse)
 
 
-def test_a_table_with_mixed_units_warns_its_readers_until_it_is_rebuilt(spark, warehouse, caplog):
-    market = market_of(spark)
-    for job in (earnings.update_period_income, earnings.rebuild_period_income):
-        job(spark, market, warehouse)
-        earnings.stored_period_income(market, warehouse)
-        assert caplog.text.count("holds undivided profits") == 1
+def test_updates_go_on_from_the_newest_announcement_that_a_rebuild_saw(spark, hostile, warehouse):
+    in_spring = MarketData.from_folder(spark, hostile).through(date(2020, 3, 31))
+    earnings.rebuild_period_income(spark, in_spring, warehouse)
+    assert applied_through(warehouse) == "2020-03-31"
+    table = earnings.update_period_income(spark, hostile, warehouse, day="20211231")
+    assert_same_rows(table, defined_result(earnings.catch_up_updates, hostile))
+
+
+@pytest.mark.parametrize("feed", FILING_FEEDS)
+def test_filings_that_arrive_after_their_day_are_applied(spark, hostile, warehouse, feed):
+    feeds = hostile_feeds(seed=1)
+    incomplete = market_of(spark, **feeds | {feed: feeds[feed][::2]})
+    earnings.catch_up_updates(spark, incomplete, warehouse, after="20200331")
+    table = earnings.catch_up_updates(spark, hostile, warehouse)
+    assert_same_rows(table, defined_result(earnings.catch_up_updates, hostile))
+
+
+def test_a_single_step_for_a_day_that_has_passed_is_refused(spark, warehouse):
+    market = market_of(spark, **FEEDS_OF_A)
+    earnings.update_period_income(spark, market, warehouse)
+    version = warehouse.table(PERIOD_INCOME).version
+    with pytest.raises(StaleDayError, match="as of 2020-08-03"):
+        earnings.apply_statements(spark, market, warehouse, day="20200725")
+    assert warehouse.table(PERIOD_INCOME).version == version
+
+
+def test_reports_refuse_mixed_units_until_the_table_is_rebuilt(spark, warehouse):
+    counts = [*FEEDS_OF_A["dailybasic"], ("A", "20200724", 1e4, 1e4)]
+    market = market_of(spark, **FEEDS_OF_A | {"dailybasic": counts})
+
+    def trailing_earnings(**options):
+        report = reports.valuation_report(spark, market, warehouse, **options)
+        return rows_of(report.where("ts_code = 'A'"), "report_date", "sum_pre_quarter")
+
+    earnings.update_period_income(spark, market, warehouse, day="20200725")
+    with pytest.raises(MixedUnitsError):
+        trailing_earnings()
+    assert not warehouse.table(REPORT_STAT).exists
+    assert trailing_earnings(allow_mixed_units=True) == [(date(2020, 8, 3), pytest.approx(2e7))]
+    earnings.rebuild_period_income(spark, market, warehouse)
+    assert trailing_earnings() == [(date(2020, 8, 3), pytest.approx(1.0))]
+
+
+def test_without_prices_a_day_has_to_be_given(spark, empty):
+    with pytest.raises(ValueError, match="a day has to be given"):
+        reports.valuation_report(spark, empty)
 
 
 def test_a_report_replaces_its_own_date_and_no_other(spark, hostile, warehouse):
@@ -143,25 +186,17 @@ def test_a_stopped_backfill_resumes_after_its_completed_dates(
     assert_same_rows(warehouse.table(REPORT_STAT).read(), whole_week(spark, hostile))
 
 
-def test_a_close_run_that_stopped_between_its_writes_is_started_again(
-    spark, hostile, warehouse, monkeypatch
-):
-    stop_at_report(monkeypatch, 1)
-    with pytest.raises(Stopped):
-        reports.daily_close_run(spark, hostile, warehouse)
-    updated = warehouse.table(PERIOD_INCOME).read()
-    assert not warehouse.table(REPORT_STAT).exists
-
-    reports.daily_close_run(spark, hostile, warehouse)
-    assert_same_rows(warehouse.table(PERIOD_INCOME).read(), updated)
-    expected = defined_result(reports.daily_close_run, hostile)
-    assert_same_rows(warehouse.table(REPORT_STAT).read(), expected)
-
-
-def test_a_close_run_rejects_an_invalid_day_before_writing(spark, hostile, warehouse):
-    with pytest.raises(ValueError, match="not a day"):
-        reports.daily_close_run(spark, hostile, warehouse, day="20200230")
-    assert not os.path.exists(warehouse.path)
+def test_a_backfill_resumes_around_scattered_completed_dates(spark, hostile, warehouse):
+    market = MarketData.from_folder(spark, hostile)
+    days = report_days(market, "20200701")
+    whole = reports.backfill_reports(spark, market, start=days[0])
+    done = [day for place, day in enumerate(days) if place % 7 in (1, 2, 4)]
+    warehouse.table(REPORT_STAT).overwrite(
+        whole.where(F.col("report_date").isin(done)), completed=dict.fromkeys(map(str, done), 1)
+    )
+    reports.resume_backfill(spark, market, warehouse, start=days[0])
+    assert len(days) > 90
+    assert_same_rows(warehouse.table(REPORT_STAT).read(), whole)
 
 
 def test_a_refresh_brings_both_tables_up_to_date_once(spark, sample, warehouse):

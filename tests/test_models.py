@@ -18,11 +18,11 @@ from quartermark.models.guidance_miss import guidance_miss_model
 from quartermark.models.next_quarter import next_quarter_eps_model
 from quartermark.models.styles import valuation_clusters
 from quartermark.models.walk_forward import signal_table, walk_forward_return_model
-from quartermark.operators.regression import huber_lines, with_additive_fit
+from quartermark.operators.regression import UnsettledFitError, huber_lines, with_additive_fit
 from quartermark.sources.market import feed_path
 from quartermark.sources.schemas import FEEDS
-from tests.compare import assert_same_rows, run_sql
-from tests.markets import FEEDS_OF_A, frame, market_of
+from tests.compare import as_defined, assert_same_rows, run_sql
+from tests.markets import FEEDS_OF_A, frame, market_of, weekday_calendar
 
 LABELLED_VALUATIONS = f"""(
     SELECT v.*, market_segments_wind AS sector, area
@@ -69,6 +69,8 @@ def test_huber_lines_on_awkward_groups(spark):
     assert {line.key for line in lines} == groups.keys() - {"one x", "too few"}
     for line in lines:
         assert_least_huber_loss(*groups[line.key], line.intercept, line.slope, line.loss / 200)
+    with pytest.raises(UnsettledFitError, match="after 1 passes"):
+        huber_lines(rows, ["key"], delta=0.5, min_points=10, max_passes=1)
 
 
 @pytest.mark.parametrize("delivery", ["sample", "hostile"])
@@ -175,7 +177,7 @@ def test_styles_are_compact_and_settled(spark, sample):
         SELECT ts_code, ci_market_value, curr_pe, grossprofit_margin
         FROM ({duckdb_sql(valuation_report)})
         WHERE ci_market_value > 0 AND curr_pe > 0 AND grossprofit_margin BETWEEN 0 AND 1"""
-    result = valuation_clusters(spark, sample).toArrow()
+    result = valuation_clusters(spark, sample, day="20200828").toArrow()
     assert_same_rows(result.drop_columns("cluster_id"), run_sql(sample, sql))
 
     rows = result.to_pandas()
@@ -203,8 +205,10 @@ def test_walk_forward_equals_a_dense_fit_on_the_earlier_months(spark, hostile):
     examples = signal_table(MarketData.from_folder(spark, hostile)).toPandas()
     design = np.c_[np.ones(len(examples)), examples.iloc[:, 4:]]
     result = walk_forward_return_model(spark, hostile).toPandas()
-    assert set(result.rebalance_date) == set(sorted(set(examples.rebalance_date))[3:])
-    for month, scored in result.groupby("rebalance_date"):
+    assert len(result) == len(examples)
+    (_, untrained), *trained = result.groupby("rebalance_date")
+    assert set(untrained.training_rows) == set(untrained.predicted_return) == {0}
+    for month, scored in trained:
         past, now = examples.rebalance_date < month, examples.rebalance_date == month
         norms = np.linalg.norm(design[past], axis=0)
         scaled = design / np.where(norms > 0, norms, 1)
@@ -217,6 +221,26 @@ def test_walk_forward_equals_a_dense_fit_on_the_earlier_months(spark, hostile):
         assert list(in_order.place) == list(range(1, len(scored) + 1))
 
 
+def test_walk_forward_learns_a_planted_signal(spark):
+    rng = np.random.default_rng(0)
+    month_ends = list({day[:6]: day for day, is_open in weekday_calendar() if is_open}.values())
+    pledged = {f"S{number}": float(number) for number in range(60)}
+    daily = []
+    for code, ratio in pledged.items():
+        # Made up for the test: each point of pledged shares costs 0.2% a month.
+        prices = np.cumprod(1.06 - ratio / 500 + rng.normal(0, 0.02, len(month_ends)))
+        daily += [(code, *quote) for quote in zip(month_ends, prices)]
+    market = market_of(
+        spark,
+        basic=[(code,) for code in pledged],
+        trade_cal=weekday_calendar(),
+        daily=daily,
+        pledge_stat=[(code, "20190101", ratio) for code, ratio in pledged.items()],
+    )
+    result = walk_forward_return_model(spark, market).where("training_rows > 0").toPandas()
+    assert result.predicted_return.corr(result.forward_return) > 0.8
+
+
 def test_walk_forward_predictions_do_not_depend_on_the_future(spark, sample):
     cutoff = date(2019, 12, 31)
     market = MarketData.from_folder(spark, sample)
@@ -239,4 +263,4 @@ def test_walk_forward_predictions_do_not_depend_on_the_future(spark, sample):
     ],
 )
 def test_empty_feeds_give_no_rows(spark, empty, model):
-    assert model(spark, empty).collect() == []
+    assert as_defined(model)(spark, empty).collect() == []

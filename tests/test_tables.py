@@ -1,5 +1,6 @@
 """Stored tables change whole or not at all, and the load job accounts for every row."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermark.analytics.snapshots import fair_values
 from quartermark.jobs.load import load_market_tables
+from quartermark.sources.files import Files
 from quartermark.sources.schemas import FEEDS, Layout, SchemaError, columns
 from quartermark.sources.tables import ConcurrentWriteError
 from tests.compare import assert_same_rows, rows_of
@@ -96,3 +98,21 @@ def test_loading_stops_before_any_write_if_a_column_is_off(
         load_market_tables(spark, folder, warehouse)
     with pytest.raises(FileNotFoundError):
         warehouse.market().table("basic")
+
+
+def test_an_append_keeps_the_earlier_folders(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    table.append(frame(spark, DDL, ROWS[:1]))
+    folders = table.folders
+    table.append(frame(spark, DDL, ROWS[1:]))
+    assert folders.items() < table.folders.items()
+    assert rows_of(warehouse.table(PLAIN).read()) == ROWS
+
+
+def test_exactly_one_of_many_racing_writers_creates_a_file(spark, tmp_path):
+    files, texts = Files(spark, str(tmp_path)), [str(number) for number in range(8)]
+    with ThreadPoolExecutor(len(texts)) as pool:
+        for name in map(str, range(20)):
+            won = list(pool.map(files.create, [name] * len(texts), texts))
+            assert [text for text, created in zip(texts, won) if created] == [files.read(name)]
+    assert len(files.names("")) == 20
