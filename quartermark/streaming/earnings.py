@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermark.jobs.earnings import merge_earnings
-from quartermark.operators.keyed import distinct_days
+from quartermark.operators.asof import History, asof_join
+from quartermark.operators.intervals import value_changes
+from quartermark.operators.keyed import add_distinct, stack
 from quartermark.operators.lineage import broadcast_if_small, checkpoint
-from quartermark.plans import updates
+from quartermark.plans import histories, updates
 from quartermark.plans.earnings import STANDARD, EarningsRules
 from quartermark.plans.filings import (
     PERIOD_KEYS,
@@ -17,12 +19,44 @@ from quartermark.plans.filings import (
     guidance_band,
 )
 from quartermark.sources.market import MarketData
-from quartermark.sources.schemas import PERIOD_INCOME
+from quartermark.sources.schemas import PERIOD_INCOME, Layout, columns
 from quartermark.sources.warehouse import Target, Warehouse, open_warehouse
 from quartermark.streaming.intake import ALL_AVAILABLE, Intake
+from quartermark.streaming.lookups import lookup_table
 
-# A period's forecasts are spread over this many join keys. Stored stream state depends on it.
-_SALTS = 8
+_BY_SECURITY = "pmod(xxhash64(ts_code), 32)"
+_BY_QUARTER = "trunc(period, 'quarter')"
+
+FILING_LOG = Layout(
+    "filing_log",
+    columns(
+        """ts_code string, period date, ann_date date, step int, profit double, profit_l double,
+        profit_u double"""
+    ),
+    partition=_BY_SECURITY,
+)
+
+SHARE_CHANGES = Layout(
+    "share_changes",
+    columns("ts_code string, share_date date, total_share double"),
+    partition=_BY_SECURITY,
+)
+
+# A row has the columns of a forecast or those of a flash report.
+GUIDANCE_AND_FLASHES = Layout(
+    "guidance_and_flashes",
+    columns(
+        """ts_code string, period date, forecast_date date, flash_date date, guidance_low double,
+        guidance_high double, n_income double"""
+    ),
+    partition=_BY_QUARTER,
+)
+
+GUIDANCE_BREACHES = Layout(
+    "guidance_breaches",
+    {**GUIDANCE_AND_FLASHES.columns, "direction": "string"},
+    partition=_BY_QUARTER,
+)
 
 
 def stream_period_income(
@@ -37,38 +71,40 @@ def stream_period_income(
 
     The table always equals what daily updates would have made of the filings seen so far.
     """
-    market, warehouse = MarketData.from_folder(spark, source), open_warehouse(spark, warehouse)
+    warehouse = open_warehouse(spark, warehouse)
     filings = updates.announcements(intake.feeds(spark, source))
     writer = filings.writeStream.foreachBatch(
-        lambda batch, _: apply_filings(batch, market, warehouse, rules)
+        lambda batch, _: apply_filings(batch, source, warehouse, rules)
     )
     intake.run(writer, warehouse.table(PERIOD_INCOME).path)
     return warehouse.table(PERIOD_INCOME).read()
 
 
 def apply_filings(
-    batch: DataFrame, market: MarketData, warehouse: Warehouse, rules: EarningsRules = STANDARD
+    batch: DataFrame, folder: str | os.PathLike, warehouse: Warehouse, rules: EarningsRules
 ) -> None:
     """Log a batch of filings and replay the history of the securities in it.
 
-    A late filing can change every later row of its security, hence the replay. The log keeps each
-    filing's share count, so that is looked up once. Repeats in the log are harmless, which makes
-    it safe to deliver a batch twice.
+    A late filing can change every later row of its security, hence the replay. Only the buckets of
+    those securities are read, and only the years in which a row changed are rewritten. The log
+    holds each filing once, which makes it safe to deliver a batch twice.
     """
-    arrived = checkpoint(updates.distinct_announcements(batch))
-    days = distinct_days(arrived, "ann_date")
-    if not days:
+    arrived, log = checkpoint(updates.distinct_announcements(batch)), warehouse.table(FILING_LOG)
+    if not (buckets := log.partitions_of(arrived)):
         return
-    table = warehouse.table(PERIOD_INCOME)
-    log_path = f"{table.path}/filings"
-    counted = updates.with_shares_when_announced(arrived, market.through(days[-1]), days)
-    counted.write.mode("append").parquet(log_path)
+    logged = updates.distinct_announcements(log.read(buckets).unionByName(arrived))
+    log.replace_partitions(buckets, logged)
 
     filers = broadcast_if_small(arrived.select("ts_code").distinct())
-    log = market.spark.read.schema(counted.schema).parquet(log_path)
-    history = updates.distinct_announcements(log.join(filers, "ts_code", "left_semi"))
+    shares = lookup_table(warehouse.table(SHARE_CHANGES), folder, ["dailybasic"], _share_changes)
+    table = warehouse.table(PERIOD_INCOME)
+    filings, counts, stored = (
+        rows.join(filers, "ts_code", "left_semi")
+        for rows in (log.read(buckets), shares.read(buckets), table.read())
+    )
+    history = asof_join(filings, History(counts, "share_date", is_reduced=True), "ann_date")
     changes = updates.apply_in_order(updates.proposed_rows(history, rules), rules=rules)
-    merge_earnings(table, checkpoint(updates.final_rows(changes)), rules)
+    merge_earnings(table, checkpoint(updates.final_rows(changes).exceptAll(stored)), rules)
 
 
 def stream_guidance_breaches(
@@ -81,9 +117,10 @@ def stream_guidance_breaches(
 ) -> DataFrame:
     """Append an alert whenever a flash profit falls outside recent guidance; return all alerts.
 
-    Either filing may arrive first and however late, so the join keeps every distinct one as state.
+    Either filing may arrive first and however late. So the filings are kept in a table and not as
+    stream state, and a batch reads only the quarters that it is about.
     """
-    feeds = intake.feeds(spark, source)
+    warehouse, feeds = open_warehouse(spark, warehouse), intake.feeds(spark, source)
     guidance = (
         bounded_forecasts(feeds)
         .withColumns(guidance_band())
@@ -94,24 +131,45 @@ def stream_guidance_breaches(
         .withColumnsRenamed({"end_date": "period", "ann_date": "flash_date"})
         .where(F.col("n_income").isNotNull())
     )
-    one_salt = F.pmod(F.hash(*guidance.columns), F.lit(_SALTS))
-    every_salt = F.explode(F.lit(list(range(_SALTS))))
-    alerts = (
-        guidance.dropDuplicates()
-        .withColumn("salt", one_salt)
-        .join(flashes.dropDuplicates().withColumn("salt", every_salt), [*PERIOD_KEYS, "salt"])
+    writer = stack([guidance, flashes]).writeStream.foreachBatch(
+        lambda batch, _: raise_alerts(batch, warehouse, max_age_days)
+    )
+    intake.run(writer, warehouse.table(GUIDANCE_BREACHES).path)
+    return warehouse.table(GUIDANCE_BREACHES).read()
+
+
+def raise_alerts(batch: DataFrame, warehouse: Warehouse, max_age_days: int) -> None:
+    """Store a batch of forecasts and flash reports, and add its periods' new breaches.
+
+    Both tables are sets, so a batch that is delivered twice adds nothing.
+    """
+    arrived, filings = checkpoint(batch.distinct()), warehouse.table(GUIDANCE_AND_FLASHES)
+    if not (quarters := filings.partitions_of(arrived)):
+        return
+    filings.replace_partitions(quarters, add_distinct(filings.read(quarters), arrived))
+
+    known = filings.read(quarters).join(arrived.select(*PERIOD_KEYS), PERIOD_KEYS, "left_semi")
+    guidance_day, flash_day = [*PERIOD_KEYS, "forecast_date"], [*PERIOD_KEYS, "flash_date"]
+    guidance = known.select(*guidance_day, "guidance_low", "guidance_high").dropna()
+    flashes = known.select(*flash_day, "n_income").dropna()
+    # Days are paired first, so that a busy period's filings are joined by day and not in one task.
+    days = (
+        guidance.select(*guidance_day)
+        .distinct()
+        .join(flashes.select(*flash_day).distinct(), PERIOD_KEYS)
         .where(F.datediff("flash_date", "forecast_date").between(0, max_age_days))
-        .select(
-            *PERIOD_KEYS,
-            "forecast_date",
-            "flash_date",
-            "guidance_low",
-            "guidance_high",
-            "n_income",
-            against_guidance("n_income").alias("direction"),
-        )
+    )
+    breaches = (
+        days.join(guidance, guidance_day)
+        .join(flashes, flash_day)
+        .withColumn("direction", against_guidance("n_income"))
         .where(F.col("direction") != "within")
     )
-    path = f"{open_warehouse(spark, warehouse).path}/guidance_breaches"
-    intake.run(alerts.writeStream.format("parquet").option("path", f"{path}/data"), path)
-    return spark.read.schema(alerts.schema).parquet(f"{path}/data")
+    alerts = warehouse.table(GUIDANCE_BREACHES)
+    new = GUIDANCE_BREACHES.bind(breaches).exceptAll(alerts.read(quarters))
+    alerts.merge(checkpoint(new), add_distinct)
+
+
+def _share_changes(market: MarketData) -> DataFrame:
+    counts = histories.total_shares(market)
+    return value_changes(counts.rows, counts.key, counts.values, counts.time)

@@ -1,23 +1,25 @@
 """Streams of closing prices and share counts."""
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark.functions.dates import is_among
+from quartermark.functions.dates import day_literal
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
 from quartermark.jobs.earnings import stored_period_income
-from quartermark.operators.asof import History, latest_rows, timeline
-from quartermark.operators.keyed import distinct_days
+from quartermark.operators.asof import History, asof_join, latest_rows, timeline
 from quartermark.operators.lineage import checkpoint
 from quartermark.plans import histories
-from quartermark.plans.report import valuation_inputs, with_fair_values
+from quartermark.plans.prices import daily_closes
+from quartermark.plans.report import fair_value, valuation_inputs, with_target_multiple
 from quartermark.plans.universe import in_universe
 from quartermark.sources.market import MarketData
-from quartermark.sources.schemas import Layout, columns
+from quartermark.sources.schemas import PERIOD_INCOME, Layout, columns
 from quartermark.sources.warehouse import Target, Warehouse, open_warehouse
 from quartermark.streaming.intake import ALL_AVAILABLE, Intake
+from quartermark.streaming.lookups import lookup_table
 
 LATEST_QUOTES = Layout(
     "latest_quotes",
@@ -35,7 +37,16 @@ DAILY_VALUATIONS = Layout(
         ci_market_value double, curr_pe double, val_m double, pd double"""
     ),
     keys=("ts_code", "trade_date"),
-    partition="trunc(trade_date, 'month')",
+    partition="trade_date",
+)
+
+VALUATION_INPUTS = Layout(
+    "valuation_inputs",
+    columns(
+        """ts_code string, valid_from date, valid_to date, sum_pre_quarter double,
+        float_share double, grossprofit_margin double"""
+    ),
+    partition="year(coalesce(valid_to, DATE '9999-12-31'))",
 )
 
 
@@ -70,38 +81,55 @@ def stream_valuations(
     intake: Intake = ALL_AVAILABLE,
 ) -> DataFrame:
     """Value each security as its close arrives, as that day's report would; return the table."""
-    market, warehouse = MarketData.from_folder(spark, source), open_warehouse(spark, warehouse)
-    closes = histories.prices(intake.feeds(spark, source)).rows
+    warehouse = open_warehouse(spark, warehouse)
+    closes = intake.feeds(spark, source).table("daily")
     writer = closes.writeStream.foreachBatch(
-        lambda batch, _: value_closes(batch, market, warehouse, model)
+        lambda batch, _: value_closes(batch, source, warehouse, model)
     )
     intake.run(writer, warehouse.table(DAILY_VALUATIONS).path)
     return warehouse.table(DAILY_VALUATIONS).read()
 
 
 def value_closes(
-    batch: DataFrame,
-    market: MarketData,
-    warehouse: Warehouse,
-    model: ValuationModel = DEFAULT_MODEL,
+    batch: DataFrame, folder: str | os.PathLike, warehouse: Warehouse, model: ValuationModel
 ) -> None:
-    """Value the days that a batch of closes falls on, and rewrite only their months.
+    """Value the days that a batch of closes falls on, and rewrite only those.
 
     The closes stored for those days take part, and the greatest stands. So neither the order of
     batches nor their repetition matters.
     """
-    days = distinct_days(batch, "price_date")
-    if not days:
+    arrived, table = checkpoint(daily_closes(batch)), warehouse.table(DAILY_VALUATIONS)
+    if not (days := table.partitions_of(arrived)):
         return
-    table = warehouse.table(DAILY_VALUATIONS)
-    months = {day.replace(day=1) for day in days}
-    stored, is_touched = table.read(months), is_among("trade_date", days)
-    earlier = stored.where(is_touched).withColumnRenamed("trade_date", "price_date")
-    closes = History(earlier.select(*batch.columns).unionByName(batch), "price_date")
-
-    inputs = valuation_inputs(market, stored_period_income(market, warehouse), days[-1], model)
-    states = timeline([closes, *(history.thinned_for(days) for history in inputs)])
-    quoted = in_universe(states.where(F.col("price_date") == F.col("valid_from")), market)
-    valued = with_fair_values(quoted, model).withColumnRenamed("price_date", "trade_date")
-    rows = stored.where(~is_touched).unionByName(DAILY_VALUATIONS.bind(valued))
-    table.replace_partitions(months, rows)
+    market = MarketData.from_folder(warehouse.spark, folder)
+    earlier = table.read(days).select(*arrived.columns)
+    closes = in_universe(earlier.unionByName(arrived), market).withColumnRenamed("price", "close")
+
+    first, last = day_literal(days[0]), day_literal(days[-1])
+    in_effect = (F.col("valid_from") <= last) & (F.isnull("valid_to") | (F.col("valid_to") >= first))
+    inputs = _stored_inputs(market, folder, warehouse, model, days[0]).where(in_effect)
+    inputs = inputs.drop("valid_to").withColumnRenamed("valid_from", "changed")
+    quoted = asof_join(daily_closes(closes), History(inputs, "changed", is_reduced=True), "trade_date")
+    valued = with_target_multiple(quoted, model)
+    valued = valued.withColumns(fair_value("sum_pre_quarter", "curr_pe", "val_m", "pd"))
+    table.replace_partitions(days, valued)
+
+
+def _stored_inputs(
+    market: MarketData,
+    folder: str | os.PathLike,
+    warehouse: Warehouse,
+    model: ValuationModel,
+    since: date,
+) -> DataFrame:
+    """The timeline of earnings, float and margin, without the years that ended before ``since``."""
+    earnings = stored_period_income(market, warehouse)
+    table = lookup_table(
+        warehouse.table(VALUATION_INPUTS),
+        folder,
+        ["dailybasic", "finaindicator"],
+        lambda static: timeline(valuation_inputs(static, earnings, date.max, model)),
+        warehouse.table(PERIOD_INCOME).version,
+        model.band_rank,
+    )
+    return table.read(year for year in table.folders if int(year) >= since.year)

@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries, repeats and restarts do not change a stream's result."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -7,11 +8,25 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quartermark.sources.schemas import PERIOD_INCOME
 from quartermark.sources.tables import StoredTable
 from quartermark.streaming.dealings import WEEKLY_DEALINGS, stream_weekly_dealings
-from quartermark.streaming.earnings import stream_guidance_breaches, stream_period_income
+from quartermark.streaming.earnings import (
+    FILING_LOG,
+    GUIDANCE_AND_FLASHES,
+    GUIDANCE_BREACHES,
+    SHARE_CHANGES,
+    stream_guidance_breaches,
+    stream_period_income,
+)
 from quartermark.streaming.intake import Intake
-from quartermark.streaming.quotes import stream_latest_quotes, stream_valuations
+from quartermark.streaming.quotes import (
+    DAILY_VALUATIONS,
+    LATEST_QUOTES,
+    VALUATION_INPUTS,
+    stream_latest_quotes,
+    stream_valuations,
+)
 from tests.compare import assert_same_rows, defined_result, rows_of
 from tests.markets import hostile_feeds, write_feeds
 
@@ -32,7 +47,7 @@ def deliveries(stream):
 
 
 @pytest.mark.parametrize("stream", STREAMED_FEEDS)
-def test_late_and_repeated_rows_across_restarts(spark, warehouse, tmp_path, stream):
+def test_late_and_repeated_rows_in_old_files_across_restarts(spark, warehouse, tmp_path, stream):
     static, parts = deliveries(stream)
     folder = write_feeds(tmp_path / "feeds", static | parts[0])
     assert_same_rows(stream(spark, folder, warehouse), defined_result(stream, folder))
@@ -40,13 +55,27 @@ def test_late_and_repeated_rows_across_restarts(spark, warehouse, tmp_path, stre
     repeats = {name: rows[:50] for name, rows in parts[0].items()}
     for number, part in enumerate([*parts[1:], repeats], start=1):
         write_feeds(folder, part, str(number))
+        months_ago = time.time() - number * 31 * 86_400
+        for file in folder.glob(f"*/{number}.parquet"):
+            os.utime(file, (months_ago, months_ago))
     result = stream(spark, folder, warehouse, intake=Intake(max_files=2))
     assert_same_rows(result, defined_result(stream, folder))
 
 
-@pytest.mark.parametrize("stream", list(STREAMED_FEEDS)[:-1])
+@pytest.mark.parametrize(
+    "stream, last_written",
+    [
+        (stream_period_income, FILING_LOG),
+        (stream_period_income, PERIOD_INCOME),
+        (stream_valuations, DAILY_VALUATIONS),
+        (stream_latest_quotes, LATEST_QUOTES),
+        (stream_weekly_dealings, WEEKLY_DEALINGS),
+        (stream_guidance_breaches, GUIDANCE_AND_FLASHES),
+        (stream_guidance_breaches, GUIDANCE_BREACHES),
+    ],
+)
 def test_a_batch_that_is_delivered_again_counts_once(
-    spark, warehouse, tmp_path, monkeypatch, stream
+    spark, warehouse, tmp_path, monkeypatch, stream, last_written
 ):
     static, parts = deliveries(stream)
     folder = write_feeds(tmp_path / "feeds", static | parts[0])
@@ -54,7 +83,7 @@ def test_a_batch_that_is_delivered_again_counts_once(
 
     def publish_and_stop(table, *state):
         publish(table, *state)
-        if stream is not stream_valuations or table.layout.partition:
+        if table.layout is last_written:
             raise RuntimeError("stopped before the progress was recorded")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -63,6 +92,49 @@ def test_a_batch_that_is_delivered_again_counts_once(
     assert_same_rows(stream(spark, folder, warehouse), defined_result(stream, folder))
 
 
+@pytest.mark.parametrize(
+    "stream, feed, row, rewritten",
+    [
+        (
+            stream_period_income,
+            "express",
+            ("0000001.XA", "20210801", "20210630", 1e6),
+            [(SHARE_CHANGES, 0), (FILING_LOG, 1), (PERIOD_INCOME, 1)],
+        ),
+        (
+            stream_valuations,
+            "daily",
+            ("0000001.XA", "20200828", 99.0),
+            [(PERIOD_INCOME, 0), (VALUATION_INPUTS, 0), (DAILY_VALUATIONS, 1)],
+        ),
+        (
+            stream_guidance_breaches,
+            "express",
+            ("0000001.XA", "20200828", "20200630", 9e9),
+            [(GUIDANCE_AND_FLASHES, 1), (GUIDANCE_BREACHES, 1)],
+        ),
+    ],
+)
+def test_a_batch_of_one_row_scans_no_share_counts_and_rewrites_one_partition(
+    spark, warehouse, tmp_path, stream, feed, row, rewritten
+):
+    folder = write_feeds(tmp_path / "feeds", hostile_feeds(seed=2))
+    stream(spark, folder, warehouse)
+    before = [warehouse.table(layout).folders for layout, _ in rewritten]
+    expected = defined_result(stream, write_feeds(folder, {feed: [row]}, "1"))
+
+    # Deliberately corrupted, with its size and time unchanged, so that any scan would fail.
+    counts = folder / "dailybasic.parquet" / "0.parquet"
+    status = counts.stat()
+    counts.write_bytes(bytes(status.st_size))
+    os.utime(counts, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    assert_same_rows(stream(spark, folder, warehouse), expected)
+    for folders, (layout, count) in zip(before, rewritten, strict=True):
+        assert len(folders) > 1
+        assert len(warehouse.table(layout).folders.items() - folders.items()) == count
+
+
 def test_a_late_dealing_rewrites_only_its_own_quarter(spark, warehouse, tmp_path):
     lots = [("A", "20190106", "IN", 5.0), ("A", "20200828", "DE", 2.0)]
     folder = write_feeds(tmp_path / "feeds", {"stk_holdertrade": lots})
