@@ -136,4 +136,9 @@ def _per_day(history: History, slot: str) -> DataFrame:
     if history.is_steady and not history.read_days:
         changes = value_changes(history.rows, history.key, history.values, history.time)
         return _packed(replace(history, rows=changes), slot)
+    if len(history.values) == 1 and not history.read_days:
+        # The maximum of a plain value is found by hashing, that of a struct only by sorting.
+        (value,) = history.values
+        days = history.rows.groupBy(history.key, history.time).agg(F.max(value).alias(value))
+        return _packed(replace(history, rows=days), slot)
     return _packed(history, slot).groupBy(history.key, "valid_from").agg(F.max(slot).alias(slot))

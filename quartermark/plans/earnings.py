@@ -138,9 +138,15 @@ def with_spanning_shares(periods: DataFrame, market: MarketData) -> DataFrame:
     )
 
 
-def with_latest_shares(periods: DataFrame, market: MarketData) -> DataFrame:
-    """Add the latest ``shares`` at each ``period``, or the earliest if there are none by then."""
-    counted = asof_join(periods, histories.total_shares(market), "period", or_earliest=True)
+def with_latest_shares(
+    periods: DataFrame, market: MarketData, counts: History | None = None
+) -> DataFrame:
+    """Add the latest ``shares`` at each ``period``, or the earliest if there are none by then.
+
+    A plan that reads the share counts anyway passes them as ``counts``, so they are scanned once.
+    """
+    counts = counts or histories.total_shares(market)
+    counted = asof_join(periods, counts, "period", or_earliest=True)
     return counted.withColumnRenamed("total_share", "shares")
 
 

@@ -13,7 +13,7 @@ from quartermark.functions.dates import is_among, look_up_day
 from quartermark.functions.ratios import relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel
 from quartermark.operators.asof import History, timeline
-from quartermark.operators.intervals import day_end_versions
+from quartermark.operators.intervals import day_end_versions, value_changes
 from quartermark.operators.windows import with_running_top
 from quartermark.plans import histories
 from quartermark.plans.earnings import TRAILING_PERIODS, with_latest_shares
@@ -24,14 +24,14 @@ from quartermark.plans.universe import in_universe
 from quartermark.sources.market import MarketData
 
 
-def published_earnings(market: MarketData) -> DataFrame:
+def published_earnings(market: MarketData, counts: History | None = None) -> DataFrame:
     """``trailing_eps`` and ``latest_period`` as known from one statement day to the next."""
     versions = statement_versions(market).where(F.col("period") <= F.col("ann_date"))
     version = F.struct("period", "ann_date", F.try_divide("profit", "shares").alias("eps"))
     arrival = Window.partitionBy("ts_code").orderBy("ann_date", "period")
     newest = [f"newest_{rank}" for rank in range(TRAILING_PERIODS)]
     known = with_running_top(
-        with_latest_shares(versions, market), arrival, version, "period", newest
+        with_latest_shares(versions, market, counts), arrival, version, "period", newest
     )
     return day_end_versions(known, ["ts_code"], "ann_date", then_by="period").select(
         "ts_code",
@@ -42,16 +42,19 @@ def published_earnings(market: MarketData) -> DataFrame:
     )
 
 
-def earnings_history(market: MarketData) -> History:
+def earnings_history(market: MarketData, counts: History | None = None) -> History:
     """``trailing_eps``, in effect from the day it was published."""
     published = F.col("valid_from").alias("published")
-    rows = published_earnings(market).select("ts_code", published, "trailing_eps")
+    rows = published_earnings(market, counts).select("ts_code", published, "trailing_eps")
     return History(rows, "published", is_reduced=True)
 
 
 def published_inputs(market: MarketData) -> list[History]:
     """What a valuation needs besides the price, each in effect from its publication."""
-    return [earnings_history(market), histories.share_counts(market), histories.margins(market)]
+    daily = histories.share_counts(market)
+    changes = value_changes(daily.rows, daily.key, daily.values, daily.time)
+    counts = History(changes.where(F.col("ts_code").isNotNull()), daily.time, is_reduced=True)
+    return [earnings_history(market, counts), counts, histories.margins(market)]
 
 
 def quote_timeline(

@@ -8,6 +8,8 @@ import pytest
 from quartermark import MarketData
 from quartermark.analytics import backtests, earnings, ownership, sectors, snapshots, trading
 from quartermark.analytics.quality import REPORT_FEEDS
+from quartermark.operators.asof import timeline
+from quartermark.plans import histories
 from quartermark.plans.earnings import build_period_income
 from quartermark.plans.report import build_report
 from quartermark.plans.updates import replay
@@ -91,10 +93,27 @@ def test_windows_after_an_asof_join_reuse_its_shuffle(spark, sample, plan, query
 
 
 def test_the_cutoff_day_reaches_the_scans_of_text_dates(spark, sample, plan):
-    text = plan(snapshots.market_snapshot(spark, sample))
+    text = plan(snapshots.market_snapshot(spark, sample, day="20200828"))
     assert text.count("LessThanOrEqual(trade_date,20200828)") == 2
 
 
 def test_a_screen_is_cut_to_its_top_places_before_the_shuffle(spark, sample, plan):
     text = plan(sectors.undervalued_screen(spark, sample))
     assert below(r"Exchange hashpartitioning\(sector", text) == ["WindowGroupLimit"]
+
+
+def test_the_closes_of_all_days_are_reduced_by_hashing(spark, sample, plan):
+    text = plan(timeline([histories.prices(MarketData.from_folder(spark, sample))]))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_point_in_time_valuations_scan_the_share_counts_once(spark, sample, plan, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    text = plan(backtests.point_in_time_valuations(spark, sample))
+    assert text.count("/dailybasic.parquet") == 1
+
+
+def test_an_update_runs_its_windows_over_the_filers_only(spark, sample, plan):
+    market = MarketData.from_folder(spark, sample)
+    text = plan(replay(market, build_period_income(market), since=date(2020, 8, 28)))
+    assert text.index("LeftSemi") > text.index("Window") and text.count("LeftSemi") >= 2
