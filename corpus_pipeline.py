@@ -17,6 +17,9 @@ from quartermark.llm.rows import read_table
 from quartermark.llm.scratch import Scratch, store
 from quartermark.llm.secret_scan import redact_secrets
 
+# A passage of over 50 words has this many bytes, even at five bytes a word.
+PASSAGE_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the adaptive quality rules reject, null and empty ones included."""
@@ -30,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs twice, and drop documents left with no word."""
-    return _with_lengths(remove_repeats(docs).where(F.col("text").rlike(r"\S")))
+    return _with_lengths(remove_repeats(docs, PASSAGE_BYTES).where(F.col("text").rlike(r"\S")))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
