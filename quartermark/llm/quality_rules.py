@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartermark.llm.rows import enclose, fingerprint, release, text_of
+from quartermark.llm.rows import computed_once, enclose, fingerprint, release, text_of
 from quartermark.llm.scratch import store
 from quartermark.operators.lineage import broadcast_if_small
 
@@ -190,8 +190,7 @@ def _repeated_words(phrases: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     placed = F.transform(phrases, lambda text, i: F.struct(text.alias("phrase"), i.alias("place")))
-    # Passing a value through a one-element array computes it once, however often it is used.
-    count = F.transform(F.transform(F.array(F.sort_array(placed)), repeated_places), covered)[0]
+    count = computed_once(computed_once(F.sort_array(placed), repeated_places), covered)
     return F.when(F.size(F.array_distinct(phrases)) < F.size(phrases), count).otherwise(0)
 
 

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from quartermark.llm.anchors import Segmenter
 from quartermark.llm.batches import Rows, map_rows, map_sorted
-from quartermark.llm.rows import digest, enclose, fingerprint, release, text_of
+from quartermark.llm.rows import computed_once, digest, enclose, fingerprint, release, text_of
 from quartermark.llm.run_length_index import RunLengthIndex
 from quartermark.llm.scratch import Scratch, store
-from quartermark.llm.spans import between, cut_out, merged, span
+from quartermark.llm.spans import between, cut_bytes, merged, span
 from quartermark.operators.lineage import broadcast_if_small
 
 MIN_LENGTH = 400
@@ -65,12 +65,15 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     A character that a span covers in part goes as well, so texts stay valid. Null stays null.
     """
     rows = enclose(documents, doc_id=F.col("doc_id"), text=F.col("text"))
-    data = F.col("text").cast("binary")
-    gaps = F.transform(
-        between(F.col("spans"), F.octet_length(data)),
-        lambda gap: span(_character_edge(data, gap.start, 1), _character_edge(data, gap.end, -1)),
-    )
-    kept = F.when(F.size("spans") > 0, _joined(data, gaps)).otherwise(F.col("text"))
+
+    def remainder(data: Column) -> Column:
+        def narrowed(gap: Column) -> Column:
+            return span(_character_edge(data, gap.start, 1), _character_edge(data, gap.end, -1))
+
+        return _joined(data, F.transform(between(F.col("spans"), F.length(data)), narrowed))
+
+    text = F.col("text")
+    kept = F.when(F.size("spans") > 0, computed_once(text.cast("binary"), remainder)).otherwise(text)
     return release(mark_repeats(rows, min_length), text=kept)
 
 
@@ -114,12 +117,10 @@ class _Search:
             .groupBy("key")
             .agg(F.collect_set(F.struct("anchor", "start", "size")).alias("cuts"))
         )
-        return (
-            texts.join(wanted, "key")
-            .select("key", "data", F.inline("cuts"))
-            .withColumn("data", F.substring("data", F.col("start") + 1, F.col("size")))
-            .withColumn("segment", digest(F.col("data")))
-        )
+        spans = F.transform("cuts", lambda cut: span(cut.start, cut.start + cut.size))
+        each = F.inline(F.arrays_zip("cuts", cut_bytes(F.col("data"), spans).alias("data")))
+        segments = texts.join(wanted, "key").select("key", each)
+        return segments.select("key", "cuts.*", "data", digest(F.col("data")).alias("segment"))
 
     def _crowded_anchors(self, segments: DataFrame) -> DataFrame:
         distinct = segments.select("anchor", "segment", "size").distinct()
@@ -165,7 +166,7 @@ def _long_matches(segments: dict[bytes, bytes], min_length: int) -> Iterator[tup
 
 
 def _joined(data: Column, gaps: Column) -> Column:
-    return F.array_join(cut_out(data, gaps).cast("array<string>"), "")
+    return F.array_join(cut_bytes(data, gaps).cast("array<string>"), "")
 
 
 def _character_edge(data: Column, place: Column, step: int) -> Column:

@@ -1,5 +1,7 @@
 """Column helpers that let the corpus operators accept tables with any ids and extra columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def fingerprint(*names: str) -> Column:
     return digest(F.concat(*parts))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where an array function inside would compute or copy it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:
     """Move the caller's columns into the struct ``row``, where no working column can clash."""
     named = (value.alias(name) for name, value in working.items())

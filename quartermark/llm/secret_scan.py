@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quartermark.llm.rows import enclose, release, text_of
 from quartermark.llm.scratch import Scratch, releasing_shuffles
-from quartermark.llm.spans import between, cut_out
+from quartermark.llm.spans import between, cut_text
 from quartermark.operators.lineage import BROADCAST_ROWS, new_folder
 from quartermark.sources.schemas import Layout
 from quartermark.sources.tables import StoredTable
@@ -123,7 +123,7 @@ def redact_secrets(
     """Replace each run of ``find_secrets`` findings in ``text`` by a mark. Null stays null."""
     found = find_secrets(enclose(versions, text=F.col("text")), ledger, rules)
     text, findings = F.col("text"), F.col("findings")
-    redacted = F.array_join(cut_out(text, between(findings, F.length(text))), mark)
+    redacted = F.array_join(cut_text(text, between(findings, F.length(text))), mark)
     return release(found, text=F.when(F.size(findings) > 0, redacted).otherwise(text))
 
 

@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quartermark.llm.rows import computed_once
+
+_UTF32_ORDER_MARK = b"\0\0\xfe\xff"
+
 
 def span(start: Column, end: Column) -> Column:
     """One span."""
@@ -30,6 +34,20 @@ def merged(spans: Column) -> Column:
     return F.zip_with(F.slice(gaps["end"], 1, runs), F.slice(gaps["start"], 2, runs), span)
 
 
-def cut_out(data: Column, spans: Column) -> Column:
-    """What each span covers of a text, counted in code points, or of bytes."""
-    return F.transform(spans, lambda one: F.substring(data, one.start + 1, one.end - one.start))
+def cut_bytes(data: Column, spans: Column) -> Column:
+    """What each span covers of some bytes."""
+
+    def cut(whole: Column) -> Column:
+        return F.transform(spans, lambda at: F.substring(whole, at.start + 1, at.end - at.start))
+
+    return computed_once(data, cut)
+
+
+def cut_text(text: Column, spans: Column) -> Column:
+    """What each span covers of a text, counted in code points.
+
+    The cuts are made in UTF-32, because in UTF-8 each would have to count from the text's start.
+    """
+    widened = F.transform(spans, lambda at: span(4 * at.start, 4 * at.end))
+    parts = cut_bytes(F.encode(text, "UTF-32"), widened)
+    return F.transform(parts, lambda p: F.decode(F.concat(F.lit(_UTF32_ORDER_MARK), p), "UTF-32"))
