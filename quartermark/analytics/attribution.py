@@ -26,9 +26,9 @@ def upside_attribution(
 ) -> DataFrame:
     """Split each month's change in upside into the effects of price, float, margin and earnings.
 
-    An input's effect is the change in upside when it is switched to its new value, averaged over all
-    orders of switching (its Shapley value). So the effects add up to ``new_pd - old_pd``, and an
-    input that did not move has none. A security needs an upside on both month ends.
+    An input's effect is the change in upside when it is switched to its new value, averaged over
+    all orders of switching (its Shapley value). So the effects add up to ``new_pd - old_pd``, and
+    an input that did not move has none. A security needs an upside on both month ends.
     """
     market = open_market(spark, source)
     month_ends = market.calendar.month_ends()

@@ -1,9 +1,9 @@
 """Jobs that maintain ``period_income``, the table of quarterly earnings per share.
 
-The table records its ``Progress``, so an update never skips a day or lets an old day overwrite newer
-results. If filings have arrived for days that are already applied, the update starts again from the
-last rebuild. One that finds no progress first builds the table from the history before its day.
-What the latest update did to each key, including the forecasts that it skipped, is stored in
+The table records its ``Progress``, so an update never skips a day or lets an old day overwrite
+newer results. If filings have arrived for days that are already applied, the update starts again
+from the last rebuild. One that finds no progress first builds the table from the history before its
+day. What the latest update did to each key, including the forecasts that it skipped, is stored in
 ``period_income_changes``. A day that is left out is the last one with a price.
 """
 

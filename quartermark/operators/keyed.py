@@ -46,5 +46,5 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def add_distinct(current: DataFrame, arrived: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The union of two sets of rows. It can stand in for ``upsert`` where the whole row is the key."""
+    """The union of two sets of rows. It stands in for ``upsert`` if the whole row is the key."""
     return current.unionByName(arrived).distinct()

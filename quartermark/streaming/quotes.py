@@ -105,11 +105,11 @@ def value_closes(
     earlier = table.read(days).select(*arrived.columns)
     closes = in_universe(earlier.unionByName(arrived), market).withColumnRenamed("price", "close")
 
-    first, last = day_literal(days[0]), day_literal(days[-1])
-    in_effect = (F.col("valid_from") <= last) & (F.isnull("valid_to") | (F.col("valid_to") >= first))
-    inputs = _stored_inputs(market, folder, warehouse, model, days[0]).where(in_effect)
-    inputs = inputs.drop("valid_to").withColumnRenamed("valid_from", "changed")
-    quoted = asof_join(daily_closes(closes), History(inputs, "changed", is_reduced=True), "trade_date")
+    ended = F.coalesce(F.col("valid_to") < day_literal(days[0]), F.lit(False))
+    inputs = _stored_inputs(market, folder, warehouse, model, days[0])
+    inputs = inputs.where(~ended & (F.col("valid_from") <= day_literal(days[-1]))).drop("valid_to")
+    history = History(inputs.withColumnRenamed("valid_from", "changed"), "changed", is_reduced=True)
+    quoted = asof_join(daily_closes(closes), history, "trade_date")
     valued = with_target_multiple(quoted, model)
     valued = valued.withColumns(fair_value("sum_pre_quarter", "curr_pe", "val_m", "pd"))
     table.replace_partitions(days, valued)

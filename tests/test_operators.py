@@ -213,3 +213,12 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         lineage.shared_folder(spark)
+
+
+def test_lookups_centuries_apart_are_thinned_only_up_to_the_first(spark, events):
+    days = [day(5), day(12), date(2999, 1, 1)]
+    history = History(frame(spark, EVENTS, events), "day").thinned_for(days)
+    assert history.read_days == (day(5),)
+    points = frame(spark, "ts_code string, asked date", [("a", on) for on in days])
+    expected = [("a", on, *latest(events, "a", on)) for on in days]
+    assert rows_of(asof_join(points, history, "asked")) == expected

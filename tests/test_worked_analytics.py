@@ -20,7 +20,7 @@ JANUARY, FEBRUARY, MARCH = "20200131", "20200228", "20200331"
 
 
 def market_earning(spark, eps, **more):
-    """Securities with 100 million shares and a neutral margin: at a price of 9, the multiple is 30."""
+    """Securities with 1e8 shares and a neutral margin: at a price of 9, the multiple is 30."""
     feeds = {
         "basic": [(code,) for code in eps],
         "trade_cal": weekday_calendar(),
@@ -42,8 +42,8 @@ def near(*rows):
 def test_a_restatement_changes_trailing_earnings_only_from_its_own_day(spark):
     restated = [("A", "20200601", "20190930", 2, 0.0)]
     market = market_of(spark, **FEEDS_OF_A | {"income": FEEDS_OF_A["income"] + restated})
-    known = rows_of(earnings.point_in_time_eps(spark, market), "valid_from", "valid_to", "trailing_eps")
-    assert known[2:] == near(
+    known = earnings.point_in_time_eps(spark, market)
+    assert rows_of(known, "valid_from", "valid_to", "trailing_eps")[2:] == near(
         (date(2019, 10, 25), date(2020, 1, 24), None),
         (date(2020, 1, 25), date(2020, 4, 24), 1.0),
         (date(2020, 4, 25), date(2020, 5, 31), 1.0),
@@ -70,11 +70,16 @@ def test_a_period_goes_from_forecast_to_flash_report_to_statement(spark):
 
 def test_quintiles_follow_upside_and_sell_a_suspended_security_at_its_last_price(spark):
     eps = {"A": 0.15, "B": 0.27, "C": 0.45, "D": 0.6, "E": 0.9}
-    exits = [("A", FEBRUARY, 4.5), ("B", FEBRUARY, 9.9), ("C", "20200210", 18.0), ("E", FEBRUARY, 0.0)]
+    exits = [("A", FEBRUARY, 4.5), ("B", FEBRUARY, 9.9), ("C", "20200210", 18.0)]
+    exits += [("E", FEBRUARY, 0.0)]
     market = market_earning(spark, eps, daily=[(code, JANUARY, 9.0) for code in eps] + exits)
     result = backtests.upside_quintile_backtest(spark, market)
     assert rows_of(result, "quintile", "mean_pd", "mean_return", "growth") == near(
-        (1, -0.5, -0.5, 0.5), (2, -0.1, 0.1, 1.1), (3, 0.5, 1.0, 2.0), (4, 1.0, 0, 1), (5, 2.0, 0, 1)
+        (1, -0.5, -0.5, 0.5),
+        (2, -0.1, 0.1, 1.1),
+        (3, 0.5, 1.0, 2.0),
+        (4, 1.0, 0, 1),
+        (5, 2.0, 0, 1),
     )
 
 
@@ -128,7 +133,8 @@ def test_only_valued_securities_see_ahead_and_the_others_name_what_they_lack(spa
 
 def test_a_year_to_date_total_is_compared_with_its_quarters(spark):
     totals = [("A", "20200120", "20190630", 1, 5e7), ("A", "20200120", "20191231", 1, 8e7)]
-    found = diagnostics.year_to_date_mismatches(spark, market_earning(spark, {"A": 1.0}, income=totals))
+    market = market_earning(spark, {"A": 1.0}, income=totals)
+    found = diagnostics.year_to_date_mismatches(spark, market)
     assert rows_of(found) == [("A", date(2019, 12, 31), 8e7, 1e8, 0.25)]
 
 
