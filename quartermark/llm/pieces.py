@@ -38,6 +38,7 @@ from quartermark.llm.vocabulary import read_tokenizer
 BLOCK_BYTES = 16 << 20
 _ROW_BYTES = 64
 
+_BATCH_ROWS = 256
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _MARKER = "▁"
 
@@ -52,9 +53,13 @@ def encode_pieces(
     documents: DataFrame,
     model_path: str | os.PathLike | None = None,
     block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """(``doc_id``, ``ids``) for each row: the library's ids of its text, without begin or end ids.
 
+    ``round_trip`` adds the ``text`` of ``decode_pieces`` in the same task, which saves sending all
+    ids to a second Python process.
+
     Whole texts are encoded; a null or empty one has no ids. Ids may be null or shared, repeated rows
     are all returned, other columns are ignored, and no rows give no rows. ``block_bytes`` bounds a
     task's memory and does not change the result. A model whose pieces cross markers, or that
@@ -82,13 +87,19 @@ def encode_pieces(
         return _ask(block, shards)
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assemble(block, answers, shards, end)
+        ids = _assemble(block, answers, shards, end)
+        pa.default_memory_pool().release_unused()
+        columns = {"doc_id": block["doc_id"], "ids": ids}
+        if round_trip:
+            columns["text"] = _decode(SentencePieceProcessor(model_proto=model), ids)
+        return pa.Table.from_batches(pa.table(columns).to_batches(_BATCH_ROWS))
 
     lists = by_block.applyInArrow(ask, "shard long, asker long, chunks binary")
     segment = partial(_segment, model=model, end=end)
     table = map_sorted(lists, ["shard"], [], segment, "shard long, asker long, ids binary")
     joined = by_block.cogroup(table.groupBy("asker"))
-    return joined.applyInArrow(assemble, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", text string" if round_trip else "")
+    return joined.applyInArrow(assemble, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | os.PathLike | None = None) -> DataFrame:
@@ -102,8 +113,7 @@ def decode_pieces(encoded: DataFrame, model_path: str | os.PathLike | None = Non
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            yield pa.array([_decode(processor, ids) for ids in batch], pa.string())
+        return (_decode(processor, batch) for batch in batches)
 
     return encoded.withColumn("text", decode(F.col("ids").cast("array<int>")))
 
@@ -174,7 +184,7 @@ def _segment(lists: Rows, model: bytes, end: np.unsignedinteger) -> Rows:
             yield shard, asker, zstandard.compress(b"".join(map(table.__getitem__, chunks)))
 
 
-def _assemble(block: pa.Table, answers: pa.Table, shards: int, end: np.unsignedinteger) -> pa.Table:
+def _assemble(block: pa.Table, answers: pa.Table, shards: int, end: np.unsignedinteger) -> pa.Array:
     chunks = _Chunks(block, shards)
     packed = answers.sort_by("shard")["ids"].to_pylist()
     stream = np.frombuffer(b"".join(map(zstandard.decompress, packed)), end.dtype)
@@ -182,15 +192,18 @@ def _assemble(block: pa.Table, answers: pa.Table, shards: int, end: np.unsignedi
     offsets = np.append(0, ends - np.arange(len(ends)))
     placed = pa.ListArray.from_arrays(offsets, stream[stream != end]).take(chunks.positions)
     offsets, ids = placed.offsets.take(chunks.text_edges), placed.values.cast(pa.int32())
-    return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)})
+    return pa.ListArray.from_arrays(offsets, ids)
+
 
+def _decode(processor: SentencePieceProcessor, encoded: pa.Array) -> pa.Array:
+    def text(ids: pa.ListScalar) -> str:
+        values = ids.values.drop_null().to_numpy() if ids.is_valid else ()
+        if not len(values):
+            return ""
+        is_known = (values >= 0) & (values < processor.vocab_size())
+        return processor.decode(np.where(is_known, values, processor.unk_id()))
 
-def _decode(processor: SentencePieceProcessor, ids: pa.ListScalar) -> str:
-    values = ids.values.drop_null().to_numpy() if ids.is_valid else ()
-    if not len(values):
-        return ""
-    is_known = (values >= 0) & (values < processor.vocab_size())
-    return processor.decode(np.where(is_known, values, processor.unk_id()))
+    return pa.array(map(text, encoded), pa.string(), size=len(encoded))
 
 
 def _values(array: pa.Array, step: int = 1 << 16) -> Iterator[bytes]:

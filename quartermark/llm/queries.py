@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quartermark.llm.near_duplicates import near_duplicate_groups
 from quartermark.llm.neighbours import nearest_neighbours
 from quartermark.llm.packing import pack_documents
-from quartermark.llm.pieces import decode_pieces, encode_pieces
+from quartermark.llm.pieces import encode_pieces
 from quartermark.llm.quality_rules import COUNTS, judge_documents
 from quartermark.llm.ranker import document_features, fit_on_labels, rank_documents
 from quartermark.llm.repeats import kept_bytes, mark_repeats
@@ -119,7 +119,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, their digest and that of their decoding."""
-    return decode_pieces(encode_pieces(read_table(spark, folder, "documents"))).select(
+    return encode_pieces(read_table(spark, folder, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -36,8 +36,9 @@ def test_awkward_long_and_repeated_rows(spark, library, block_bytes):
     rows = with_clashing_columns(documents(spark, texts, ids))
     found = decode_pieces(encode_pieces(rows, block_bytes=block_bytes)).collect()
     encoded = [library.encode(text or "") for text in texts]
-    expected = zip(ids, encoded, map(library.decode, encoded), strict=True)
-    assert in_any_order(found) == in_any_order(expected)
+    expected = in_any_order(zip(ids, encoded, map(library.decode, encoded), strict=True))
+    assert in_any_order(found) == expected
+    assert in_any_order(encode_pieces(rows, round_trip=True).collect()) == expected
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
