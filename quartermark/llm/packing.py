@@ -63,13 +63,15 @@ def pack_examples(
 ) -> DataFrame:
     """Pack tokenized examples (``doc_id``, ``input_ids``, ``loss_mask``); one row per piece.
 
-    A piece holds the ``length`` tokens from ``start`` on of an example with ``doc_tokens``, and lies
-    at ``offset`` in the sequence ``sequence_id``. ``ids`` are little-endian 32-bit integers, and
-    ``loss_mask`` has one byte per token. An example is cut only if it exceeds a limit on its own.
+    A piece holds the ``length`` tokens from ``start`` on of an example with ``doc_tokens``, and
+    lies at ``offset`` in the sequence ``sequence_id``. ``ids`` are little-endian 32-bit integers,
+    and ``loss_mask`` has one byte per token. An example is cut only if it exceeds a limit on its
+    own.
 
     Null tokens are left out, so a null or empty example has no piece. A token without a mask value
-    bears loss. Ids may be null or shared, a repeated row is packed again, and ties go to the smaller
-    id. Other columns are ignored. The result does not depend on the partitioning of the input.
+    bears loss. Ids may be null or shared, a repeated row is packed again, and ties go to the
+    smaller id. Other columns are ignored. The result does not depend on the partitioning of the
+    input.
     """
     tokens = F.coalesce(F.col("input_ids").cast("array<int>"), F.array())
     mask = F.col("loss_mask").cast("array<boolean>")

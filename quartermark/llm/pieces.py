@@ -60,10 +60,10 @@ def encode_pieces(
     ``round_trip`` adds the ``text`` of ``decode_pieces`` in the same task, which saves sending all
     ids to a second Python process.
 
-    Whole texts are encoded; a null or empty one has no ids. Ids may be null or shared, repeated rows
-    are all returned, other columns are ignored, and no rows give no rows. ``block_bytes`` bounds a
-    task's memory and does not change the result. A model whose pieces cross markers, or that
-    rewrites text, raises ValueError.
+    Whole texts are encoded; a null or empty one has no ids. Ids may be null or shared, repeated
+    rows are all returned, other columns are ignored, and no rows give no rows. ``block_bytes``
+    bounds a task's memory and does not change the result. A model whose pieces cross markers, or
+    that rewrites text, raises ValueError.
     """
     model = read_tokenizer(model_path, _DEFAULT_MODEL)
     processor = SentencePieceProcessor(model_proto=model)

@@ -139,7 +139,8 @@ def judge_documents(
     """Judge each row of ``documents`` (``doc_id``, ``text``, ``lang``, ``source``).
 
     Returns ``key``, ``doc_id``, the ``COUNTS``, ``base_failed``, ``outliers`` (the measures by
-    which any other text fails) and ``kept``. ``earlier`` holds past deliveries' sketches to merge in.
+    which any other text fails) and ``kept``. ``earlier`` holds past deliveries' sketches to merge
+    in.
 
     Whole texts are measured; a null text is empty and fails the base rules. A null language or
     source is a group like any other. A value on a threshold passes. Ids may be null or shared, each

@@ -72,8 +72,8 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
 
         return _joined(data, F.transform(between(F.col("spans"), F.length(data)), narrowed))
 
-    text = F.col("text")
-    kept = F.when(F.size("spans") > 0, computed_once(text.cast("binary"), remainder)).otherwise(text)
+    cut = computed_once(F.col("text").cast("binary"), remainder)
+    kept = F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))
     return release(mark_repeats(rows, min_length), text=kept)
 
 

@@ -51,13 +51,11 @@ class Rule:
 
 
 # Assignments to names such as "password", cloud access key ids and long hexadecimal strings.
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE_RULES = (
-    Rule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_length=12,
-    ),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -102,8 +100,9 @@ def find_secrets(
     """Bring the ledger up to date and add ``findings`` to every row of ``versions``.
 
     A row is one version of a path: a ``text`` and any other columns, which are carried along unread
-    except that an earlier ``findings`` is replaced. A finding has a ``kind``, and a ``start`` and an
-    exclusive ``end`` in code points. They are ordered by start, and ties by the order of ``rules``.
+    except that an earlier ``findings`` is replaced. A finding has a ``kind``, and a ``start`` and
+    an exclusive ``end`` in code points. They are ordered by start, and ties by the order of
+    ``rules``.
 
     Whole texts are scanned, a null one as empty. Repeated rows all get the findings of their blob.
     With no rows the ledger stays as it is.
@@ -136,7 +135,7 @@ def _gathered(arrays: str) -> Column:
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger rows for (blob, text, rule_versions). A match ends at the sum of all lengths so far."""
+    """Ledger rows for (blob, text, rule_versions). Running lengths give the offsets."""
     matches = F.flatten(F.array_compact(F.array(*map(_matches, dict.fromkeys(rules)))))
     so_far = Window.partitionBy("blob", "rule_version").orderBy("place")
     placed = blobs.select("blob", "rule_versions", F.inline_outer(matches)).withColumn(

@@ -28,10 +28,10 @@ def assign_shards(
     """Add each row's ``curve_index``, its ``shard`` and its ``slot`` there, gapless from 0.
 
     The shards' row counts differ by at most one, so a crowded cell is cut like any other run.
-    ``dimensions`` may be of any ordered type and get ``2 ** bits`` cells each; null is in the first.
-    Ties on the curve go by ``doc_id``, null first, and then by a hash of the row. Every row is kept,
-    repeated ones too, and its other columns are carried along unread, except that those with the
-    three new names are replaced.
+    ``dimensions`` may be of any ordered type and get ``2 ** bits`` cells each; null is in the
+    first. Ties on the curve go by ``doc_id``, null first, and then by a hash of the row. Every row
+    is kept, repeated ones too, and its other columns are carried along unread, except that those
+    with the three new names are replaced.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("there must be a shard, and from 1 to 63 bits over all dimensions")
@@ -87,7 +87,7 @@ def write_shards(
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
-    """The places of rows of coordinates on the curve (Skilling, "Programming the Hilbert curve")."""
+    """The places of rows of coordinates on the curve, by Skilling's method (2004)."""
     axes = np.array(points.T, np.int64)
     for level in range(bits - 1, 0, -1):
         finer = (1 << level) - 1

@@ -22,7 +22,7 @@ _BYTE_CLASSES = {
     "non_ascii": bytes(range(0x80, 0x100)),
 }
 
-_MEMBERS = np.array([[byte in members for byte in range(256)] for members in _BYTE_CLASSES.values()])
+_MEMBERS = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_CLASSES.values()])
 
 FEATURES = (
     *_BYTE_CLASSES,
@@ -38,7 +38,7 @@ FEATURES = (
 
 
 def text_features(data: bytes) -> np.ndarray:
-    """The ``FEATURES`` of a UTF-8 text: shares from 0 to 1, then sizes. All are 0 if it is empty."""
+    """The ``FEATURES`` of a UTF-8 text: shares from 0 to 1, then sizes; all 0 if it is empty."""
     words = data.split()
     lines = [line for line in data.splitlines() if line.strip()]
     n_words, n_lines, uses = max(len(words), 1), max(len(lines), 1), Counter(words)

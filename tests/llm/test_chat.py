@@ -1,7 +1,7 @@
 """Chat windows: the template, the budget and the loss mask. All conversations are made up."""
 
 from hashlib import sha256
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 from hypothesis import given
@@ -71,7 +71,7 @@ def test_a_long_conversation_keeps_its_context_and_learns_each_reply_once(spark)
         assert context == ([turns[0], *turns[seen - 2 : seen]] if seen else [])
         assert len(window.input_ids) <= budget.tokens and not window.over_budget
         assert tokenizer.decode(window.input_ids) == window.text
-        targets = [one for one, loss in zip(window.input_ids, window.loss_mask, strict=True) if loss]
+        targets = list(compress(window.input_ids, window.loss_mask))
         replies = (escape(text) for role, text in new if role == "assistant")
         assert tokenizer.decode(targets) == "".join(replies)
         seen += len(new)
@@ -83,7 +83,7 @@ def test_awkward_rows_come_back_in_a_defined_order(spark):
     rows += [(1, 0, "tool[TEXT]", "a"), (1, 1, "system", "late"), (1, 2**62, "system", "later")]
     rows += [(2, i, "assistant", text) for i, text in enumerate(AWKWARD_TEXTS)]
     rows += [(3, 5, "assistant", f"tie {i:03}") for i in range(100)]
-    rows += [(4, 0, "user", "more"), (4, 1, "assistant", prose(1, 50_000)), (4, 2, "user", "thanks")]
+    rows += [(4, 0, "user", "more"), (4, 1, "assistant", prose(1, 50_000)), (4, 2, "user", "ok")]
     given_rows = with_clashing_columns(table(spark, TURNS, rows[::-1]))
     windows = format_conversations(given_rows, WindowBudget(section_turns=4))
     assert_round_trip(windows, rows)

@@ -74,7 +74,8 @@ def test_sets_at_the_threshold_share_a_band_and_unrelated_ones_do_not(shared, ow
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(120)] + [(500, leaf) for leaf in range(400, 600)]
     with Scratch(spark, "test") as scratch:
-        labels = dict(connected_components(table(spark, "left long, right long", links), scratch).collect())
+        components = connected_components(table(spark, "left long, right long", links), scratch)
+        labels = dict(components.collect())
     assert len({labels[node] for node in range(121)}) == 1
     assert {labels[node] for node in range(400, 600)} == {labels[500]} != {labels[0]}
 

@@ -17,7 +17,8 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 
 def recall(found, ids, vectors, k):
     """The share of true neighbours in rows that are also checked for their order and scores."""
-    units, place = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), dict(zip(ids, range(len(ids))))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    place = {vec_id: i for i, vec_id in enumerate(ids)}
     hits = 0
     for query in {row[0] for row in found}:
         cosines = units @ units[place[query]]
@@ -46,7 +47,7 @@ def test_probing_starts_at_the_own_bucket_and_only_ever_adds_new_ones(hashes):
 
 def test_clustered_vectors_need_few_probes_and_small_cells_change_nothing(spark, caplog):
     random = np.random.default_rng(1)
-    vectors = np.repeat(random.normal(size=(40, 24)), 25, axis=0) + random.normal(0, 0.1, (1000, 24))
+    vectors = random.normal(np.repeat(random.normal(size=(40, 24)), 25, axis=0), 0.1)
     rows = table(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
     with caplog.at_level("INFO", "quartermark"):
         whole, split = (
@@ -68,7 +69,8 @@ def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_id(spark):
 
 def test_unusable_vectors_take_no_part_and_all_of_few_candidates_are_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e300, 4e300]), (2, [-1e-300]), (2, [-1.0, 5.0])]
+    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e300, 4e300])]
+    usable += [(2, [-1e-300]), (2, [-1.0, 5.0])]
     rows = table(spark, EMBEDDINGS, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, start=10)])
     rows = with_clashing_columns(rows)
     found = nearest_neighbours(rows, rows.where("vec_id IS NULL OR vec_id NOT IN (1, 2)"), 5)

@@ -106,7 +106,8 @@ def test_all_three_limits_hold_at_once_and_partitioning_does_not_matter(spark):
 
 
 def test_null_tokens_are_left_out_and_missing_mask_values_bear_loss(spark):
-    examples = [(1, None, None), (2, [], [True]), (3, [5, None, 6, 7], [False, True, None]), (4, [8], None)]
+    examples = [(1, None, None), (2, [], [True]), (3, [5, None, 6, 7], [False, True, None])]
+    examples += [(4, [8], None)]
     pieces = pack_examples(table(spark, EXAMPLES, examples))
     assert rows_of(pieces, "doc_id", "length", "loss_mask") == [(3, 3, b"\0\1\1"), (4, 1, b"\1")]
 

@@ -48,7 +48,8 @@ def test_no_text_gives_no_ids(spark, texts):
 
 def test_decoding_null_and_unknown_ids(spark, library):
     word = library.encode("word")
-    encoded = table(spark, "doc_id long, ids array<int>", [(0, None), (1, [None, *word]), (2, [-1, 10**6])])
+    rows = [(0, None), (1, [None, *word]), (2, [-1, 10**6])]
+    encoded = table(spark, "doc_id long, ids array<int>", rows)
     decoded = rows_of(decode_pieces(encoded), "doc_id", "text")
     assert decoded == [(0, ""), (1, "word"), (2, library.decode([library.unk_id()] * 2))]
 

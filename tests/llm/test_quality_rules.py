@@ -47,11 +47,12 @@ def test_hand_worked_counts(spark):
         "no " * 200_000: (200_000, 400_000, 0, 0, 200_000, True),
     }
     judged = judge_documents(documents(spark, list(cases)))
-    assert [row[1:] for row in rows_of(judged, "doc_id", *COUNTS, "base_failed")] == [*cases.values()]
+    found = rows_of(judged, "doc_id", *COUNTS, "base_failed")
+    assert [row[1:] for row in found] == list(cases.values())
 
 
 def test_sketches_merge_exactly_and_give_quartiles_to_one_percent(spark):
-    texts = [" ".join(word * (1 + seed % 9) for word in prose(seed, 30).split()) for seed in range(201)]
+    texts = [" ".join(word * (1 + i % 9) for word in prose(i, 30).split()) for i in range(201)]
     whole, *parts = (
         sketch_measures(measure_documents(documents(spark, part)))
         for part in (texts, texts[:70], texts[70:])

@@ -46,7 +46,8 @@ def test_preferences_order_unseen_documents_and_the_quantile_cuts_the_weakest(sp
     # Made up for the test: the higher a text's id within its ten, the more of it is corrupted.
     texts = [prose(i, 120).replace(" ", "## ", 11 * (i % 10)) for i in range(100)]
     features = document_features(documents(spark, texts))
-    pairs = [(i, j) for i in range(80) for j in range(80) if i % 10 < j % 10] + [(None, 1), (1, 999)]
+    pairs = [(i, j) for i in range(80) for j in range(80) if i % 10 < j % 10]
+    pairs += [(None, 1), (1, 999)]
     ranker = fit_on_preferences(features, table(spark, PREFERENCES, pairs), max_examples=1000)
     ranked = rank_documents(features, ranker, drop_share=0.305)
     unseen = [score for _, score in rows_of(ranked, "doc_id", "score")[90:]]
@@ -96,9 +97,7 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample, tmp_path):
         ids = [one["doc_id"] for one in labels if one["quality"] == quality]
         assert np.mean([found[i].predicted == quality for i in ids if is_held_out(i)]) >= 0.9
 
-    flipped = [
-        one | {"quality": 1 - one["quality"]} if is_held_out(one["doc_id"]) else one for one in labels
-    ]
+    flipped = [one | {"quality": one["quality"] ^ is_held_out(one["doc_id"])} for one in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     texts = pq.read_table(sample / "documents.parquet", columns=["doc_id", "text"])
     pq.write_table(texts, tmp_path / "documents.parquet")

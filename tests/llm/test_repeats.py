@@ -29,7 +29,9 @@ REPETITIVE_BYTES = st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes
 
 def repeated_spans(texts, length):
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[i : i + length]) for i in range(len(data) - length + 1)] for data in encoded]
+    windows = [
+        [hash(data[i : i + length]) for i in range(len(data) - length + 1)] for data in encoded
+    ]
     counts = Counter(window for own in windows for window in own)
     for data, own in zip(encoded, windows, strict=True):
         covered = bytearray(len(data))
@@ -52,7 +54,7 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
     suffixes = {(i, at): data[at:] for i, data in enumerate(strings) for at in range(len(data))}
     expected = {
         place: max(
-            (len(commonprefix([own, other])) for there, other in suffixes.items() if there != place),
+            (len(commonprefix([own, other])) for at, other in suffixes.items() if at != place),
             default=0,
         )
         for place, own in suffixes.items()

@@ -23,7 +23,7 @@ from tests.llm.corpora import (
 def assert_even_runs(assigned, shards):
     rows = rows_of(assigned, "shard", "slot", "curve_index")
     sizes = Counter(shard for shard, *_ in rows)
-    assert [row[:2] for row in rows] == [(s, slot) for s in range(shards) for slot in range(sizes[s])]
+    assert [row[:2] for row in rows] == [(s, i) for s in range(shards) for i in range(sizes[s])]
     assert np.ptp([sizes[shard] for shard in range(shards)]) <= 1
     assert [row[2] for row in rows] == sorted(row[2] for row in rows)
 
@@ -43,7 +43,8 @@ def test_a_filter_on_either_column_needs_a_quarter_of_the_files(spark, tmp_path)
     files = write_shards(rows, path, 16, ["source", "weight"]).collect()
     assert sum(file.rows for file in files) == len(grid)
     for name, value in [("source", "site11"), ("weight", 2.0**29)]:
-        assert len({one.shard for one in files if one.least[name] <= value <= one.greatest[name]}) == 4
+        needed = {one.shard for one in files if one.least[name] <= value <= one.greatest[name]}
+        assert len(needed) == 4
     assert rows_of(spark.read.parquet(path), *rows.columns) == grid
 
 
@@ -56,7 +57,7 @@ def test_a_crowded_cell_is_cut_evenly_whatever_the_partitioning(spark, configure
 
 
 def test_nulls_repeated_rows_and_fewer_rows_than_shards(spark):
-    given = [(None,) * 5, (1, "", None, "a", 0), (1, "", None, "a", 0), (2, prose(1, 50_000), None, "", 9)]
+    given = [(None,) * 5, *[(1, "", None, "a", 0)] * 2, (2, prose(1, 50_000), None, "", 9)]
     assigned = assign_shards(with_clashing_columns(table(spark, DOCUMENTS, given)), 8)
     assert_even_runs(assigned, 8)
     assert in_any_order(row[:5] for row in assigned.collect()) == in_any_order(given)
@@ -72,5 +73,6 @@ def test_no_rows_give_no_rows(spark, tmp_path):
 def test_the_sample_corpus_is_sharded_whole(spark, sample):
     assigned = curve_shards(spark, sample)
     assert_even_runs(assigned, 8)
-    sizes = ((row["doc_id"], len(row["text"].encode()) + 1) for row in sample_rows(sample, "documents"))
+    rows = sample_rows(sample, "documents")
+    sizes = ((row["doc_id"], len((row["text"] or "").encode()) + 1) for row in rows)
     assert rows_of(assigned, "doc_id", "size") == sorted(sizes)
