@@ -17,7 +17,6 @@ from itertools import batched, groupby, islice
 from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +76,8 @@ def format_conversations(
     role and text; a repeated row is another turn. Rows with a null id are one conversation. Other
     columns are ignored, and no rows give no windows.
     """
-    tokenizer = conversations.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer_path))
     order = ["is_new", F.asc_nulls_last("turn"), "role", "text"]
-    windows = partial(_format_sections, budget=budget, tokenizer=tokenizer)
+    windows = partial(_format_sections, budget=budget, tokenizer=ByteBpe(tokenizer_path))
     sections = _sections(conversations, budget)
     return map_sorted(sections, ["conv_id", "section"], order, windows, _WINDOWS)
 
@@ -137,9 +135,9 @@ def _sections(conversations: DataFrame, budget: WindowBudget) -> DataFrame:
     return rows.withColumn("is_new", F.lit(True)).union(context.withColumn("is_new", F.lit(False)))
 
 
-def _format_sections(rows: Rows, budget: WindowBudget, tokenizer: Broadcast) -> Rows:
+def _format_sections(rows: Rows, budget: WindowBudget, tokenizer: ByteBpe) -> Rows:
     for section, own in groupby(rows, itemgetter(0, 1)):
-        for number, window in enumerate(_format_section(own, budget, tokenizer.value)):
+        for number, window in enumerate(_format_section(own, budget, tokenizer)):
             yield *section, number, *window
 
 

@@ -16,7 +16,6 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +92,7 @@ def pack_documents(
 
     All tokens bear loss, and a null text is empty. Texts are tokenized after the one shuffle.
     """
-    tokenizer = documents.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer_path))
-    tokenize = partial(_text_tokens, tokenizer=tokenizer, end_id=end_id)
+    tokenize = partial(_text_tokens, tokenizer=ByteBpe(tokenizer_path), end_id=end_id)
     tokens = F.octet_length(text_of()) / _BYTES_PER_TOKEN
     return _pack(documents, text_of(), F.ceil(tokens), tokenize, limits, pool_pieces)
 
@@ -170,6 +168,6 @@ def _given_tokens(content: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.array(content["ids"], np.int32), np.array(content["mask"], bool)
 
 
-def _text_tokens(text: str, tokenizer: Broadcast, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.append(tokenizer.value.encode(text), end_id)
+def _text_tokens(text: str, tokenizer: ByteBpe, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.append(tokenizer.encode(text), end_id)
     return ids, np.ones(len(ids), bool)
