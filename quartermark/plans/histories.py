@@ -57,7 +57,10 @@ def holder_counts(market: MarketData) -> History:
 
 def dealings(market: MarketData) -> History:
     """``trade_num``, the signed volume of one shareholder dealing rather than a day's total."""
-    rows = market.table("stk_holdertrade").withColumnRenamed("ann_date", "trade_ann_date")
+    lots = market.table("stk_holdertrade").withColumnRenamed("ann_date", "trade_ann_date")
+    # A day has many lots. Hashing leaves few of them for the sort that finds the greatest row.
+    days = lots.groupBy("ts_code", "trade_ann_date", "in_de")
+    rows = days.agg(F.max("change_vol").alias("change_vol"))
     return History(rows.withColumn("trade_num", signed_volume()), "trade_ann_date")
 
 

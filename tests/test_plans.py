@@ -107,6 +107,12 @@ def test_the_closes_of_all_days_are_reduced_by_hashing(spark, sample, plan):
     assert "HashAggregate" in text and "SortAggregate" not in text
 
 
+def test_dealings_are_reduced_by_hashing_before_any_sort(spark, sample, plan):
+    dealings = histories.dealings(MarketData.from_folder(spark, sample))
+    text = plan(timeline([dealings.read_on([date(2020, 8, 28)])]))
+    assert text.index("HashAggregate") > text.rindex("Sort")
+
+
 def test_point_in_time_valuations_scan_the_share_counts_once(spark, sample, plan, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     text = plan(backtests.point_in_time_valuations(spark, sample))
