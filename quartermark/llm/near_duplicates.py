@@ -62,15 +62,15 @@ def near_duplicate_groups(
         described = map_rows(texts, describe, schema)
         rows = scratch.store(described.withColumn("node", F.monotonically_increasing_id()))
         sets = scratch.store(_distinct_sets(rows))
-        members = scratch.store(_shared_buckets(sets))
+        members = scratch.store(_shared_buckets(sets, scratch))
         candidates = scratch.store(
             sets.join(members, "node", "left_semi")
             .join(texts.select("key", "data"), "key")
             .dropDuplicates(["node"])
         )
-        links = _links_to_pivots(members, candidates, similarity)
+        links = _links_to_pivots(members, candidates, similarity, scratch)
         first = scratch.store(connected_components(links, scratch))
-        tiles = _open_tiles(members, candidates, first, block_shingles)
+        tiles = _open_tiles(members, candidates, first, block_shingles, scratch)
         second = connected_components(_links_in_tiles(tiles, candidates, similarity), scratch)
         labels = sets.select("set", F.col("node").alias("component"))
         labels = relabel(relabel(labels, "component", first), "component", second)
@@ -96,15 +96,15 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("size") > 0).groupBy("set").agg(first).select("set", "first.*")
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
+def _shared_buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """(bucket, node, crowd) for the buckets whose crowd is two sets or more."""
     entries = sets.select(F.explode("buckets").alias("bucket"), "node")
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    return entries.join(crowds.where(F.col("crowd") > 1), "bucket")
+    return entries.join(scratch.store(crowds.where(F.col("crowd") > 1)), "bucket")
 
 
 def _links_to_pivots(
-    members: DataFrame, candidates: DataFrame, similarity: Similarity
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     def with_both(pairs: DataFrame, *names: str) -> DataFrame:
         for side in ("left", "right"):
@@ -115,7 +115,8 @@ def _links_to_pivots(
     # An original shares more bands with its edited copies than they share with each other.
     central = members.withColumn("reach", F.sum("crowd").over(Window.partitionBy("node")))
     pivots = central.groupBy("bucket").agg(F.max(F.struct("reach", "node")).node.alias("right"))
-    pairs = members.join(pivots, "bucket").select(F.col("node").alias("left"), "right")
+    paired = members.join(scratch.store(pivots), "bucket")
+    pairs = paired.select(F.col("node").alias("left"), "right")
     pairs = with_both(pairs.where(F.col("left") != F.col("right")).distinct(), "sketch", "size")
     likely = map_rows(pairs, partial(_screen_pairs, threshold=similarity.threshold), _LINKS)
     verify = partial(_verify_pairs, similarity=similarity)
@@ -123,14 +124,19 @@ def _links_to_pivots(
 
 
 def _open_tiles(
-    members: DataFrame, candidates: DataFrame, components: DataFrame, block_shingles: int
+    members: DataFrame,
+    candidates: DataFrame,
+    components: DataFrame,
+    block_shingles: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Deal the members of buckets that span several components into tiles of two blocks."""
     weights = candidates.select("node", F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"))
     placed = members.where(F.col("crowd") > 2).join(weights, "node")
     placed = relabel(placed.withColumn("component", F.col("node")), "component", components)
     loose_weight = F.col("total") - F.col("main.weight")
-    buckets = (
+    placed = scratch.store(placed)
+    buckets = scratch.store(
         placed.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
@@ -173,7 +179,7 @@ def _name_groups(rows: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFr
         )
     )
     firsts = labelled.groupBy("component").agg(F.min("order").alias("first"))
-    return labelled.join(firsts, "component").select(
+    return labelled.join(scratch.store(firsts), "component").select(
         "order.key",
         "order.doc_id",
         F.col("size").alias("n_shingles"),

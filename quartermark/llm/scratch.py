@@ -1,4 +1,8 @@
-"""Intermediate tables in the shared folder, which survive the loss of any executor."""
+"""Intermediate tables in the shared folder, which survive the loss of any executor.
+
+The operators also store an aggregate before they join it back to rows with a hot key. Adaptive
+execution splits a hot partition only if both sides of the join come straight from a shuffle.
+"""
 
 import uuid
 from collections.abc import Iterator
