@@ -6,10 +6,10 @@ from copy import copy
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermark.functions.dates import Day, day_text, to_day, with_valid_dates
+from quartermark.functions.dates import Day, day_literal, day_text, to_day, with_valid_dates
 from quartermark.operators.sessions import TradingCalendar
 from quartermark.sources.schemas import FEEDS, Feed
 
@@ -102,8 +102,8 @@ class MarketData:
         first, last = self.table("daily").agg(F.min("trade_date"), F.max("trade_date")).first()
         return self.calendar.between(first, last, open_only=True) if last else []
 
-    def _as_stored(self, day: date) -> date | str:
-        return day if self._typed else day_text(day)
+    def _as_stored(self, day: date) -> Column:
+        return day_literal(day) if self._typed else F.lit(day_text(day))
 
 
 Source = MarketData | str | os.PathLike

@@ -9,6 +9,7 @@ from quartermark import MarketData
 from quartermark.analytics.quality import reconcile_period_income
 from quartermark.jobs import earnings, reports
 from quartermark.jobs.earnings import PERIOD_INCOME_CHANGES, ForecastConflictError, MixedUnitsError
+from quartermark.jobs.load import load_market_tables
 from quartermark.jobs.progress import Progress, StaleDayError
 from quartermark.plans.earnings import build_period_income
 from quartermark.plans.report import build_report, report_days
@@ -129,6 +130,12 @@ def test_filings_that_arrive_after_their_day_are_applied(spark, hostile, warehou
     assert_same_rows(table, defined_result(earnings.catch_up_updates, hostile))
 
 
+def test_after_a_rebuild_from_nothing_every_filing_is_still_to_be_applied(spark, empty, warehouse):
+    load_market_tables(spark, empty, warehouse)
+    assert earnings.rebuild_period_income(spark, warehouse.market(), warehouse).isEmpty()
+    assert earnings.catch_up_updates(spark, market_of(spark, **FEEDS_OF_A), warehouse).count() == 6
+
+
 def test_a_single_step_for_a_day_that_has_passed_is_refused(spark, warehouse):
     market = market_of(spark, **FEEDS_OF_A)
     earnings.update_period_income(spark, market, warehouse)
