@@ -22,7 +22,7 @@ from quartermark.llm.anchors import Segmenter
 from quartermark.llm.batches import Rows, map_rows, map_sorted
 from quartermark.llm.rows import computed_once, digest, enclose, fingerprint, release, text_of
 from quartermark.llm.run_length_index import RunLengthIndex
-from quartermark.llm.scratch import Scratch, store
+from quartermark.llm.scratch import Scratch, growing, store
 from quartermark.llm.spans import between, cut_bytes, merged, span
 from quartermark.operators.lineage import broadcast_if_small
 
@@ -56,7 +56,8 @@ def mark_repeats(
         found = search.spans(rows.select("key", "data"), reach=max(1, min_length * 3 // 4))
         gathered = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         spans = store(gathered.withColumn("spans", merged(F.col("spans"))), "repeated-spans")
-    return release(rows.join(spans, "key", "left"), spans=F.coalesce("spans", F.array()))
+    marked = rows.join(growing(spans), "key", "left")
+    return release(marked, spans=F.coalesce("spans", F.array()))
 
 
 def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -119,7 +120,7 @@ class _Search:
         )
         spans = F.transform("cuts", lambda cut: span(cut.start, cut.start + cut.size))
         each = F.inline(F.arrays_zip("cuts", cut_bytes(F.col("data"), spans).alias("data")))
-        segments = texts.join(wanted, "key").select("key", each)
+        segments = texts.join(growing(wanted), "key").select("key", each)
         return segments.select("key", "cuts.*", "data", digest(F.col("data")).alias("segment"))
 
     def _crowded_anchors(self, segments: DataFrame) -> DataFrame:

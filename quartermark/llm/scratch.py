@@ -40,6 +40,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, purpose))
 
 
+def growing(stored: DataFrame) -> DataFrame:
+    """Mark a stored table that grows with the corpus, so that it is joined alike at every size.
+
+    Spark would broadcast it by its compressed size, which says little about arrays of spans.
+    """
+    return stored.hint("merge")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of each write in the block as soon as it has finished."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermark.llm.rows import enclose, release, text_of
-from quartermark.llm.scratch import Scratch, releasing_shuffles, store
+from quartermark.llm.scratch import Scratch, growing, releasing_shuffles, store
 from quartermark.llm.spans import between, cut_text
 from quartermark.operators.lineage import BROADCAST_ROWS, new_folder
 from quartermark.sources.schemas import Layout
@@ -110,7 +110,7 @@ def find_secrets(
     ledger = ledger or open_ledger(versions.sparkSession)
     update_ledger(versions, ledger, rules)
     findings = store(_current_findings(ledger, rules), "findings")
-    rows = enclose(versions, blob=_blob()).join(findings, "blob", "left")
+    rows = enclose(versions, blob=_blob()).join(growing(findings), "blob", "left")
     return release(rows, findings=F.coalesce("findings", F.array()))
 
 
