@@ -87,7 +87,8 @@ def update_ledger(versions: DataFrame, ledger: StoredTable, rules: Sequence[Rule
     with Scratch(ledger.spark, "unscanned") as scratch, releasing_shuffles(ledger.spark):
         pending = scratch.store(blobs.where(F.size("rule_versions") > 0))
         count = pending.count()
-        if count <= BROADCAST_ROWS:
+        # Few new blobs among many seen ones are picked out before any text is shuffled.
+        if ledger.exists and count <= BROADCAST_ROWS:
             texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
         if count:
             ledger.append(_scan(texts.dropDuplicates(["blob"]).join(pending, "blob"), rules))
