@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermark.llm.batches import Rows, map_sorted
+from quartermark.llm.batches import Rows, map_rows
 from quartermark.llm.rows import text_of
 from quartermark.llm.vocabulary import ByteBpe
 
@@ -132,7 +132,10 @@ def _pack(
     dealt = dealt.select(F.pmod(F.xxhash64("doc_id", "content"), F.lit(pools)).alias("pool"), "*")
     capacity = np.array(astuple(limits))
     pack = partial(_pack_pools, tokenize=tokenize, capacity=capacity, at_once=2 * pool_pieces)
-    return map_sorted(dealt, ["pool"], ["doc_id", "content"], pack, _PIECES)
+    # Pools are dealt out in turn. By a hash, some tasks would get several times their share.
+    tasks = min(pools, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = dealt.repartitionById(tasks, F.col("pool").cast("int"))
+    return map_rows(dealt.sortWithinPartitions(*dealt.columns), pack, _PIECES)
 
 
 def _pack_pools(rows: Rows, tokenize: Callable, capacity: np.ndarray, at_once: int) -> Rows:
