@@ -1,4 +1,7 @@
-"""Cross-polytope hashing (Andoni et al., "Practical and optimal LSH for angular distance", 2015)."""
+"""Cross-polytope hashing with multiple probes.
+
+See Andoni et al., "Practical and optimal LSH for angular distance" (2015).
+"""
 
 from dataclasses import dataclass
 
@@ -10,8 +13,8 @@ _SIGN_FLIPS = 3
 # In fewer dimensions than this, those transforms are so few that their axes coincide.
 _LEAST_DIMENSION = 32
 
-# The most sums of axis scores held at once while probes are chosen.
-_SLAB_SUMS = 1 << 20
+# Probes are chosen for this many vectors at a time.
+_SLAB_VECTORS = 256
 
 
 @dataclass(frozen=True)
@@ -42,19 +45,22 @@ class CrossPolytope:
 
     def probe_sequences(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector and table, the buckets whose axes are closest to it, its own first."""
-        sums = self.axes * (self.probes if self.hashes > 1 else 1)
-        slabs = np.array_split(vectors, 1 + len(vectors) // max(1, _SLAB_SUMS // sums))
+        slabs = np.array_split(vectors, 1 + len(vectors) // _SLAB_VECTORS)
         tables = range(self.tables)
         return np.concatenate([np.stack([self._probe(s, t) for t in tables], 1) for s in slabs])
 
     def _probe(self, vectors: np.ndarray, table: int) -> np.ndarray:
         codes, scores = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1))
         for rotation in range(self.hashes):
-            sums = scores[:, :, None] + self._closeness(vectors, table, rotation)[:, None, :]
-            sums = sums.reshape(len(vectors), scores.shape[1] * self.axes)
+            closeness = self._closeness(vectors, table, rotation)
+            # The i-th best bucket so far with the j-th best axis is at best in place i * j.
+            places = np.outer(np.arange(scores.shape[1]) + 1, np.arange(self.axes) + 1)
+            bucket, rank = np.nonzero(places <= self.probes)
+            axes = np.argsort(-closeness, axis=1, kind="stable")[:, rank]
+            sums = scores[:, bucket] + np.take_along_axis(closeness, axes, 1)
             best = np.argsort(-sums, axis=1, kind="stable")[:, : self.probes]
             scores = np.take_along_axis(sums, best, 1)
-            codes = np.take_along_axis(codes, best // self.axes, 1) * self.axes + best % self.axes
+            codes = np.take_along_axis(codes[:, bucket] * self.axes + axes, best, 1)
         return codes
 
     def _closeness(self, vectors: np.ndarray, table: int, rotation: int) -> np.ndarray:
