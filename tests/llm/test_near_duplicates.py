@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from quartermark.llm import bucket_links
 from quartermark.llm.components import connected_components
 from quartermark.llm.hyperminhash import Banding, estimate_jaccard, expected_collisions, sketch
 from quartermark.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -91,6 +92,21 @@ def test_a_crowd_of_copies_around_the_threshold(spark, block_shingles):
     assert rows_of(groups.drop("key")) == expected
 
 
+def test_texts_that_only_share_boilerplate_never_reach_a_tile(spark, monkeypatch):
+    crowds, tiles = [], bucket_links._tiles
+
+    def record(placed, *arguments):
+        crowds.extend(row["count"] for row in placed.groupBy("bucket").count().collect())
+        return tiles(placed, *arguments)
+
+    monkeypatch.setattr(bucket_links, "_tiles", record)
+    texts = [f"{prose(0, 150)} {prose(seed, 50)}" for seed in range(1, 300)]
+    texts += [f"{texts[0]} again", f"{texts[1]} again"]
+    groups = near_duplicate_groups(documents(spark, texts))
+    assert rows_of(groups.drop("key")) == groups_by_all_pairs(texts, 5, 80)
+    assert max(crowds) <= 4
+
+
 def test_awkward_texts_and_a_link_exactly_at_the_threshold(spark):
     words, long = prose(1, 24).split(), prose(2, 60_000)
     texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, "A b", "É", "é", long, edited(long, 1, 300)]
