@@ -54,8 +54,7 @@ def mark_repeats(
     with Scratch(documents.sparkSession, "repeats") as scratch:
         search = _Search(scratch, min_length, group_bytes)
         found = search.spans(rows.select("key", "data"), reach=max(1, min_length * 3 // 4))
-        gathered = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        spans = store(gathered.withColumn("spans", merged(F.col("spans"))), "repeated-spans")
+        spans = store(found, "repeated-spans")
     marked = rows.join(growing(spans), "key", "left")
     return release(marked, spans=F.coalesce("spans", F.array()))
 
@@ -89,7 +88,7 @@ class _Search:
         self._scratch, self._min_length, self._group_bytes = scratch, min_length, group_bytes
 
     def spans(self, texts: DataFrame, reach: int) -> DataFrame:
-        """The repeated spans (key, start, end), possibly overlapping, of texts (key, data)."""
+        """The maximal repeated runs (key, spans) of those texts (key, data) that have any."""
         segments = self._scratch.store(self._shared_segments(texts, reach))
         distinct = segments.groupBy("anchor", "segment").agg(
             (F.count("*") > 1).alias("copied"), F.any_value("data").alias("data")
@@ -103,8 +102,9 @@ class _Search:
             found = self._indexed(distinct.join(crowded, "anchor", "left_anti"))
             found = found.union(self._cut_again(large, max(1, reach // 8)))
         places = segments.select("key", "segment", F.col("start").alias("origin"))
-        moved = ((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-        return places.join(found, "segment").select("key", *moved)
+        moved = span(F.col("origin") + F.col("start"), F.col("origin") + F.col("end"))
+        own = places.join(found, "segment").groupBy("key").agg(F.collect_set(moved).alias("spans"))
+        return own.withColumn("spans", merged(F.col("spans")))
 
     def _shared_segments(self, texts: DataFrame, reach: int) -> DataFrame:
         cut = partial(_cut, window=self._min_length, reach=reach)
@@ -135,7 +135,7 @@ class _Search:
     def _cut_again(self, distinct: DataFrame, reach: int) -> DataFrame:
         whole = distinct.where("copied").select("segment", F.lit(0), F.octet_length("data"))
         texts = distinct.select(F.col("segment").alias("key"), "data")
-        return self.spans(texts, reach).union(whole)
+        return self.spans(texts, reach).select("key", F.inline("spans")).union(whole)
 
 
 def _cut(texts: Rows, window: int, reach: int) -> Rows:
