@@ -113,8 +113,9 @@ class _Search:
         each = F.inline(F.arrays_zip("anchor", "start", "size", "echoes"))
         cuts = self._scratch.store(map_rows(texts, cut, schema).select("key", each))
         uses = cuts.groupBy("anchor").agg(F.sum(1 + F.col("echoes").cast("int")).alias("uses"))
+        shared = self._scratch.store(uses.where(F.col("uses") > 1).select("anchor"))
         wanted = self._scratch.store(
-            cuts.join(uses.where(F.col("uses") > 1), "anchor", "left_semi")
+            cuts.join(shared, "anchor", "left_semi")
             .groupBy("key")
             .agg(F.collect_set(F.struct("anchor", "start", "size")).alias("cuts"))
         )
