@@ -1,9 +1,9 @@
 """Verified links between the shingle sets that share a bucket, for buckets of any size.
 
-``members`` are rows (bucket, node, crowd), where the crowd is the bucket's size. ``candidates``
-holds each node's ``size``, ``sketch``, ``buckets`` and text ``data``. Two members are linked if
-they pass the sketches' Jaccard estimate and then a comparison of the full sets. No bucket is
-capped, and none is expanded into a row per pair:
+``members`` are rows (bucket, node, size, crowd), where the crowd counts the bucket's members.
+``candidates`` holds each node's ``size``, ``sketch``, ``buckets`` and text ``data``. Two members
+are linked if they pass the sketches' Jaccard estimate and then a comparison of the full sets. No
+bucket is capped, and none is expanded into a row per pair:
 
 1. Each member is compared with the bucket's most central one. That is linear, and it connects
    ordinary groups of copies whatever their size.
@@ -66,9 +66,8 @@ def links_between_components(
     scratch: Scratch,
 ) -> DataFrame:
     """Enough links (left, right) between ``components`` to join all that have linked members."""
-    placed = members.where(F.col("crowd") > 2).join(candidates.select("node", "size"), "node")
-    placed = relabel(placed.withColumn("component", F.col("node")), "component", components)
-    placed = scratch.store(placed)
+    placed = members.where(F.col("crowd") > 2).withColumn("component", F.col("node"))
+    placed = scratch.store(relabel(placed, "component", components))
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
     placed = scratch.store(placed.join(scratch.store(mixed.where("mixed")), "bucket", "left_semi"))
     placed = scratch.store(_without_loners(placed, candidates, similarity, scratch))

@@ -85,8 +85,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """(bucket, node, crowd) for the buckets whose crowd is two sets or more."""
-    entries = sets.select(F.explode("buckets").alias("bucket"), "node")
+    """(bucket, node, size, crowd) for the buckets whose crowd is two sets or more."""
+    entries = sets.select(F.explode("buckets").alias("bucket"), "node", "size")
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"))
     return entries.join(scratch.store(crowds.where(F.col("crowd") > 1)), "bucket")
 
