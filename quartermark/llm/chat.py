@@ -9,27 +9,34 @@ it needs, and a task streams its rows. No conversation has to fit in one task.
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
-from itertools import batched, groupby, islice
+from itertools import batched, chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermark.llm.batches import Rows, map_sorted
+from quartermark.llm.batches import Rows, map_rows, map_sorted
 from quartermark.llm.chat_template import BEGIN, parse_turns, render_turn, unescape
 from quartermark.llm.rows import text_of
 from quartermark.llm.vocabulary import ByteBpe
+from quartermark.operators.keyed import stack
+from quartermark.operators.lineage import broadcast_if_small
 
-_WINDOWS = """conv_id long, section long, window int, text string, context_turns int,
-    loss_spans array<struct<start int, end int>>, input_ids array<int>, loss_mask array<boolean>,
-    over_budget boolean"""
-_READ_BACK = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
-    loss_sha256 string, formatted_chars long, n_windows long"""
+_WINDOWS = """conv_id long, section long, window int, is_first boolean, is_last boolean,
+    text string, context_turns int, loss_spans array<struct<start int, end int>>,
+    input_ids array<int>, loss_mask array<boolean>, over_budget boolean"""
+_DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long, n_windows long"""
+_PARTLY_READ = f"""conv_id long, digests struct<{_DIGESTS}>, section long, window int,
+    content struct<text string, context_turns int, loss_spans array<struct<start int, end int>>>"""
+
+# The most windows that a task holds to see whether they are a whole conversation.
+_HELD_WINDOWS = 256
 
 # The section of rows without a turn number.
 _LAST_SECTION = 2**63 - 1
@@ -67,16 +74,17 @@ def format_conversations(
 ) -> DataFrame:
     """One row per window of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    ``section`` and ``window`` order a conversation's windows. ``text`` and ``input_ids`` are the
-    formatted window, whose first ``context_turns`` turns are repeats. ``loss_spans`` (code points)
-    and ``loss_mask`` (tokens) cover the text of its other assistant turns.
+    ``section`` and ``window`` order a conversation's windows, and ``is_first`` and ``is_last`` mark
+    its ends. ``text`` and ``input_ids`` are the formatted window, whose first ``context_turns``
+    turns are repeats. ``loss_spans`` (code points) and ``loss_mask`` (tokens) cover the text of its
+    other assistant turns.
 
     Nothing is truncated: a turn that does not fit beside the system turn gets a window of its own,
     marked ``over_budget``. A null text or role is empty. Rows go by turn, null last, and then by
     role and text; a repeated row is another turn. Rows with a null id are one conversation. Other
     columns are ignored, and no rows give no windows.
     """
-    order = ["is_new", F.asc_nulls_last("turn"), "role", "text"]
+    order = [F.asc_nulls_first("is_new"), F.asc_nulls_last("turn"), "role", "text"]
     windows = partial(_format_sections, budget=budget, tokenizer=ByteBpe(tokenizer_path))
     sections = _sections(conversations, budget)
     return map_sorted(sections, ["conv_id", "section"], order, windows, _WINDOWS)
@@ -87,9 +95,15 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text, line feed of every turn but the repeats.
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss.
+
+    Windows may come in any order, each once. A short conversation whose windows lie together is
+    digested where it is. The others are shuffled and streamed, since a digest cannot be split.
     """
-    needed = windows.select("conv_id", "section", "window", "text", "context_turns", "loss_spans")
-    return map_sorted(needed, ["conv_id"], ["section", "window"], _digest_windows, _READ_BACK)
+    content = F.struct("text", "context_turns", "loss_spans").alias("content")
+    needed = windows.select("conv_id", "section", "window", "is_first", "is_last", content)
+    partly_read = map_rows(needed, _digest_whole_conversations, _PARTLY_READ)
+    schema = f"conv_id long, {_DIGESTS}"
+    return map_sorted(partly_read, ["conv_id"], ["section", "window"], _digest_the_rest, schema)
 
 
 def choose_spans(
@@ -109,7 +123,11 @@ def choose_spans(
 
 
 def _sections(conversations: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Each row in its section, and again as context in the later sections that need it."""
+    """Each row in its section, and again as context in the later sections that need it.
+
+    If a conversation has several sections, each gets one more row that holds nothing but ``ends``:
+    whether it is the first section, and whether the last.
+    """
     turn, size = F.col("turn").cast("long"), F.lit(budget.section_turns)
     rows = conversations.select(
         F.col("conv_id").cast("long"),
@@ -122,23 +140,37 @@ def _sections(conversations: DataFrame, budget: WindowBudget) -> DataFrame:
     history = history.withColumn("section", F.try_add("section", F.lit(1)))
 
     conversation = F.struct("conv_id").alias("conversation")
-    first_system = F.min(F.struct("section", "turn", "role", "text")).alias("system")
+    section, first, last = F.col("section"), F.col("first"), F.col("last")
+    extent = F.min(section).alias("first"), F.max(section).alias("last")
+    split = broadcast_if_small(rows.groupBy(conversation).agg(*extent).where(first < last))
+    parts = rows.select(conversation, section).distinct().join(split, "conversation")
+    ends = F.array(section == first, section == last).alias("ends")
     system = (
         rows.where(F.col("role") == "system")
-        .groupBy(conversation)
-        .agg(first_system)
-        .join(rows.select(conversation, "section").distinct(), "conversation")
-        .where(F.col("section") > F.col("system.section"))
+        .select(conversation, F.struct("section", "turn", "role", "text").alias("system"))
+        .join(split, "conversation", "left_semi")
+        .groupBy("conversation")
+        .agg(F.min("system").alias("system"))
+        .join(parts, "conversation")
+        .where(section > F.col("system.section"))
         .select("conversation.conv_id", "section", "system.turn", "system.role", "system.text")
     )
-    context = history.union(system).distinct()
-    return rows.withColumn("is_new", F.lit(True)).union(context.withColumn("is_new", F.lit(False)))
+    kinds = [
+        parts.select("conversation.conv_id", "section", ends),
+        history.union(system).distinct().withColumn("is_new", F.lit(False)),
+        rows.withColumn("is_new", F.lit(True)),
+    ]
+    return stack(kinds).select("conv_id", "section", "ends", "turn", "role", "text", "is_new")
 
 
 def _format_sections(rows: Rows, budget: WindowBudget, tokenizer: ByteBpe) -> Rows:
     for section, own in groupby(rows, itemgetter(0, 1)):
-        for number, window in enumerate(_format_section(own, budget, tokenizer)):
-            yield *section, number, *window
+        head = next(own)
+        _, _, ends, *_ = head
+        opens, closes = ends or (True, True)
+        windows = _format_section(own if ends else chain([head], own), budget, tokenizer)
+        for number, (window, following) in enumerate(pairwise(chain(windows, [None]))):
+            yield *section, number, opens and number == 0, closes and following is None, *window
 
 
 def _format_section(rows: Rows, budget: WindowBudget, tokenizer: ByteBpe) -> Rows:
@@ -176,18 +208,33 @@ def _render(lead: list[_Turn], new: list[_Turn], budget: WindowBudget) -> tuple:
     return "".join(texts), len(lead) - 1, spans, ids, mask, len(ids) > budget.tokens
 
 
-def _digest_windows(windows: Rows) -> Rows:
+def _digest_whole_conversations(windows: Rows) -> Rows:
     for conv_id, own in groupby(windows, itemgetter(0)):
-        turns, loss = sha256(), sha256()
-        n_turns = loss_chars = formatted_chars = n_windows = 0
-        for *_, text, context_turns, loss_spans in own:
-            for role, said in islice(parse_turns(text), context_turns, None):
-                turns.update(f"{role}\n{said}\n".encode())
-                n_turns += 1
-            learned = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
-            loss.update(learned.encode())
-            loss_chars += len(learned)
-            formatted_chars += len(text)
-            n_windows += 1
-        digests = turns.hexdigest(), loss_chars, loss.hexdigest()
-        yield conv_id, n_turns, *digests, formatted_chars, n_windows
+        for held in batched(own, _HELD_WINDOWS):
+            _, sections, numbers, is_first, is_last, contents = zip(*held, strict=True)
+            is_gapless = len(set(sections)) == 1 and numbers == tuple(range(len(held)))
+            if is_first[0] and is_last[-1] and is_gapless:
+                yield conv_id, _digests(contents), None, None, None
+            else:
+                for window in zip(sections, numbers, contents, strict=True):
+                    yield conv_id, None, *window
+
+
+def _digest_the_rest(partly_read: Rows) -> Rows:
+    for (conv_id, known), own in groupby(partly_read, itemgetter(0, 1)):
+        yield conv_id, *(known.values() if known else _digests(content for *_, content in own))
+
+
+def _digests(contents: Iterable[dict]) -> tuple:
+    turns, loss = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for text, context_turns, loss_spans in map(dict.values, contents):
+        for role, said in islice(parse_turns(text), context_turns, None):
+            turns.update(f"{role}\n{said}\n".encode())
+            n_turns += 1
+        learned = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
+        loss.update(learned.encode())
+        loss_chars += len(learned)
+        formatted_chars += len(text)
+        n_windows += 1
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows

@@ -3,7 +3,9 @@
 See Andoni et al., "Practical and optimal LSH for angular distance" (2015).
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import batched, product
 
 import numpy as np
 
@@ -22,31 +24,43 @@ class CrossPolytope:
     """``tables`` hash tables, each keyed by the nearest signed axis under ``hashes`` rotations.
 
     A search visits ``probes`` buckets per table. With no hashes there is one bucket, which makes
-    the search exhaustive.
+    the search exhaustive. Tables are numbered from ``first_table``, and a table's number decides
+    its rotations.
     """
 
     dimension: int
     tables: int = 1
     hashes: int = 0
     probes: int = 1
+    first_table: int = 0
 
     @property
     def axes(self) -> int:
         """The number of signed axes, after padding the dimension to a power of two."""
         return 2 << (max(self.dimension, _LEAST_DIMENSION) - 1).bit_length()
 
+    @property
+    def numbers(self) -> range:
+        """The numbers of the tables."""
+        return range(self.first_table, self.first_table + self.tables)
+
+    def parts(self, tables: int) -> Iterator["CrossPolytope"]:
+        """The same tables, as indexes of at most so many each."""
+        for numbers in batched(self.numbers, tables):
+            yield replace(self, first_table=numbers[0], tables=len(numbers))
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table. No two tables share a bucket number."""
-        codes = np.tile(np.arange(self.tables), (len(vectors), 1))
-        for table, rotation in np.ndindex(self.tables, self.hashes):
+        codes = np.tile(self.numbers, (len(vectors), 1))
+        for (place, table), rotation in product(enumerate(self.numbers), range(self.hashes)):
             nearest = self._closeness(vectors, table, rotation).argmax(axis=1)
-            codes[:, table] = codes[:, table] * self.axes + nearest
+            codes[:, place] = codes[:, place] * self.axes + nearest
         return codes
 
     def probe_sequences(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector and table, the buckets whose axes are closest to it, its own first."""
         slabs = np.array_split(vectors, 1 + len(vectors) // _SLAB_VECTORS)
-        tables = range(self.tables)
+        tables = self.numbers
         return np.concatenate([np.stack([self._probe(s, t) for t in tables], 1) for s in slabs])
 
     def _probe(self, vectors: np.ndarray, table: int) -> np.ndarray:

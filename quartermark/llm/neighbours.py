@@ -5,12 +5,15 @@ is cut into cells of bounded size, each of which ranks its candidates exactly an
 best. How many rotations key a table, and how many buckets are probed, follows from the data: a
 bounded sample of the queries is searched by brute force, and the cheapest setting that would have
 found the wanted share of their neighbours is used.
+
+Each table shuffles a copy of the vectors. The tables therefore take turns, and a turn leaves only
+its best candidates on disk.
 """
 
 import logging
 import math
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +39,17 @@ _FOUND = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``recall`` is aimed for on up to ``sample_queries`` queries. ``cell_rows`` bounds a task."""
+    """``recall`` is aimed for on up to ``sample_queries`` queries.
+
+    ``cell_rows`` bounds a task's memory and ``tables_at_once`` the shuffle files on disk. Neither
+    changes the result.
+    """
 
     tables: int = 8
     recall: float = 0.97
     sample_queries: int = 256
     cell_rows: int = 2048
+    tables_at_once: int = 2
 
 
 DEFAULT_SETTINGS = SearchSettings()
@@ -67,7 +75,7 @@ def nearest_neighbours(
         vectors, asked = scratch.store(contenders.drop("copy")), scratch.store(_usable(queries))
         (dimension,) = vectors.union(asked).agg(F.max(F.size("vector"))).first()
         exhaustive = CrossPolytope(dimension or 1)
-        search = partial(_search, vectors, k=k, cell_rows=settings.cell_rows, scratch=scratch)
+        search = partial(_search, vectors, k=k, settings=settings, scratch=scratch)
 
         sample = scratch.store(bounded_sample(asked, settings.sample_queries, "id"))
         truth = search(sample, exhaustive).join(sample.toDF("query_id", "query"), "query_id")
@@ -116,17 +124,20 @@ def _search(
     queries: DataFrame,
     index: CrossPolytope,
     k: int,
-    cell_rows: int,
+    settings: SearchSettings,
     scratch: Scratch,
 ) -> DataFrame:
     def hashed(rows: DataFrame, choose) -> DataFrame:
-        stored = scratch.store(rows.withColumn("buckets", _buckets(choose, index.dimension)))
-        return stored.select("id", "vector", F.explode("buckets").alias("bucket"))
+        return rows.withColumn("bucket", F.explode_outer(_buckets(choose, index.dimension)))
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        needed = F.ceil(F.count("*") / cell_rows).alias(f"{side}_blocks")
+        needed = F.ceil(F.count("*") / settings.cell_rows).alias(f"{side}_blocks")
         return rows.groupBy("bucket").agg(needed).where(F.col(f"{side}_blocks") > 1)
 
+    full = blocks(hashed(vectors, index.buckets), "vector")
+    busy = blocks(hashed(queries, index.probe_sequences), "query")
+    crowded = broadcast_if_small(full.join(busy, "bucket", "full"))
+
     def cells(rows: DataFrame, own: str, other: str):
         mine, theirs = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
         dealt = rows.join(crowded, "bucket", "left").select(
@@ -136,18 +147,22 @@ def _search(
         )
         return dealt.groupBy(*_CELL)
 
-    entries, probes = hashed(vectors, index.buckets), hashed(queries, index.probe_sequences)
-    crowded = blocks(entries, "vector").join(blocks(probes, "query"), "bucket", "full")
-    crowded = broadcast_if_small(crowded)
-
     def rerank(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _rerank(asked, held, index.dimension, k)
 
-    pairs = cells(probes, "query", "vector").cogroup(cells(entries, "vector", "query"))
+    def turn(tables: CrossPolytope) -> DataFrame:
+        probes = cells(hashed(queries, tables.probe_sequences), "query", "vector")
+        entries = cells(hashed(vectors, tables.buckets), "vector", "query")
+        return scratch.store(_best(probes.cogroup(entries).applyInArrow(rerank, _FOUND), k))
+
+    return _best(reduce(DataFrame.union, map(turn, index.parts(settings.tables_at_once))), k)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
     # A pair found in several tables has the same score each time, and so one dense rank.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = pairs.applyInArrow(rerank, _FOUND).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
+    ranked = pairs.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()
 
 
 def _buckets(choose, dimension: int) -> Column:

@@ -6,11 +6,13 @@ from operator import itemgetter
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quartermark.llm.chat import WindowBudget, choose_spans, format_conversations, read_back
 from quartermark.llm.chat_template import BEGIN, CONTROL_STRINGS, escape, parse_turns, render_turn
 from quartermark.llm.vocabulary import read_tokenizer
+from quartermark.operators.lineage import checkpoint
 from tests.llm.corpora import AWKWARD_TEXTS, in_any_order, prose, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -90,5 +92,22 @@ def test_awkward_rows_come_back_in_a_defined_order(spark):
     assert [row.conv_id for row in windows.where("over_budget").collect()] == [4]
 
 
+def test_ends_are_marked_and_windows_are_read_back_in_any_order(spark):
+    rows = [*dialogue(None, 45), *dialogue(1, 2), *dialogue(2, 20), *dialogue(3, 21)]
+    rows += [(4, 0, "user", "a"), (4, 50, "assistant", "b"), (4, 90, "user", "c")]
+    budget = WindowBudget(tokens=150, section_turns=20)
+    formatted = checkpoint(format_conversations(table(spark, TURNS, rows), budget))
+
+    ordered = formatted.orderBy("conv_id", "section", "window")
+    for _, own in groupby(ordered.collect(), itemgetter(0)):
+        is_first, is_last = zip(*((window.is_first, window.is_last) for window in own), strict=True)
+        assert is_first == is_last[::-1] == (True, *[False] * (len(is_first) - 1))
+
+    ends_side_by_side = [F.expr("is_first OR is_last"), "conv_id", "section", "window"]
+    assert_round_trip(formatted.coalesce(1).sortWithinPartitions(*ends_side_by_side), rows)
+    assert_round_trip(formatted.repartition(3), rows)
+    assert_round_trip(ordered, rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert read_back(format_conversations(table(spark, TURNS, []))).isEmpty()

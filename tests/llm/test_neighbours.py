@@ -45,18 +45,29 @@ def test_probing_starts_at_the_own_bucket_and_only_ever_adds_new_ones(hashes):
     assert all(len(np.unique(own)) == 3 * 16 for own in sequences)
 
 
-def test_clustered_vectors_need_few_probes_and_small_cells_change_nothing(spark, caplog):
+def test_the_parts_of_an_index_have_its_buckets_and_probes():
+    vectors = np.random.default_rng(0).normal(size=(50, 5))
+    index = CrossPolytope(dimension=5, tables=5, hashes=2, probes=3)
+    parts = list(index.parts(2))
+    assert [list(part.numbers) for part in parts] == [[0, 1], [2, 3], [4]]
+    for method in (CrossPolytope.buckets, CrossPolytope.probe_sequences):
+        joined = np.hstack([method(part, vectors) for part in parts])
+        assert (joined == method(index, vectors)).all()
+
+
+def test_clustered_vectors_need_few_probes_and_cells_and_turns_change_nothing(spark, caplog):
     random = np.random.default_rng(1)
     vectors = random.normal(np.repeat(random.normal(size=(40, 24)), 25, axis=0), 0.1)
     rows = table(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    at_once = SearchSettings(tables=4, tables_at_once=4)
     with caplog.at_level("INFO", "quartermark"):
         whole, split = (
             rows_of(nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), 5, settings))
-            for settings in (SearchSettings(tables=4), SearchSettings(tables=4, cell_rows=8))
+            for settings in (at_once, replace(at_once, cell_rows=8, tables_at_once=3))
         )
     assert whole == split
     assert recall(whole, range(1000), vectors, 5) >= 0.95
-    assert "probes=1)" in caplog.text
+    assert "probes=1," in caplog.text
 
 
 def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_id(spark):
