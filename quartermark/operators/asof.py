@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quartermark.functions.dates import next_among
 from quartermark.operators.intervals import value_changes
 from quartermark.operators.keyed import stack
+from quartermark.operators.sizing import Slices
 from quartermark.operators.windows import EVER, SO_FAR
 
 # For lookups on more days than this, dropping a steady history's repeats leaves the fewest rows.
@@ -95,25 +96,46 @@ def timeline(histories: Sequence[History]) -> DataFrame:
 
 
 def asof_join(
-    points: DataFrame, history: History, time: str, *, or_earliest: bool = False
+    points: DataFrame,
+    history: History,
+    time: str,
+    *,
+    or_earliest: bool = False,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Give every point the columns of its key's latest row on or before the point's ``time``.
 
     A point without such a row gets nulls, or with ``or_earliest`` the key's earliest row. The
     points of a key share a task, so callers reduce them to a few per day first.
+
+    Given ``slices`` of the points' days, each slice is a task instead, and the result names it in
+    ``slice``. The history must then say in ``valid_to`` how long each row holds.
     """
-    in_time = Window.partitionBy(history.key).orderBy("valid_from", F.col("_point").isNotNull())
+    if slices and or_earliest:
+        raise ValueError("a slice does not hold the earliest row of its keys")
+    together = ["slice", history.key] if slices else [history.key]
+    in_time = Window.partitionBy(*together).orderBy("valid_from", F.col("_point").isNotNull())
     match = F.max("_row").over(in_time.rowsBetween(*SO_FAR))
     if or_earliest:
         # Thinning keeps only the latest rows, and would lose the earliest.
         history = history.read_on([])
         match = F.coalesce(match, F.min("_row").over(in_time.rowsBetween(*EVER)))
 
-    asked = points.selectExpr(history.key, f"{time} AS valid_from", "struct(*) AS _point")
-    matched = stack([_per_day(history, "_row"), asked]).withColumn("_match", match)
-    # Keeping the window's own key column lets Spark reuse its partitioning for what follows.
-    kept = (name if name == history.key else f"_point.{name}" for name in points.columns)
-    return matched.where("_point IS NOT NULL").selectExpr(*kept, "_match.*")
+    others = [name for name in points.columns if name not in (history.key, time)]
+    point = F.struct(*others) if others else F.lit(True)
+    asked = points.select(history.key, F.col(time).alias("valid_from"), point.alias("_point"))
+    known = _per_day(history, "_row")
+    if slices:
+        known = slices.of_intervals(known, history.key, "valid_from", "_row.valid_to")
+        asked = slices.of_points(asked, history.key, "valid_from")
+        both = stack([known, asked]).repartitionById(slices.count, "slice")
+    else:
+        both = stack([known, asked])
+    # Keeping the window's own key columns lets Spark reuse its partitioning for what follows.
+    unpacked = {history.key: history.key, time: f"valid_from AS {time}"}
+    kept = (unpacked.get(name, f"_point.{name}") for name in points.columns)
+    matched = both.withColumn("_match", match).where("_point IS NOT NULL")
+    return matched.selectExpr(*kept, "_match.*", *together[:-1])
 
 
 def _slots(histories: Sequence[History]) -> list[str]:

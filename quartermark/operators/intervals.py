@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quartermark.operators.windows import BEFORE, EVER
 
-# `value_changes` works on blocks of this many days, with one bit of an integer for each.
-_BLOCK_DAYS = 16
+# `value_changes` works on blocks of this many days, with one bit of a long integer for each.
+_BLOCK_DAYS = 60
 
 
 def value_spans(rows: DataFrame, key: str, value: str, time: str) -> DataFrame:
@@ -55,13 +55,13 @@ def value_changes(rows: DataFrame, key: str, values: Sequence[str], time: str) -
     """Keep each day's greatest row, and of those only the ones that change the key's values.
 
     A hash aggregate notes as bits on which days of a block each set of values occurs, so only those
-    notes are shuffled. The number of possible bit patterns bounds a block's rows however busy the
-    key is. Blocks are independent, so each also keeps its first row.
+    notes are shuffled. Values that occur on the same days share a note, which keeps the blocks of a
+    busy key small. Blocks are independent, so each also keeps its first row.
     """
     offset = f"pmod(unix_date({time}), {_BLOCK_DAYS})"
     notes = (
         rows.groupBy(key, F.expr(f"{time} - {offset} AS block"), *values)
-        .agg(F.expr(f"bit_or(1 << {offset}) AS days"))
+        .agg(F.expr(f"bit_or(1L << {offset}) AS days"))
         .groupBy(key, "block", "days")
         .agg(F.max(F.struct(*values)).alias("row"))
     )

@@ -12,9 +12,12 @@ from quartermark.plans import histories
 from quartermark.sources.market import MarketData
 
 
-def daily_closes(daily: DataFrame) -> DataFrame:
-    """One ``price`` per security and ``trade_date``: the day's greatest close."""
-    return daily.groupBy("ts_code", "trade_date").agg(F.max("close").alias("price"))
+def daily_closes(daily: DataFrame, *kept: str) -> DataFrame:
+    """One ``price`` per security and ``trade_date``: the day's greatest close.
+
+    ``kept`` names further columns to keep, which all rows of a security and day agree on.
+    """
+    return daily.groupBy("ts_code", "trade_date", *kept).agg(F.max("close").alias("price"))
 
 
 def quotes(market: MarketData) -> History:

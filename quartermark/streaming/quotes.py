@@ -1,6 +1,7 @@
 """Streams of closing prices and share counts."""
 
 import os
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from quartermark.functions.dates import day_literal
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
 from quartermark.jobs.earnings import stored_period_income
 from quartermark.operators.asof import History, asof_join, latest_rows, timeline
+from quartermark.operators.keyed import stack, value_counts
 from quartermark.operators.lineage import checkpoint
+from quartermark.operators.sizing import Slices
 from quartermark.plans import histories
 from quartermark.plans.prices import daily_closes
 from quartermark.plans.report import fair_value, valuation_inputs, with_target_multiple
@@ -97,22 +100,31 @@ def value_closes(
 
     The closes stored for those days take part, and the greatest stands. So neither the order of
     batches nor their repetition matters.
+
+    A close is shuffled once, while it is narrow, to the task that both values and writes it.
     """
-    arrived, table = checkpoint(daily_closes(batch)), warehouse.table(DAILY_VALUATIONS)
-    if not (days := table.partitions_of(arrived)):
+    table = warehouse.table(DAILY_VALUATIONS)
+    sizes = Counter(value_counts(batch, "trade_date"))
+    if not (days := sorted(sizes)):
         return
     market = MarketData.from_folder(warehouse.spark, folder)
-    earlier = table.read(days).select(*arrived.columns)
-    closes = in_universe(earlier.unionByName(arrived), market).withColumnRenamed("price", "close")
-
-    ended = F.coalesce(F.col("valid_to") < day_literal(days[0]), F.lit(False))
-    inputs = _stored_inputs(market, folder, warehouse, model, days[0])
-    inputs = inputs.where(~ended & (F.col("valid_from") <= day_literal(days[-1]))).drop("valid_to")
-    history = History(inputs.withColumnRenamed("valid_from", "changed"), "changed", is_reduced=True)
-    quoted = asof_join(daily_closes(closes), history, "trade_date")
-    valued = with_target_multiple(quoted, model)
+    earlier = table.read(days).selectExpr("ts_code", "trade_date", "price AS close")
+    sizes.update(value_counts(earlier, "trade_date"))
+
+    inputs = in_universe(_stored_inputs(market, folder, warehouse, model, days[0]), market)
+    # Every security in the master starts with a blank row, so only other codes find no match.
+    blanks = market.securities().withColumn("valid_from", day_literal(date.min))
+    inputs = stack([inputs, blanks]).withColumnRenamed("valid_from", "changed")
+    quoted = asof_join(
+        earlier.unionByName(batch),
+        History(inputs, "changed", is_reduced=True),
+        "trade_date",
+        slices=Slices(warehouse.spark, sizes),
+    ).where(F.col("changed").isNotNull())
+    closes = daily_closes(quoted, "slice", "sum_pre_quarter", "float_share", "grossprofit_margin")
+    valued = with_target_multiple(closes, model)
     valued = valued.withColumns(fair_value("sum_pre_quarter", "curr_pe", "val_m", "pd"))
-    table.replace_partitions(days, valued)
+    table.replace_partitions(days, valued, arranged=True)
 
 
 def _stored_inputs(
