@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quartermark.jobs import reports
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.sizing import TASK_ROWS_SETTING, Slices
 from quartermark.streaming.quotes import stream_valuations
@@ -57,3 +58,12 @@ def test_a_sliced_asof_join_gives_the_same_rows_from_small_tasks(spark, configur
     sliced = asof_join(points, history, "asked", slices=Slices(spark, dict.fromkeys(days, 60)))
     assert rows_of(sliced.drop("slice")) == rows_of(asof_join(points, history, "asked"))
     assert max(rows_of(sliced.groupBy(F.spark_partition_id()).count(), "count")) < (600,)
+
+
+def test_a_backfill_shuffles_spans_of_days_and_values_them_afterwards(
+    spark, hostile, warehouse, written_plans
+):
+    reports.backfill_reports(spark, hostile, warehouse, end="20200831")
+    after, before = written_plans["report_stat"].split(" Exchange ", 1)
+    assert before.startswith("hashpartitioning(span")
+    assert "val_m" in after and "val_m" not in before
