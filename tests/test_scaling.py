@@ -1,5 +1,6 @@
 """What the jobs sort and shuffle, which decides how they hold up as the market grows."""
 
+import random
 import re
 from datetime import date, timedelta
 
@@ -7,14 +8,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quartermark import MarketData
+from quartermark.analytics import sectors
 from quartermark.jobs import reports
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.sizing import TASK_ROWS_SETTING, Slices
+from quartermark.plans.report import valuation_panel
 from quartermark.streaming.quotes import stream_valuations
 from tests.compare import assert_same_rows, defined_result, rows_of
-from tests.markets import frame
+from tests.markets import days_between, frame, weekday_calendar, write_feeds
 
 VALUES = "ts_code string, day date, value double"
+LAST_DAY = date(2020, 8, 28)
 
 
 def day(number):
@@ -25,6 +30,57 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def sorted_unreduced(plan):
+    """The large feeds whose rows reach a sort before any hashing or bitmap has cut them down."""
+    found, above = set(), []
+    for indent, operator in re.findall(r"^([ :+-]*)(.*)", plan, re.MULTILINE):
+        above = [(depth, name) for depth, name in above if depth < len(indent)]
+        if step := re.search(r"\bSort \[|HashAggregate|BroadcastHashJoin \[_word", operator):
+            above.append((len(indent), step[0]))
+        scan = re.search(r"FileScan parquet \[[^]]*\b(close|total_share|change_vol)#", operator)
+        if scan and above and above[-1][1] == "Sort [":
+            found.add(scan[1])
+    return found
+
+
+def random_values(seed, choices):
+    """Rows with gaps, ties and nulls, of codes whose histories end on different days."""
+    rng = random.Random(seed)
+    return [
+        (f"c{code}", day(rng.randrange(20 * code + 5)), rng.choice(choices))
+        for code in range(10)
+        for _ in range(25 * code + 1)
+    ]
+
+
+@pytest.fixture(scope="module")
+def quoted_daily(tmp_path_factory):
+    """A delivery of twenty securities with a close and share counts on every day of a half year."""
+    codes = [f"{number:07d}.XA" for number in range(20)]
+    days = [f"{on:%Y%m%d}" for on in days_between(date(2020, 3, 1), LAST_DAY)]
+    feeds = {
+        "basic": [(code,) for code in codes],
+        "trade_cal": weekday_calendar(),
+        "daily": [(code, on, 1.0 + at) for code in codes for at, on in enumerate(days)],
+        "dailybasic": [(code, on, 9.0, 5.0) for code in codes for on in days],
+    }
+    return write_feeds(tmp_path_factory.mktemp("quoted"), feeds)
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of the frames that are checkpointed, in order."""
+    kind, plans = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", record)
+    return plans
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The plan of the last write to each stored table, by the table's name."""
@@ -67,3 +123,30 @@ def test_a_backfill_shuffles_spans_of_days_and_values_them_afterwards(
     after, before = written_plans["report_stat"].split(" Exchange ", 1)
     assert before.startswith("hashpartitioning(span")
     assert "val_m" in after and "val_m" not in before
+
+
+@pytest.mark.parametrize("kind", ["is_daily", "is_steady"])
+def test_histories_that_are_reduced_by_hashing_give_the_latest_values(spark, kind):
+    rows = random_values(1, [None, -1.0, 0.0, 2.0, 2.0, 2.0])
+    read = [day(number) for number in (70, 71, 75, 130)]
+    history = History(frame(spark, VALUES, rows), "day", **{kind: True}).read_on(read)
+    points = [(f"c{code}", on) for code in range(10) for on in (*read, day(131), day(170))]
+
+    def latest(code, on):
+        known = [(at, value is not None, value) for c, at, value in rows if c == code and at <= on]
+        return max(known)[2]
+
+    result = asof_join(frame(spark, "ts_code string, asked date", points), history, "asked")
+    assert rows_of(result.drop("day")) == [(*point, latest(*point)) for point in points]
+
+
+def test_sector_ranks_sort_no_history_and_size_their_tasks_by_rows(
+    spark, quoted_daily, checkpointed_plans, configure
+):
+    configure({TASK_ROWS_SETTING: 80})
+    ranks = sectors.sector_relative_ranks(spark, quoted_daily)
+    assert not sorted_unreduced(checkpointed_plans[0])
+    assert re.search(r"hashpartitioning\(report_date#\d+, 28\)", plan_of(ranks))
+    august = days_between(date(2020, 8, 1), LAST_DAY)
+    panel = valuation_panel(MarketData.from_folder(spark, quoted_daily), august)
+    assert re.search(r"hashpartitioning\(ts_code#\d+, 7\)", plan_of(panel))
