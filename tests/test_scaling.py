@@ -3,15 +3,17 @@
 import random
 import re
 from datetime import date, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quartermark import MarketData
-from quartermark.analytics import sectors
+from quartermark.analytics import sectors, trading
 from quartermark.jobs import reports
 from quartermark.operators.asof import History, asof_join, timeline
+from quartermark.operators.intervals import value_runs
 from quartermark.operators.sizing import TASK_ROWS_SETTING, Slices
 from quartermark.plans.report import valuation_panel
 from quartermark.streaming.quotes import stream_valuations
@@ -150,3 +152,19 @@ def test_sector_ranks_sort_no_history_and_size_their_tasks_by_rows(
     august = days_between(date(2020, 8, 1), LAST_DAY)
     panel = valuation_panel(MarketData.from_folder(spark, quoted_daily), august)
     assert re.search(r"hashpartitioning\(ts_code#\d+, 7\)", plan_of(panel))
+
+
+def test_runs_are_found_from_raw_rows_across_blocks_of_days(spark):
+    rows = random_values(2, [1.0, 3.0, *[2.0] * 40])
+    greatest = {(code, on): value for code, on, value in sorted(rows)}
+    expected = []
+    for (code, value), run in groupby(greatest, lambda key: (key[0], greatest[key])):
+        days = [on for _, on in run]
+        expected.append((code, days[0], value, len(days)))
+    runs = value_runs(frame(spark, VALUES, rows), "ts_code", "value", "day")
+    assert rows_of(runs.drop("valid_to")) == expected
+
+
+def test_share_count_runs_keep_no_entry_per_day(spark, quoted_daily):
+    plan = plan_of(trading.share_count_runs(spark, quoted_daily))
+    assert not re.search(r"keys=\[ts_code#\d+, trade_date", plan)
