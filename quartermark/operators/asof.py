@@ -73,9 +73,9 @@ class History:
 
 
 def latest_rows(histories: Sequence[History]) -> DataFrame:
-    """One row per key with the columns of its latest row in each history, in one shuffle."""
+    """One row per key with the columns of its latest row in each history."""
     key, slots = histories[0].key, _slots(histories)
-    packed = stack(map(_packed, histories, slots))
+    packed = stack(map(_packed, map(_candidates, histories), slots))
     latest = packed.groupBy(key).agg(*(F.max(slot).alias(slot) for slot in slots))
     return latest.selectExpr(key, *(f"{slot}.*" for slot in slots))
 
@@ -158,6 +158,19 @@ def _packed(history: History, slot: str) -> DataFrame:
     )
 
 
+def _candidates(history: History) -> History:
+    """Of a history with rows on most days, a few per key among which is the latest."""
+    rows, key, time = history.rows, history.key, history.time
+    if rows.isStreaming:
+        return history
+    if history.is_steady:
+        last_seen = rows.groupBy(key, *history.values).agg(F.max(time).alias(time))
+        return replace(history, rows=last_seen)
+    if history.is_daily:
+        return replace(history, rows=without_superseded(rows, key, time))
+    return history
+
+
 def _per_day(history: History, slot: str) -> DataFrame:
     """The packed rows, reduced to no more than one for each key and day of the history."""
     if history.is_reduced:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quartermark import MarketData
-from quartermark.analytics import sectors, trading
+from quartermark.analytics import sectors, snapshots, trading
 from quartermark.jobs import reports
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.intervals import value_runs
@@ -168,3 +168,9 @@ def test_runs_are_found_from_raw_rows_across_blocks_of_days(spark):
 def test_share_count_runs_keep_no_entry_per_day(spark, quoted_daily):
     plan = plan_of(trading.share_count_runs(spark, quoted_daily))
     assert not re.search(r"keys=\[ts_code#\d+, trade_date", plan)
+
+
+def test_a_market_snapshot_sorts_no_history(spark, quoted_daily):
+    snapshot = snapshots.market_snapshot(spark, quoted_daily)
+    assert not sorted_unreduced(plan_of(snapshot))
+    assert set(rows_of(snapshot, "price_date", "price", "float_share")) == {(LAST_DAY, 181.0, 5e4)}
