@@ -174,3 +174,7 @@ def test_a_market_snapshot_sorts_no_history(spark, quoted_daily):
     snapshot = snapshots.market_snapshot(spark, quoted_daily)
     assert not sorted_unreduced(plan_of(snapshot))
     assert set(rows_of(snapshot, "price_date", "price", "float_share")) == {(LAST_DAY, 181.0, 5e4)}
+
+
+def test_fair_values_sort_no_history(spark, quoted_daily):
+    assert not sorted_unreduced(plan_of(snapshots.fair_values(spark, quoted_daily)))
