@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quartermark import MarketData
 from quartermark.analytics import sectors, snapshots, trading
 from quartermark.jobs import reports
+from quartermark.models.styles import valuation_clusters
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.intervals import value_runs
 from quartermark.operators.sizing import TASK_ROWS_SETTING, Slices
@@ -178,3 +179,8 @@ def test_a_market_snapshot_sorts_no_history(spark, quoted_daily):
 
 def test_fair_values_sort_no_history(spark, quoted_daily):
     assert not sorted_unreduced(plan_of(snapshots.fair_values(spark, quoted_daily)))
+
+
+def test_valuation_clusters_sort_no_history(spark, quoted_daily, checkpointed_plans):
+    valuation_clusters(spark, quoted_daily)
+    assert not sorted_unreduced(checkpointed_plans[0])
