@@ -184,3 +184,8 @@ def test_fair_values_sort_no_history(spark, quoted_daily):
 def test_valuation_clusters_sort_no_history(spark, quoted_daily, checkpointed_plans):
     valuation_clusters(spark, quoted_daily)
     assert not sorted_unreduced(checkpointed_plans[0])
+
+
+def test_a_days_report_sorts_no_history(spark, quoted_daily, warehouse, written_plans):
+    reports.valuation_report(spark, quoted_daily, warehouse)
+    assert not sorted_unreduced(written_plans["report_stat"])
