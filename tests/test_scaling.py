@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quartermark import MarketData
-from quartermark.analytics import sectors, snapshots, trading
+from quartermark.analytics import diagnostics, sectors, snapshots, trading
 from quartermark.jobs import reports
 from quartermark.models.styles import valuation_clusters
 from quartermark.operators.asof import History, asof_join, timeline
@@ -189,3 +189,7 @@ def test_valuation_clusters_sort_no_history(spark, quoted_daily, checkpointed_pl
 def test_a_days_report_sorts_no_history(spark, quoted_daily, warehouse, written_plans):
     reports.valuation_report(spark, quoted_daily, warehouse)
     assert not sorted_unreduced(written_plans["report_stat"])
+
+
+def test_the_look_ahead_check_sorts_no_history(spark, quoted_daily):
+    assert not sorted_unreduced(plan_of(diagnostics.report_look_ahead(spark, quoted_daily)))
