@@ -193,3 +193,8 @@ def test_a_days_report_sorts_no_history(spark, quoted_daily, warehouse, written_
 
 def test_the_look_ahead_check_sorts_no_history(spark, quoted_daily):
     assert not sorted_unreduced(plan_of(diagnostics.report_look_ahead(spark, quoted_daily)))
+
+
+def test_a_resumed_backfill_sorts_no_history(spark, quoted_daily, warehouse, written_plans):
+    reports.resume_backfill(spark, quoted_daily, warehouse, start="20200826")
+    assert not sorted_unreduced(written_plans["report_stat"])
