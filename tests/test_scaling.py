@@ -198,3 +198,8 @@ def test_the_look_ahead_check_sorts_no_history(spark, quoted_daily):
 def test_a_resumed_backfill_sorts_no_history(spark, quoted_daily, warehouse, written_plans):
     reports.resume_backfill(spark, quoted_daily, warehouse, start="20200826")
     assert not sorted_unreduced(written_plans["report_stat"])
+
+
+def test_the_sector_rollup_sorts_no_history(spark, quoted_daily, checkpointed_plans):
+    sectors.sector_valuation_rollup(spark, quoted_daily)
+    assert not sorted_unreduced(checkpointed_plans[0])
