@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quartermark import MarketData
 from quartermark.analytics import diagnostics, sectors, snapshots, trading
 from quartermark.jobs import reports
+from quartermark.jobs.close import daily_close_run
 from quartermark.models.styles import valuation_clusters
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.intervals import value_runs
@@ -66,6 +67,7 @@ def quoted_daily(tmp_path_factory):
         "trade_cal": weekday_calendar(),
         "daily": [(code, on, 1.0 + at) for code in codes for at, on in enumerate(days)],
         "dailybasic": [(code, on, 9.0, 5.0) for code in codes for on in days],
+        "stk_holdertrade": [(code, on, "IN", 3.0) for code in codes for on in days],
     }
     return write_feeds(tmp_path_factory.mktemp("quoted"), feeds)
 
@@ -203,3 +205,12 @@ def test_a_resumed_backfill_sorts_no_history(spark, quoted_daily, warehouse, wri
 def test_the_sector_rollup_sorts_no_history(spark, quoted_daily, checkpointed_plans):
     sectors.sector_valuation_rollup(spark, quoted_daily)
     assert not sorted_unreduced(checkpointed_plans[0])
+
+
+def test_a_close_sorts_no_history_and_writes_what_it_carries_in_place(
+    spark, quoted_daily, warehouse, written_plans
+):
+    daily_close_run(spark, quoted_daily, warehouse)
+    assert not sorted_unreduced(written_plans["carried_rows"])
+    assert not sorted_unreduced(written_plans["period_income"])
+    assert "REBALANCE" not in written_plans["carried_rows"]
