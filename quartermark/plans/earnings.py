@@ -13,6 +13,7 @@ from quartermark.operators.intervals import interval_join, value_spans
 from quartermark.operators.keyed import stack
 from quartermark.operators.windows import EVER
 from quartermark.plans import histories
+from quartermark.plans.filings import PERIOD_KEYS
 from quartermark.sources.market import MarketData
 
 # Trailing earnings add up this many periods.
@@ -123,12 +124,14 @@ def with_spanning_shares(periods: DataFrame, market: MarketData) -> DataFrame:
 
     ``matches`` counts such spans, of which the latest to start wins. ``status`` is ``inside``, or
     ``before_first`` with the first day's count, or one of ``between``, ``after_last`` and
-    ``no_shares`` with no count.
+    ``no_shares`` with no count. ``periods`` has one row per security and period.
     """
     matched = interval_join(periods, _share_intervals(market), "ts_code", "period", "left")
     preference = F.struct(F.col("status") == "inside", "valid_from", "total_share", "status")
-    best = matched.groupBy(*periods.columns).agg(
-        F.max(preference).alias("best"), F.sum("matches").alias("matches")
+    # Grouped by its key alone, a period stays in the order that the trailing sums need.
+    carried = (F.first(name).alias(name) for name in periods.columns if name not in PERIOD_KEYS)
+    best = matched.groupBy(*PERIOD_KEYS).agg(
+        *carried, F.max(preference).alias("best"), F.sum("matches").alias("matches")
     )
     return best.selectExpr(
         *periods.columns,

@@ -72,6 +72,27 @@ def quoted_daily(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("quoted"), feeds)
 
 
+@pytest.fixture(scope="module")
+def filed_quarterly(tmp_path_factory):
+    """A delivery of twenty securities with ten statements each and a dealing on every day."""
+    codes = [f"{number:07d}.XA" for number in range(20)]
+    days = [f"{on:%Y%m%d}" for on in days_between(date(2020, 3, 1), LAST_DAY)]
+    ends = ("0331", "0630", "0930", "1231")
+    periods = [f"{year}{end}" for year in (2018, 2019, 2020) for end in ends][:10]
+    feeds = {
+        "basic": [(code,) for code in codes],
+        "market_segment": [(code, "Energy") for code in codes],
+        "trade_cal": weekday_calendar(),
+        "daily": [(code, days[0], 1.0 + at) for at, code in enumerate(codes)],
+        "dailybasic": [(code, on, 9.0, 5.0) for code in codes for on in (days[0], days[-1])],
+        "income": [(code, "20200815", end, 2, 9e4) for code in codes for end in periods],
+        "finaindicator": [(code, days[0], 40.0) for code in codes],
+        "pledge_stat": [(code, on, float(at)) for code in codes for at, on in enumerate(days)],
+        "stk_holdertrade": [(code, on, "IN", 3.0) for code in codes for on in days],
+    }
+    return write_feeds(tmp_path_factory.mktemp("filed"), feeds)
+
+
 @pytest.fixture
 def checkpointed_plans(spark, monkeypatch):
     """The plans of the frames that are checkpointed, in order."""
@@ -214,3 +235,10 @@ def test_a_close_sorts_no_history_and_writes_what_it_carries_in_place(
     assert not sorted_unreduced(written_plans["carried_rows"])
     assert not sorted_unreduced(written_plans["period_income"])
     assert "REBALANCE" not in written_plans["carried_rows"]
+
+
+def test_fair_values_sort_periods_once_after_finding_their_shares(spark, filed_quarterly):
+    values = snapshots.fair_values(spark, filed_quarterly)
+    after_shares = plan_of(values).split("_interval_key")[0]
+    assert len(re.findall(r"\bSort \[ts_code#\d+ [A-Z ]+, period#", after_shares)) == 1
+    assert rows_of(values, "curr_pe") == [(price / 4,) for price in range(1, 21)]
