@@ -11,6 +11,7 @@ from quartermark.functions.fiscal import FEED_UNIT, INTERIM_QUARTERS, earlier_pr
 from quartermark.operators.asof import History, asof_join
 from quartermark.operators.intervals import interval_join, value_spans
 from quartermark.operators.keyed import stack
+from quartermark.operators.sizing import spread
 from quartermark.operators.windows import EVER
 from quartermark.plans import histories
 from quartermark.plans.filings import PERIOD_KEYS
@@ -108,7 +109,7 @@ def current_filings(market: MarketData, rules: EarningsRules = STANDARD) -> Data
     earlier = earlier_profit(quarter, [F.col(name) for name in interim], rules.cumulative_q3)
     # Partitioning by security alone also serves the share lookup and the trailing sums that follow.
     return (
-        latest.repartition("ts_code")
+        _by_security(latest, market)
         .withColumns(interim)
         .withColumns(
             {
@@ -183,12 +184,17 @@ def trailing_earnings(period_income: DataFrame, band_rank: int = 1) -> History:
     return History(sums, "period", is_reduced=True)
 
 
+def _by_security(rows: DataFrame, market: MarketData) -> DataFrame:
+    """Partition by security into as many tasks as the filings need, alike for both join sides."""
+    return spread(rows, ["ts_code"], market.row_count("income") + market.row_count("forecast"))
+
+
 def _share_intervals(market: MarketData) -> DataFrame:
     """Each security's share spans, and three more intervals for the days that they leave out."""
     spans = value_spans(market.table("dailybasic"), "ts_code", "total_share", "trade_date")
     in_time = Window.partitionBy("ts_code").orderBy("valid_from", F.desc("total_share"))
     ever = in_time.rowsBetween(*EVER)
-    spans = spans.withColumns(
+    spans = _by_security(spans, market).withColumns(
         {"is_first": F.row_number().over(in_time) == 1, "last_day": F.max("valid_to").over(ever)}
     )
 

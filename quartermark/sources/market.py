@@ -28,6 +28,7 @@ class MarketData:
         self._read = read
         self._typed = typed
         self._cutoffs: dict[str, date] = {}
+        self._row_counts: dict[str, int] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> "MarketData":
@@ -58,7 +59,7 @@ class MarketData:
             return rows.join(codes, "ts_code", "left_semi") if feed.clock else rows
 
         view = copy(self)
-        view._read = read
+        view._read, view._row_counts = read, {}
         return view
 
     def table(self, name: str, *, since: date | None = None) -> DataFrame:
@@ -82,6 +83,12 @@ class MarketData:
         """The codes in the security master."""
         return self.table("basic").select("ts_code")
 
+    def row_count(self, name: str) -> int:
+        """The rows of a feed whatever their dates, counted once. It serves to size tasks."""
+        if name not in self._row_counts:
+            self._row_counts[name] = self._read(FEEDS[name]).count()
+        return self._row_counts[name]
+
     @cached_property
     def calendar(self) -> TradingCalendar:
         """The trading calendar."""

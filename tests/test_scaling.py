@@ -242,3 +242,11 @@ def test_fair_values_sort_periods_once_after_finding_their_shares(spark, filed_q
     after_shares = plan_of(values).split("_interval_key")[0]
     assert len(re.findall(r"\bSort \[ts_code#\d+ [A-Z ]+, period#", after_shares)) == 1
     assert rows_of(values, "curr_pe") == [(price / 4,) for price in range(1, 21)]
+
+
+def test_valuation_clusters_rebuild_earnings_in_tasks_sized_by_filings(
+    spark, filed_quarterly, checkpointed_plans, configure
+):
+    configure({TASK_ROWS_SETTING: 25, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert valuation_clusters(spark, filed_quarterly).count() == 20
+    assert len(re.findall(r"hashpartitioning\(ts_code#\d+, 8\)", checkpointed_plans[0])) == 2
