@@ -70,8 +70,8 @@ def ownership_snapshot(
 ) -> DataFrame:
     """Each security's pledge ratio, number of shareholders and last shareholder dealing."""
     market = open_market(spark, source)
-    market = market.through(market.day_or_last(day))
-    return report.snapshot(market, histories.ownership(market)).select(
+    day = market.day_or_last(day)
+    return report.snapshot(market, histories.ownership(market.through(day), day)).select(
         "ts_code", "pledge_ratio", "holder_number", "trade_ann_date", "trade_num"
     )
 

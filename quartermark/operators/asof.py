@@ -36,7 +36,7 @@ class History:
         is_reduced: No key has two rows on one day, which saves a shuffle.
         is_steady: Most rows repeat the values of the day before. Such repeats are dropped early,
             so a lookup gives the same values but may date them to an earlier row.
-        is_daily: There is one value, which changes from day to day. That makes too many rows to
+        is_daily: There is one value, which changes every day or week. That makes too many rows to
             sort, so lookups on given days first pass over them to find the few that can matter.
     """
 

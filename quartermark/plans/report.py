@@ -19,6 +19,9 @@ from quartermark.plans.universe import labelled_securities
 from quartermark.sources.market import MarketData
 from quartermark.sources.schemas import REPORT_STAT
 
+# A panel of even one day is planned for this many rows per security and input.
+_ROWS_PER_INPUT = 6
+
 
 def report_days(
     market: MarketData, start: Day, end: Day | None = None, *, open_only: bool = False
@@ -46,7 +49,7 @@ def build_report(
         trailing_earnings(period_income, model.band_rank),
         histories.share_counts(known).read_on(days[:1]),
         histories.indicators(known),
-        *histories.ownership(known),
+        *histories.ownership(known, min(days, default=None)),
     ]
     rows = panel(known, days, inputs, defaults.HORIZONS)
     # Every row has labels. A left join keeps Spark from broadcasting the panel on a low estimate.
@@ -116,7 +119,7 @@ def panel(
             histories.prices(market).read_on([*lookbacks, first]),
             *(history.thinned_for(days) for history in inputs),
         ],
-        expected_rows=listings.count() * len(needed),
+        expected_rows=_panel_rows(market, days, inputs, horizons),
     )
 
     valid_from, report_date = F.col("valid_from"), F.col("report_date")
@@ -176,3 +179,11 @@ def fair_value_band() -> dict[str, Column]:
 def with_fair_values(rows: DataFrame, model: ValuationModel = DEFAULT_MODEL) -> DataFrame:
     """Add all valuation columns to rows with a price, float, margin and trailing earnings."""
     return with_target_multiple(rows, model).withColumns(fair_value_band())
+
+
+def _panel_rows(
+    market: MarketData, days: Sequence[date], inputs: Sequence[History], horizons: Sequence[int]
+) -> int:
+    """The number of rows for which a panel's tasks are planned."""
+    needed = {*days, *market.calendar.lookback_days(days, horizons)}
+    return market.row_count("basic") * max(len(needed), _ROWS_PER_INPUT * len(inputs))

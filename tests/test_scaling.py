@@ -250,3 +250,14 @@ def test_valuation_clusters_rebuild_earnings_in_tasks_sized_by_filings(
     configure({TASK_ROWS_SETTING: 25, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert valuation_clusters(spark, filed_quarterly).count() == 20
     assert len(re.findall(r"hashpartitioning\(ts_code#\d+, 8\)", checkpointed_plans[0])) == 2
+
+
+def test_a_days_report_drops_old_dealings_and_pledges_where_it_reads_them(
+    spark, filed_quarterly, warehouse, written_plans
+):
+    report = reports.valuation_report(spark, filed_quarterly, warehouse, day=LAST_DAY)
+    for column in ("change_vol", "pledge_ratio"):
+        above, _ = re.split(rf"FileScan parquet \[[^]]*{column}#", written_plans["report_stat"])
+        assert "BroadcastHashJoin [_word" in above.rsplit("Aggregate", 1)[1]
+    figures = rows_of(report, "pledge_ratio", "trade_ann_date", "trade_num")
+    assert figures == [(180.0, LAST_DAY, 3.0)] * 20
