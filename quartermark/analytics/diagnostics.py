@@ -45,9 +45,11 @@ def report_look_ahead(
     market = open_market(spark, source)
     valued = valuation_panel(market, report_days(market, start, end)).where("val_m IS NOT NULL")
     days_early = F.datediff("first_ann_date", "report_date")
+    # The calendar bounds a period's days, so they pass the join as one row.
+    periods = valued.groupBy(*PERIOD_KEYS).agg(F.collect_list("report_date").alias("days"))
     return (
-        valued.select("report_date", *PERIOD_KEYS)
-        .join(reported_periods(market), PERIOD_KEYS, "left")
+        periods.join(reported_periods(market), PERIOD_KEYS, "left")
+        .select("first_ann_date", F.explode("days").alias("report_date"))
         .groupBy("report_date")
         .agg(
             F.count("*").alias("securities"),

@@ -261,3 +261,10 @@ def test_a_days_report_drops_old_dealings_and_pledges_where_it_reads_them(
         assert "BroadcastHashJoin [_word" in above.rsplit("Aggregate", 1)[1]
     figures = rows_of(report, "pledge_ratio", "trade_ann_date", "trade_num")
     assert figures == [(180.0, LAST_DAY, 3.0)] * 20
+
+
+def test_the_look_ahead_check_joins_periods_and_not_days(spark, filed_quarterly):
+    early = diagnostics.report_look_ahead(spark, filed_quarterly, start="20200813", end="20200815")
+    after_join, _ = re.split(r"Join \[ts_code#\d+, period#", plan_of(early))
+    assert "Generate explode" in after_join
+    assert [row[1:] for row in rows_of(early)] == [(20, 20, 2.0), (20, 20, 1.0), (20, 0, None)]
