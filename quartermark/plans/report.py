@@ -11,7 +11,7 @@ from quartermark.functions.dates import Day, day_literal, is_among, to_day
 from quartermark.functions.ratios import relative_change
 from quartermark.functions.valuation import DEFAULT_MODEL, ValuationModel, float_market_value
 from quartermark.operators.asof import History, latest_rows, timeline
-from quartermark.operators.sizing import SPAN_DAYS
+from quartermark.operators.sizing import SPAN_DAYS, Slices, spread, task_count
 from quartermark.plans import histories
 from quartermark.plans.earnings import build_period_income, trailing_earnings
 from quartermark.plans.prices import past_returns
@@ -52,10 +52,12 @@ def build_report(
         *histories.ownership(known, min(days, default=None)),
     ]
     rows = panel(known, days, inputs, defaults.HORIZONS)
+    # Labels go to the panel's tasks. Otherwise Spark may move the panel to the few that they need.
+    planned = _panel_rows(market, days, inputs, defaults.HORIZONS)
+    labels = spread(labelled_securities(market), ["ts_code"], planned)
     # Every row has labels. A left join keeps Spark from broadcasting the panel on a low estimate.
-    rows = rows.join(labelled_securities(market), "ts_code", "left")
-    spans = rows.withColumn("span", F.expr(f"unix_date(report_date) DIV {SPAN_DAYS}"))
-    return REPORT_STAT.bind(with_fair_values(spans.hint("rebalance", "span"), model))
+    rows = rows.join(labels, "ts_code", "left")
+    return REPORT_STAT.bind(with_fair_values(_in_spans(rows, market, days), model))
 
 
 def valuation_panel(
@@ -187,3 +189,13 @@ def _panel_rows(
     """The number of rows for which a panel's tasks are planned."""
     needed = {*days, *market.calendar.lookback_days(days, horizons)}
     return market.row_count("basic") * max(len(needed), _ROWS_PER_INPUT * len(inputs))
+
+
+def _in_spans(rows: DataFrame, market: MarketData, days: Sequence[date]) -> DataFrame:
+    """Shuffle a panel into spans of days, cut by security if one task cannot hold all its rows."""
+    securities = market.row_count("basic")
+    if task_count(market.spark, securities * len(days)) == 1:
+        span = F.expr(f"unix_date(report_date) DIV {SPAN_DAYS}")
+        return rows.withColumn("span", span).hint("rebalance", "span")
+    slices = Slices(market.spark, dict.fromkeys(days, securities))
+    return slices.of_points(rows, "ts_code", "report_date").repartitionById(slices.count, "slice")

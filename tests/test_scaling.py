@@ -18,6 +18,7 @@ from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.intervals import value_runs
 from quartermark.operators.sizing import TASK_ROWS_SETTING, Slices
 from quartermark.plans.report import valuation_panel
+from quartermark.sources.schemas import REPORT_STAT
 from quartermark.streaming.quotes import stream_valuations
 from tests.compare import assert_same_rows, defined_result, rows_of
 from tests.markets import days_between, frame, weekday_calendar, write_feeds
@@ -268,3 +269,18 @@ def test_the_look_ahead_check_joins_periods_and_not_days(spark, filed_quarterly)
     after_join, _ = re.split(r"Join \[ts_code#\d+, period#", plan_of(early))
     assert "Generate explode" in after_join
     assert [row[1:] for row in rows_of(early)] == [(20, 20, 2.0), (20, 20, 1.0), (20, 0, None)]
+
+
+def test_a_resumed_backfill_is_written_by_tasks_sized_by_rows(
+    spark, filed_quarterly, warehouse, written_plans, configure
+):
+    expected = reports.backfill_reports(spark, filed_quarterly, end=LAST_DAY)
+    configure({TASK_ROWS_SETTING: 200, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.shuffle.partitions": 16})
+    reports.resume_backfill(spark, filed_quarterly, warehouse, end=LAST_DAY)
+    stored = warehouse.table(REPORT_STAT).read()
+    assert_same_rows(stored, expected)
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    assert max(rows_of(stored.select(task.alias("task")).groupBy("task").count(), "count")) < (300,)
+    above_panel = written_plans["report_stat"].split(" Window ", 1)[0]
+    assert above_panel.count(" Exchange ") == 1
