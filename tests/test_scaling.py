@@ -16,6 +16,7 @@ from quartermark.jobs.close import daily_close_run
 from quartermark.models.styles import valuation_clusters
 from quartermark.operators.asof import History, asof_join, timeline
 from quartermark.operators.intervals import value_runs
+from quartermark.operators.ranking import GROUP_ROWS_SETTING
 from quartermark.operators.sizing import TASK_ROWS_SETTING, Slices
 from quartermark.plans.report import valuation_panel
 from quartermark.sources.schemas import REPORT_STAT
@@ -284,3 +285,14 @@ def test_a_resumed_backfill_is_written_by_tasks_sized_by_rows(
     assert max(rows_of(stored.select(task.alias("task")).groupBy("task").count(), "count")) < (300,)
     above_panel = written_plans["report_stat"].split(" Window ", 1)[0]
     assert above_panel.count(" Exchange ") == 1
+
+
+def test_the_sector_rollup_ranks_large_days_in_slices_sized_by_rows(
+    spark, filed_quarterly, checkpointed_plans, configure
+):
+    week = {"start": "20200822", "end": LAST_DAY}
+    expected = sectors.sector_valuation_rollup(spark, filed_quarterly, **week)
+    configure({TASK_ROWS_SETTING: 20, GROUP_ROWS_SETTING: 6})
+    assert_same_rows(sectors.sector_valuation_rollup(spark, filed_quarterly, **week), expected)
+    slices = re.findall(r"Exchange rangepartitioning\(.*, (\d+)\)", "".join(checkpointed_plans))
+    assert slices == ["7"] * 3
