@@ -128,6 +128,18 @@ def test_no_rows_give_no_rows(spark):
         mark_repeats(documents(spark, []), 0)
 
 
+def test_the_summary_ends_with_the_text_that_remains(spark, tmp_path):
+    # Made up for the test. The two accented letters share their last byte.
+    passage, own = prose(1, 99).encode("ascii", "ignore").decode()[:400], prose(2, 99)
+    texts = [f"<{passage}>", f"aé{passage}b", f"cĩ{passage}d", passage, own, "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    summary = repeated_passages(spark, tmp_path)
+    assert summary.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    expected = [(400, "<>"), (401, "ab"), (401, "cd"), (400, ""), (0, own), (0, ""), (0, "")]
+    assert [row[1:] for row in rows_of(summary, "doc_id", "n_removed", "text")] == expected
+    assert rows_of(summary, "doc_id", "kept_sha256")[1] == (1, sha256(b"a\xc3b").hexdigest())
+
+
 def test_the_summary_of_the_sample_corpus(spark, sample):
     rows, expected = sample_rows(sample, "documents"), []
     for row, spans in zip(rows, repeated_spans([row["text"] for row in rows], 400), strict=True):
@@ -135,5 +147,6 @@ def test_the_summary_of_the_sample_corpus(spark, sample):
         for start, end in reversed(spans):
             del kept[start:end]
         sizes = len(data), len(data) - len(kept), len(spans)
-        expected.append((row["doc_id"], *sizes, sha256(kept).hexdigest()))
+        text = kept.decode(errors="ignore")
+        expected.append((row["doc_id"], *sizes, sha256(kept).hexdigest(), text))
     assert rows_of(repeated_passages(spark, sample)) == sorted(expected)
